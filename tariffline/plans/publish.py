@@ -1,0 +1,39 @@
+"""Publishing: merge the enriched batch into the history and write snapshot and report."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from tariffline import schemas
+from tariffline.operators.incremental import add_year_month, latest_period, merge_history
+from tariffline.sources.history import write_history_snapshot
+from tariffline.sources.reports import report_projection, write_period_report
+
+
+@dataclass
+class Published:
+    """Locations written by one publish and the snapshot read back."""
+
+    snapshot_path: str
+    report_path: str
+    history: DataFrame
+    period: DataFrame
+
+
+def publish_history(new_batch: DataFrame, history: DataFrame, out_dir: str) -> Published:
+    """Merge ``new_batch`` (enriched, typed) into ``history`` (typed) without whole-row duplicates.
+
+    Year and Month are derived for the new rows, the merged table is written
+    as a new snapshot under ``out_dir/history`` and the period report of the
+    new rows under ``out_dir/report``. The report is named by the latest
+    period of the new batch.
+    """
+    new = add_year_month(new_batch).select(*schemas.HISTORY_FIELDS)
+    merged = merge_history(history.select(*schemas.HISTORY_FIELDS), new)
+    snapshot_path = f"{out_dir}/history"
+    snapshot = write_history_snapshot(merged, snapshot_path)
+    report_path = f"{out_dir}/report"
+    write_period_report(report_projection(snapshot), report_path)
+    return Published(snapshot_path, report_path, snapshot, latest_period(new))
