@@ -16,12 +16,11 @@ from tariffline.sources.workbooks import ingest_workbooks
 
 @dataclass
 class LoadedBatch:
-    """The new rows, the typed history and the observations the load records."""
+    """The new rows, the typed history and the observation the load records."""
 
     new_rows: DataFrame
     history: DataFrame
     counts: Observation
-    history_counts: Observation
 
 
 def load_new_batch(workbook_files: DataFrame, shipments: DataFrame, history: DataFrame) -> LoadedBatch:
@@ -30,23 +29,22 @@ def load_new_batch(workbook_files: DataFrame, shipments: DataFrame, history: Dat
     ``counts`` records, once the new rows are computed, how many raw rows
     there were, how many were car makers and how many were skipped because
     they are dated on or before the history's latest date (or undated).
-    ``history_counts`` records the history rows dropped for unparsable dates.
     """
-    history_counts = Observation("history_read")
-    typed_history = read_history_valid(history, history_counts)
+    typed_history = read_history_valid(history)
     raw = ingest_workbooks(workbook_files, shipments)
     mark = latest_date(typed_history)
-    d = F.col("Date")
+    car = is_car_maker(F.col("Foreign_Exporter"))
+    flagged = raw.withColumns({"_car": car, "_late": F.coalesce(~car & (F.col("Date") <= mark), F.lit(False))})
     counts = Observation("load")
-    observed = raw.observe(
+    observed = flagged.observe(
         counts,
         F.count(F.lit(1)).alias("raw_rows"),
-        F.count_if(is_car_maker(F.col("Foreign_Exporter"))).alias("car_maker_rows"),
-        F.count_if(~is_car_maker(F.col("Foreign_Exporter")) & mark.isNotNull() & (d <= mark)).alias("skipped_rows"),
-        F.count_if(~is_car_maker(F.col("Foreign_Exporter")) & d.isNull()).alias("undated_rows"),
-    )
+        F.count_if(F.col("_car")).alias("car_maker_rows"),
+        F.count_if(F.col("_late")).alias("skipped_rows"),
+        F.count_if(~F.col("_car") & F.col("Date").isNull()).alias("undated_rows"),
+    ).drop("_car", "_late")
     new_rows = split_increment(exclude_car_makers(observed), typed_history)
-    return LoadedBatch(new_rows, typed_history, counts, history_counts)
+    return LoadedBatch(new_rows, typed_history, counts)
 
 
 def stage_counts(workbook_files: DataFrame, shipments: DataFrame, history: DataFrame) -> DataFrame:

@@ -32,12 +32,16 @@ def incremental_history_run(spark: SparkSession, tables: dict[str, DataFrame], o
     """Ingest, take rows newer than the history, enrich, check drift, merge and publish.
 
     ``tables`` holds ``workbook_files``, ``shipments``, ``history``,
-    ``model_catalog`` and ``fx_rates``. The enriched batch is written once to
-    ``out_dir/batch`` so drift and publish read it instead of recomputing the
-    enrichment, which also cuts the lineage. Drift never blocks the publish.
+    ``model_catalog`` and ``fx_rates``. The new rows and the enriched batch are
+    each written once under ``out_dir``, so later steps read them instead of
+    recomputing, and a lost executor only repeats the step it was in. Drift
+    never blocks the publish.
     """
     loaded = load_new_batch(tables["workbook_files"], tables["shipments"], tables["history"])
-    enriched = enrich_shipments(loaded.new_rows, tables["model_catalog"],
+    new_path = f"{out_dir}/new_rows"
+    loaded.new_rows.write.mode("errorifexists").parquet(new_path)
+    counts = dict(loaded.counts.get)
+    enriched = enrich_shipments(spark.read.parquet(new_path), tables["model_catalog"],
                                 read_fx_rates(tables["fx_rates"]), options)
     batch_path = f"{out_dir}/batch"
     enriched.write.mode("errorifexists").parquet(batch_path)
@@ -46,7 +50,6 @@ def incremental_history_run(spark: SparkSession, tables: dict[str, DataFrame], o
     outliers = drift_between(batch, loaded.history)
     write_outliers(outliers, outliers_path)
     published = publish_history(batch, loaded.history, out_dir)
-    counts = {**loaded.counts.get, **loaded.history_counts.get}
     return RunResult(published, outliers_path, spark.read.option("header", True).csv(outliers_path), counts)
 
 
