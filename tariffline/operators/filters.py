@@ -42,7 +42,7 @@ def catalog_companies(catalog: DataFrame) -> DataFrame:
 
 def keep_catalog_companies(df: DataFrame, catalog: DataFrame) -> DataFrame:
     """Keep rows whose competitor is a catalog company (exact text); drops ``Other``."""
-    return df.join(broadcast_if_small(catalog_companies(catalog)), "Competitor", "left_semi")
+    return df.join(broadcast_if_small(catalog_companies(catalog), source=catalog), "Competitor", "left_semi")
 
 
 def split_at_date(df: DataFrame, cutoff: str, model: str, date_col: str = "Date") -> DataFrame:

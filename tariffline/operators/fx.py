@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tariffline.operators.sizing import broadcast_if_small
 
 
 def fill_daily_rates(rates: DataFrame) -> DataFrame:
@@ -34,11 +33,12 @@ def convert_currency(df: DataFrame, daily_rates: DataFrame, on_missing: str = "n
 
     USD values are divided by the day's rate and truncated toward zero. A date
     that is null or outside the series gets null EUR values, or raises with
-    ``on_missing='raise'``. The daily series is bounded by the calendar and
-    broadcast behind a size check, so the shipments are never shuffled.
+    ``on_missing='raise'``. The daily series has one row per calendar day of
+    the published span (about 366 rows a year), so it is broadcast and the
+    shipments are never shuffled.
     """
     rates = daily_rates.select(F.col("rate_date").alias(date_col), "rate")
-    out = df.join(broadcast_if_small(rates), date_col, "left")
+    out = df.join(F.broadcast(rates), date_col, "left")
     rate = F.col("rate")
     if on_missing == "raise":
         rate = F.when(rate.isNull(), F.raise_error(F.lit("shipment date without an exchange rate"))

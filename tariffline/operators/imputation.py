@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tariffline import rules
-from tariffline.operators.sizing import broadcast_if_small
 
 GROUP = ("Competitor", "comp_types")
 
@@ -53,15 +52,17 @@ def impute_weight_quantities(df: DataFrame, units: Sequence[str] = rules.WEIGHT_
     """Weight rows take the median quantity of weight rows of their competitor and type.
 
     Quantity becomes double, since a median of an even count can end in .5.
-    Other rows and columns are unchanged. The per-group medians are one row
-    per (competitor, type) and join back to the rows by broadcast.
+    Other rows and columns are unchanged. The medians have one row per
+    (competitor, type): competitors come from a fixed rule list and types from
+    the catalog, so the table is small by construction and joins back to the
+    rows by broadcast without being counted first.
     """
     is_weight = F.coalesce(F.col("Quantity_Units").isin(list(units)), F.lit(False))
     weights = df.where(is_weight)
     medians = (approx_group_medians(weights, group, accuracy=accuracy) if approximate
                else exact_group_medians(weights, group))
     keys = [F.col(k).alias(f"_k{i}") for i, k in enumerate(group)]
-    med = broadcast_if_small(medians.select(*keys, "_median"))
+    med = F.broadcast(medians.select(*keys, "_median"))
     cond = [df[k].eqNullSafe(med[f"_k{i}"]) for i, k in enumerate(group)]
     joined = df.join(med, cond, "left")
     out = joined.withColumn("Quantity", F.when(is_weight, F.col("_median"))

@@ -87,12 +87,13 @@ def match_models(df: DataFrame, catalog: DataFrame, text_col: str = "Detailed_De
     of the family starts. Matching is case-sensitive. Companies the catalog
     lacks get ``Unknown_Company``; no hit gives ``Unknown_Model``.
     """
-    pats = broadcast_if_small(company_patterns(catalog, "length"))
+    pats = broadcast_if_small(company_patterns(catalog, "length"), source=catalog)
     text = F.coalesce(F.col(text_col), F.lit(""))
     joined = df.join(pats, "Competitor", "left")
-    hit = F.get(F.filter("_patterns", lambda p: _hit(text, p)), 0)
-    cols = _result(hit, F.col("_patterns").isNotNull())
-    return joined.withColumns(dict(zip(out, cols))).drop("_patterns")
+    hits = joined.withColumns({"_hit": F.get(F.filter("_patterns", lambda p: _hit(text, p)), 0),
+                               "_known": F.col("_patterns").isNotNull()}).drop("_patterns")
+    cols = _result(F.col("_hit"), F.col("_known"))
+    return hits.withColumns(dict(zip(out, cols))).drop("_hit", "_known")
 
 
 def _words_set(words: DataFrame | None, extra: Sequence[str]) -> list[str] | None:
@@ -105,6 +106,22 @@ def _words_set(words: DataFrame | None, extra: Sequence[str]) -> list[str] | Non
     return sorted({r[0] for r in words.select("word").where(F.col("word").isNotNull()).collect()} | set(extra))
 
 
+def _sql_string(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _without_words(array_col: str, words: Sequence[str]) -> Column:
+    """The array's elements that are none of ``words``, order and repeats kept.
+
+    The word list is written into one SQL expression, so a long list costs a
+    single parse instead of one literal object per word.
+    """
+    if not words:
+        return F.col(array_col)
+    listed = ", ".join(_sql_string(w) for w in words)
+    return F.expr(f"filter(`{array_col}`, t -> NOT t IN ({listed}))")
+
+
 def tokens_of(text: Column) -> Column:
     """Split on runs of white space, dropping empty tokens."""
     return F.filter(F.split(text, r"\s+"), lambda t: t != "")
@@ -124,19 +141,21 @@ def match_models_by_token(df: DataFrame, catalog: DataFrame, words: DataFrame |
     skip = _words_set(words, extra_words)
     if skip is None:
         return _match_by_token_joined(df, catalog, words, extra_words, text_col, whole_text_company, out)
-    pats = broadcast_if_small(company_patterns(catalog, "sheet"))
+    pats = broadcast_if_small(company_patterns(catalog, "sheet"), source=catalog)
     text = F.coalesce(F.col(text_col), F.lit(""))
     toks = F.when(F.col("Competitor") == whole_text_company, F.array(text)).otherwise(tokens_of(text))
-    kept = F.filter(toks, lambda t: ~t.isin(skip))
-    per_token = F.transform(kept, lambda t: F.try_element_at(F.filter("_patterns", lambda p: _hit(t, p)), F.lit(-1)))
+    per_token = F.transform("_kept", lambda t: F.try_element_at(F.filter("_patterns", lambda p: _hit(t, p)),
+                                                                F.lit(-1)))
     hit = F.try_element_at(F.filter(per_token, lambda h: h.isNotNull()), F.lit(-1))
-    joined = df.join(pats, "Competitor", "left")
-    model, ctype, cfamily = _result(hit, F.lit(True))
+    joined = (df.join(pats, "Competitor", "left").withColumn("_toks", toks)
+              .withColumn("_kept", _without_words("_toks", skip))
+              .withColumn("_hit", hit).drop("_patterns", "_toks", "_kept"))
+    model, ctype, cfamily = _result(F.col("_hit"), F.lit(True))
     model = F.when(F.col("Competitor") == rules.OTHER_COMPETITOR, F.lit(rules.UNKNOWN_COMPANY)).otherwise(model)
     other = F.col("Competitor") == rules.OTHER_COMPETITOR
     ctype = F.when(other, F.lit("")).otherwise(ctype)
     cfamily = F.when(other, F.lit(rules.UNKNOWN_FAMILY)).otherwise(cfamily)
-    return joined.withColumns(dict(zip(out, [model, ctype, cfamily]))).drop("_patterns")
+    return joined.withColumns(dict(zip(out, [model, ctype, cfamily]))).drop("_hit")
 
 
 def _match_by_token_joined(df, catalog, words, extra_words, text_col, whole_text_company, out):
@@ -145,7 +164,7 @@ def _match_by_token_joined(df, catalog, words, extra_words, text_col, whole_text
     Rows get a stable id from their position in the input; the per-token
     results are reduced back to one row per id with a max over token position.
     """
-    pats = broadcast_if_small(company_patterns(catalog, "sheet"))
+    pats = broadcast_if_small(company_patterns(catalog, "sheet"), source=catalog)
     text = F.coalesce(F.col(text_col), F.lit(""))
     base = df.withColumn("_row", F.monotonically_increasing_id())
     toks = F.when(F.col("Competitor") == whole_text_company, F.array(text)).otherwise(tokens_of(text))

@@ -40,7 +40,7 @@ def flag_parts(df: DataFrame, catalog: DataFrame) -> DataFrame:
     case-sensitive regular expressions searched anywhere in the description;
     prices are the truncated EUR unit prices.
     """
-    rules_by_company = broadcast_if_small(company_part_rules(catalog))
+    rules_by_company = broadcast_if_small(company_part_rules(catalog), source=catalog)
     text = F.coalesce(F.col("Detailed_Description"), F.lit(""))
     price = F.col("Euros_Unit_Price")
     return (df.join(rules_by_company, "Competitor", "inner")

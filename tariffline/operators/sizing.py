@@ -9,13 +9,18 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 200_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                       source: DataFrame | None = None) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 
-    The count runs on the dimension only. A larger side is returned unmarked,
-    so the planner falls back to a shuffle join (which AQE may still convert
-    at run time from measured sizes).
+    The rows of ``source`` are counted instead when given: a table that
+    ``df`` is derived from without gaining rows (a catalog grouped by
+    company, say), so the check does not run the derivation. The count stops
+    at ``max_rows + 1``. A larger side is returned unmarked, so the planner
+    falls back to a shuffle join, which AQE may still convert at run time
+    from measured sizes.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    probe = df if source is None else source
+    if probe.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
