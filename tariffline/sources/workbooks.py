@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tariffline import rules, schemas
@@ -42,19 +43,18 @@ def list_landing_folder(spark: SparkSession, base: str,
 
     Absent year folders are skipped. The result has the same ``file_path`` form
     (``FOLDER/NAME``) as the workbook table, plus size and modification time.
+    Only file metadata is selected, so the binary file source never opens the
+    files.
     """
-    base = base.rstrip("/")
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(base)
-    fs = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    present = [f"{base}/{y}/*" for y in years
-               if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{base}/{y}"))]
-    if not present:
+    pattern = f"{base.rstrip('/')}/{{{','.join(years)}}}/*"
+    try:
+        files = spark.read.format("binaryFile").load(pattern).select("path", "length", "modificationTime")
+    except AnalysisException:
         return spark.createDataFrame([], "file_path string, length bigint, modified_at timestamp")
-    files = (spark.read.format("binaryFile").load(present)
-             .select("path", "length", "modificationTime"))
-    return files.select(
+    listed = files.select(
         F.regexp_extract("path", r"([^/]+/[^/]+)$", 1).alias("file_path"),
         "length", F.col("modificationTime").alias("modified_at"))
+    return listed.where(in_year_folder(F.col("file_path"), years))
 
 
 def trimmed_headers(headers: F.Column) -> F.Column:
