@@ -55,10 +55,13 @@ def impute_weight_quantities(df: DataFrame, units: Sequence[str] = rules.WEIGHT_
     Other rows and columns are unchanged. The medians have one row per
     (competitor, type): competitors come from a fixed rule list and types from
     the catalog, so the table is small by construction and joins back to the
-    rows by broadcast without being counted first.
+    rows by broadcast without being counted first. The median branch
+    re-reads the input restricted to weight rows instead of materialising
+    the whole batch.
     """
     is_weight = F.coalesce(F.col("Quantity_Units").isin(list(units)), F.lit(False))
-    weights = df.where(is_weight)
+    # The plain IN reaches the Parquet scan, so the median branch reads weight rows only.
+    weights = df.where(F.col("Quantity_Units").isin(list(units)))
     medians = (approx_group_medians(weights, group, accuracy=accuracy) if approximate
                else exact_group_medians(weights, group))
     keys = [F.col(k).alias(f"_k{i}") for i, k in enumerate(group)]

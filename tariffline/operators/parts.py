@@ -17,10 +17,12 @@ def company_part_rules(catalog: DataFrame) -> DataFrame:
     rules get an empty array, so they still count as catalog companies.
     """
     cat = read_model_catalog(catalog).where(F.col("company").isNotNull())
-    rule = F.struct(F.col("parts_pattern").alias("p"), F.col("min_price").alias("m"))
+    rule = F.struct(F.col("catalog_order").alias("order"), F.col("parts_pattern").alias("p"),
+                    F.col("min_price").alias("m"))
     active = (F.col("parts_pattern") != "") | (F.col("min_price") != 0)
+    rules_list = F.filter(F.collect_list(F.when(active, rule)), lambda r: r.isNotNull())
     return (cat.groupBy(F.col("company").alias("Competitor"))
-            .agg(F.filter(F.collect_list(F.when(active, rule)), lambda r: r.isNotNull()).alias("_rules")))
+            .agg(F.array_sort(rules_list).alias("_rules")))
 
 
 def _drops(rule, text, price):
@@ -48,6 +50,23 @@ def flag_parts(df: DataFrame, catalog: DataFrame) -> DataFrame:
             .drop("_rules"))
 
 
+def quarantine_parts(df: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The rows the parts rules drop, with the first dropping rule in sheet order.
+
+    Adds ``rule_order`` (the catalog row carrying the rule), ``parts_pattern``
+    and ``min_price``; ``''`` and 0 mark an unset half of the rule.
+    """
+    rules_by_company = broadcast_if_small(company_part_rules(catalog), source=catalog)
+    text = F.coalesce(F.col("Detailed_Description"), F.lit(""))
+    price = F.col("Euros_Unit_Price")
+    first = F.get(F.filter("_rules", lambda r: _drops(r, text, price)), 0)
+    return (df.join(rules_by_company, "Competitor", "inner").withColumn("_first", first)
+            .where(F.col("_first").isNotNull())
+            .withColumns({"rule_order": F.col("_first")["order"], "parts_pattern": F.col("_first")["p"],
+                          "min_price": F.col("_first")["m"]})
+            .drop("_rules", "_first"))
+
+
 def exclude_parts(df: DataFrame, catalog: DataFrame) -> DataFrame:
     """Keep catalog-company rows that no parts rule drops."""
     return flag_parts(df, catalog).where(~F.col("_is_part")).drop("_is_part")
@@ -60,4 +79,5 @@ def split_parts(df: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame
             flagged.where(F.col("_is_part")).drop("_is_part"))
 
 
-__all__ = ["catalog_companies", "company_part_rules", "flag_parts", "exclude_parts", "split_parts"]
+__all__ = ["catalog_companies", "company_part_rules", "flag_parts", "exclude_parts", "split_parts",
+           "quarantine_parts"]

@@ -109,3 +109,40 @@ def test_valid_history_drops_unparsable_dates(spark):
     assert [r[0] for r in kept.collect()] == [D(2025, 2, 3)]
     assert obs.get["dropped_rows"] == 5
     assert kept.where(F.col("Date").isNull()).count() == 0
+
+
+def test_batch_drift_against_brute_force(spark):
+    import statistics
+    rows_hist = [("A", "M", D(2024, 1, d), q, u) for d, q, u in ((2, 8.0, 90), (3, 10.0, 100), (4, 12.0, 110))]
+    rows_hist += [("A", "M", D(2023, 9, 1), 500.0, 5000), ("B", "N", D(2024, 1, 3), 1.0, 10)]
+    rows_new = [("A", "M", D(2024, 2, 1), 13.0, 100), ("A", "M", D(2024, 2, 1), 1.0, 5), ("B", "N", D(2024, 2, 2), 1.0, 10)]
+    flagged = {(r["Competitor"], r["models"]) for r in
+               drift.drift_between(_daily(spark, rows_new), _daily(spark, rows_hist)).collect()}
+    expected = set()
+    latest = max(r[2] for r in rows_hist)
+    cut = D(latest.year, latest.month - 3, latest.day) if latest.month > 3 else D(latest.year - 1, latest.month + 9, latest.day)
+    for key in {(r[0], r[1]) for r in rows_new}:
+        def daily(rows):
+            sums = {}
+            for c, m, d, q, u in rows:
+                if (c, m) == key:
+                    a = sums.setdefault(d, [0.0, 0])
+                    a[0] += q
+                    a[1] += u
+            return list(sums.values())
+        old = daily([r for r in rows_hist if r[2] > cut])
+        new = daily(rows_new)
+        if len(old) < 2 or not new:
+            continue
+        for i in (0, 1):
+            mean, sd = statistics.mean(v[i] for v in old), statistics.stdev(v[i] for v in old)
+            cur = statistics.mean(v[i] for v in new)
+            if cur > mean + sd or cur < mean - sd:
+                expected.add(key)
+    assert flagged == expected == {("A", "M")}
+
+
+def test_drift_with_empty_history_uses_the_batch(spark):
+    batch = _daily(spark, [("A", "M", D(2024, 2, d), float(d), 10) for d in (1, 2, 3)])
+    empty = _daily(spark, [])
+    assert drift.drift_between(batch, empty).count() == 0

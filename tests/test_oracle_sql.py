@@ -2,7 +2,7 @@
 
 import pytest
 
-from tariffline.jobs import cleaning, currency, drift, history, matching, quality, workbooks
+from tariffline.jobs import cleaning, currency, drift, history, matching, quality, review, workbooks
 from tests.helpers import duck_rows, rows_of
 
 CASES = [
@@ -62,6 +62,8 @@ CASES = [
     (quality.unmatched_descriptions, quality.UNMATCHED_DESCRIPTIONS_SQL),
     (quality.value_shares, quality.VALUE_SHARES_SQL),
     (workbooks.workbook_missing_columns, workbooks.WORKBOOK_MISSING_COLUMNS_SQL),
+    (review.parts_quarantine, review.PARTS_QUARANTINE_SQL),
+    (review.monthly_type_mix, review.MONTHLY_TYPE_MIX_SQL),
 ]
 
 
