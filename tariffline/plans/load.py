@@ -7,11 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tariffline import rules
 from tariffline.functions.text import is_car_maker
 from tariffline.operators.filters import exclude_car_makers
 from tariffline.operators.incremental import latest_date, split_increment
 from tariffline.sources.history import read_history_valid
-from tariffline.sources.workbooks import ingest_workbooks
+from tariffline.sources.excel import read_workbooks, workbook_files_of
+from tariffline.sources.workbooks import align_shipments, ingest_workbooks, workbook_flags
 
 
 @dataclass
@@ -69,3 +71,16 @@ def stage_counts(workbook_files: DataFrame, shipments: DataFrame, history: DataF
         history_rows.alias("history_rows"), valid_rows.alias("valid_history_rows"),
         *[F.col(c).cast("long").alias(c) for c in
           ("raw_rows", "car_maker_rows", "new_rows", "skipped_rows", "undated_rows", "nonpositive_new_rows")])
+
+
+def ingest_landing_folder(spark, base: str, years=None, header_row: int | None = 8) -> DataFrame:
+    """Read the ``.xlsx`` workbooks lying directly in ``base/<year>/`` into typed shipments.
+
+    The same rules as the table-based ingest apply: year folders only,
+    strict dates, ``''`` for a null description and for the origin country
+    of workbooks without that column. ``loaded_at`` is the file time.
+    """
+    years = tuple(years or rules.YEAR_FOLDERS)
+    rows = read_workbooks(spark, f"{base.rstrip('/')}/{{{','.join(years)}}}/*", header_row=header_row)
+    return align_shipments(rows.drop("headers"), workbook_flags(workbook_files_of(rows), years),
+                           keep=("loaded_at",))

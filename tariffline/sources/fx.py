@@ -18,5 +18,5 @@ def read_fx_csv(spark, path: str, date_col: str = "DATE", rate_col: str | None =
     """Read the rate series from the central bank's CSV download (date column, rate column)."""
     raw = spark.read.option("header", True).csv(path)
     rate_col = rate_col or [c for c in raw.columns if c != date_col][0]
-    return read_fx_rates(raw.withColumn("_rate", F.try_cast(F.col(f"`{rate_col}`"), "double")),
+    return read_fx_rates(raw.withColumn("_rate", F.col(f"`{rate_col}`").try_cast("double")),
                          date_col=date_col, rate_col="_rate")

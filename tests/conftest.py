@@ -5,8 +5,13 @@ import pytest
 from pyspark.sql import SparkSession
 
 
+REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+
 @pytest.fixture(scope="session")
 def spark():
+    # Python workers import the package for Arrow-batched steps (the workbook decoder).
+    os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (REPO, os.environ.get("PYTHONPATH")) if p)
     scratch = tempfile.mkdtemp(prefix="tariffline-tests-")
     session = (SparkSession.builder.master("local[*]").appName("tariffline-tests")
                .config("spark.sql.shuffle.partitions", "8")
