@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tariffline.operators.filters import catalog_companies
@@ -35,6 +35,38 @@ def _drops(rule, text, price):
     return F.coalesce(both | only_m | only_p, F.lit(False))
 
 
+# Catalogs with at most this many parts rules are compiled into one expression
+# with literal patterns (each regex compiled once per task); larger rule sets
+# are matched from a broadcast array per company.
+MAX_INLINE_RULES = 2_000
+
+
+def _inline_rules(catalog: DataFrame) -> list[tuple[str, int, str, float]] | None:
+    """(company, catalog row, pattern, min price) of every non-neutral rule in sheet order; None when too many."""
+    cat = read_model_catalog(catalog).where(F.col("company").isNotNull()).where(
+        (F.col("parts_pattern") != "") | (F.col("min_price") != 0))
+    rows = cat.select("company", "catalog_order", "parts_pattern", "min_price").limit(MAX_INLINE_RULES + 1).collect()
+    if len(rows) > MAX_INLINE_RULES:
+        return None
+    return sorted(((r[0], r[1], r[2], r[3]) for r in rows), key=lambda r: r[1])
+
+
+def _literal_rule(company: str, pattern: str, price_min: float, text: Column, price: Column) -> Column:
+    """One company rule with a literal pattern, so the regex is compiled once, not per row."""
+    hit = text.rlike(pattern) if pattern else F.lit(False)
+    if pattern and price_min != 0:
+        drops = hit & F.coalesce(price < price_min, F.lit(False))
+    elif price_min != 0:
+        drops = F.coalesce(price <= price_min, F.lit(False))
+    else:
+        drops = hit
+    return F.coalesce((F.col("Competitor") == company) & drops, F.lit(False))
+
+
+def _keep_catalog_companies(df: DataFrame, catalog: DataFrame) -> DataFrame:
+    return df.join(broadcast_if_small(catalog_companies(catalog), source=catalog), "Competitor", "left_semi")
+
+
 def flag_parts(df: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add ``_is_part``: true when any rule of the row's company marks it a spare part.
 
@@ -42,9 +74,15 @@ def flag_parts(df: DataFrame, catalog: DataFrame) -> DataFrame:
     case-sensitive regular expressions searched anywhere in the description;
     prices are the truncated EUR unit prices.
     """
-    rules_by_company = broadcast_if_small(company_part_rules(catalog), source=catalog)
     text = F.coalesce(F.col("Detailed_Description"), F.lit(""))
     price = F.col("Euros_Unit_Price")
+    inline = _inline_rules(catalog)
+    if inline is not None:
+        cond = F.lit(False)
+        for company, _, pattern, price_min in inline:
+            cond = cond | _literal_rule(company, pattern, price_min, text, price)
+        return _keep_catalog_companies(df, catalog).withColumn("_is_part", cond)
+    rules_by_company = broadcast_if_small(company_part_rules(catalog), source=catalog)
     return (df.join(rules_by_company, "Competitor", "inner")
             .withColumn("_is_part", F.exists("_rules", lambda r: _drops(r, text, price)))
             .drop("_rules"))
@@ -56,15 +94,24 @@ def quarantine_parts(df: DataFrame, catalog: DataFrame) -> DataFrame:
     Adds ``rule_order`` (the catalog row carrying the rule), ``parts_pattern``
     and ``min_price``; ``''`` and 0 mark an unset half of the rule.
     """
-    rules_by_company = broadcast_if_small(company_part_rules(catalog), source=catalog)
     text = F.coalesce(F.col("Detailed_Description"), F.lit(""))
     price = F.col("Euros_Unit_Price")
-    first = F.get(F.filter("_rules", lambda r: _drops(r, text, price)), 0)
-    return (df.join(rules_by_company, "Competitor", "inner").withColumn("_first", first)
-            .where(F.col("_first").isNotNull())
+    inline = _inline_rules(catalog)
+    if inline is not None:
+        first = F.lit(None).cast("struct<order:int,p:string,m:double>")
+        for company, order, pattern, price_min in reversed(inline):
+            value = F.struct(F.lit(order).cast("int").alias("order"), F.lit(pattern).alias("p"),
+                             F.lit(float(price_min)).alias("m"))
+            first = F.when(_literal_rule(company, pattern, price_min, text, price), value).otherwise(first)
+        flagged = _keep_catalog_companies(df, catalog).withColumn("_first", first)
+    else:
+        rules_by_company = broadcast_if_small(company_part_rules(catalog), source=catalog)
+        pick = F.get(F.filter("_rules", lambda r: _drops(r, text, price)), 0)
+        flagged = df.join(rules_by_company, "Competitor", "inner").withColumn("_first", pick).drop("_rules")
+    return (flagged.where(F.col("_first").isNotNull())
             .withColumns({"rule_order": F.col("_first")["order"], "parts_pattern": F.col("_first")["p"],
                           "min_price": F.col("_first")["m"]})
-            .drop("_rules", "_first"))
+            .drop("_first"))
 
 
 def exclude_parts(df: DataFrame, catalog: DataFrame) -> DataFrame:
