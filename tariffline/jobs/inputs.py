@@ -1,4 +1,4 @@
-"""Table access shared by the jobs, and SQL fragments shared by their reference queries."""
+"""Table access shared by the jobs, and SQL fragments shared by the statements of their results."""
 
 from __future__ import annotations
 
@@ -17,7 +17,7 @@ def tables(spark: SparkSession, base_dir: str, *names: str) -> dict[str, DataFra
     return {n: read_table(spark, base_dir, n) for n in names}
 
 
-# SQL fragments used by the reference queries (DuckDB dialect).
+# SQL fragments of the result statements (DuckDB dialect).
 SHIP_DATE_SQL = "try_strptime(Date, '%Y/%m/%d')::DATE"
 ISO_DATE_SQL = ("CASE WHEN regexp_full_match(Date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
                 "THEN try_strptime(Date, '%Y-%m-%d')::DATE END")

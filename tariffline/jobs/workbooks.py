@@ -1,4 +1,4 @@
-"""Jobs for the landed workbooks, the incremental load and the reference sheets."""
+"""Jobs for the landed workbooks, the incremental load and the lookup sheets."""
 
 from __future__ import annotations
 

@@ -70,6 +70,6 @@ def drift_between(new_batch: DataFrame, history: DataFrame, months: int = 3, k:
 
     An empty history is replaced by the new batch itself.
     """
-    reference = new_batch if history.isEmpty() else history
-    baseline = trailing_months(reference, months)
+    basis = new_batch if history.isEmpty() else history
+    baseline = trailing_months(basis, months)
     return detect_drift(compare_periods(baseline, new_batch), k)

@@ -34,7 +34,7 @@ from tariffline.operators.parts import exclude_parts
 
 @dataclass(frozen=True)
 class EnrichOptions:
-    """Switches between the module behaviour (defaults) and the notebook variant."""
+    """Switches between the incremental enrichment (defaults) and the full-rebuild variant."""
 
     matcher: str = "longest"                      # 'longest' or 'token'
     type_overrides: bool = False                  # mark unreliable (competitor, type) pairs unknown

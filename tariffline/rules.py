@@ -85,7 +85,7 @@ TYPE_OVERRIDES = (("Danfoss", "Recip"), ("Bock", "Screw"))
 
 # Weight units whose quantities are replaced by a group median.
 WEIGHT_UNITS = ("KGS", "KGS ")
-# Units exempt from the EUR unit-price floor (module default; the notebook also exempts "KGS ").
+# Units exempt from the EUR unit-price floor (by default; the full rebuild also exempts "KGS ").
 PRICE_FLOOR_EXEMPT_UNITS = ("KGS",)
 NOTEBOOK_EXEMPT_UNITS = ("KGS", "KGS ")
 PRICE_FLOOR_EUR = 90

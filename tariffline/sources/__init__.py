@@ -1 +1 @@
-"""Readers and writers for the landed extracts, reference tables, history and reports."""
+"""Readers and writers for the landed extracts, lookup tables, history and reports."""

@@ -1,4 +1,4 @@
-"""Published USD-per-EUR reference rates."""
+"""Published USD-per-EUR exchange rates."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the same rows as DuckDB running that SQL."""
+"""Every job that has an SQL statement of its result returns the same rows as DuckDB running that SQL."""
 
 import pytest
 
@@ -69,7 +69,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
-def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
+def test_job_matches_its_sql(spark, data_root, folder, job, sql):
     base = f"{data_root}/{folder}"
     got = job(spark, base)
     assert rows_of(got) == duck_rows(base, sql, got.columns)
