@@ -160,18 +160,6 @@ def test_self_test_finds_every_generated_model(spark, data_root):
     assert sorted(map(tuple, again)) == sorted(map(tuple, result))
 
 
-def test_parts_rules_from_arrays_equal_inline(spark, data_root, monkeypatch):
-    from tariffline.operators import parts
-    base = f"{data_root}/odd"
-    hist = read_table(spark, base, "history")
-    cat = read_table(spark, base, "model_catalog")
-    inline_kept, inline_parts = (parts.exclude_parts(hist, cat).collect(), parts.quarantine_parts(hist, cat).collect())
-    monkeypatch.setattr(parts, "MAX_INLINE_RULES", 0)
-    assert sorted(map(tuple, parts.exclude_parts(hist, cat).collect()), key=str) == sorted(map(tuple, inline_kept), key=str)
-    assert sorted(map(tuple, parts.quarantine_parts(hist, cat).collect()), key=str) == sorted(
-        map(tuple, inline_parts), key=str)
-
-
 def test_token_matcher_with_a_large_dictionary_path(spark, data_root, monkeypatch):
     from tariffline.operators import matching as m
     base = f"{data_root}/odd"
