@@ -7,19 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from tariffline.jobs.inputs import table
 from tariffline.operators import imputation, matching
 from tariffline.operators.selftest import matcher_self_test as self_test
+from tariffline.operators.sizing import ensure_parallelism
 
 _MATCH_COLS = ("match_model", "match_type", "match_family")
 
 
 def match_models(spark: SparkSession, base_dir: str) -> DataFrame:
     """The model of each history description by the company's longest matching family."""
-    h = table(spark, base_dir, "history").select("Competitor", "Detailed_Description")
+    h = ensure_parallelism(table(spark, base_dir, "history").select("Competitor", "Detailed_Description"))
     return matching.match_models(h, table(spark, base_dir, "model_catalog"), out=_MATCH_COLS)
 
 
 def match_models_by_token(spark: SparkSession, base_dir: str) -> DataFrame:
     """The model of each history description by the token matcher (last hit wins)."""
-    h = table(spark, base_dir, "history").select("Competitor", "Detailed_Description")
+    h = ensure_parallelism(table(spark, base_dir, "history").select("Competitor", "Detailed_Description"))
     return matching.match_models_by_token(h, table(spark, base_dir, "model_catalog"),
                                           table(spark, base_dir, "dictionary_words"), out=_MATCH_COLS)
 

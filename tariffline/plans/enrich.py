@@ -30,6 +30,7 @@ from tariffline.operators.fx import convert_currency, fill_daily_rates
 from tariffline.operators.imputation import impute_weight_quantities
 from tariffline.operators.matching import match_models, match_models_by_token
 from tariffline.operators.parts import exclude_parts
+from tariffline.operators.sizing import ensure_parallelism
 
 
 @dataclass(frozen=True)
@@ -81,6 +82,7 @@ def enrich_shipments(batch: DataFrame, catalog: DataFrame, rates: DataFrame,
     ``rates`` are the published working-day rates (``rate_date`` date, ``rate``);
     ``words`` is the dictionary the token matcher skips.
     """
+    batch = ensure_parallelism(batch)
     df = convert_currency(batch, fill_daily_rates(rates), on_missing=options.on_missing_rate).drop("rate")
     df = upper_texts(drop_nonpositive_quantity(df))
     df = rewrite_bock_codes(classify(df))
