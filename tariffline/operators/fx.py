@@ -32,19 +32,28 @@ def convert_currency(df: DataFrame, daily_rates: DataFrame, on_missing: str = "n
     """Add ``rate``, ``Total_Euro_Amount`` and ``Euros_Unit_Price``.
 
     USD values are divided by the day's rate and truncated toward zero. A date
-    that is null or outside the series gets null EUR values, or raises with
-    ``on_missing='raise'``. The daily series has one row per calendar day of
+    that is null or outside the series gets null EUR values; with
+    ``on_missing='raise'`` such a row fails the job, and with ``'carry'`` a
+    date past either end takes the nearest end's rate (null dates stay null). The daily series has one row per calendar day of
     the published span (about 366 rows a year), so it is broadcast and the
     shipments are never shuffled.
     """
-    rates = daily_rates.select(F.col("rate_date").alias(date_col), "rate")
-    out = df.join(F.broadcast(rates), date_col, "left")
+    rates = daily_rates.select(F.col("rate_date").alias("_rate_date"), "rate")
+    key = F.col(date_col)
+    if on_missing == "carry":
+        lo = daily_rates.select(F.min("rate_date")).scalar()
+        hi = daily_rates.select(F.max("rate_date")).scalar()
+        # greatest and least skip nulls, so an undated row is kept undated explicitly
+        key = F.when(key.isNotNull(), F.least(F.greatest(key, lo), hi))
+    out = (df.withColumn("_rate_key", key)
+           .join(F.broadcast(rates), F.col("_rate_key") == F.col("_rate_date"), "left")
+           .drop("_rate_key", "_rate_date"))
     rate = F.col("rate")
     if on_missing == "raise":
         rate = F.when(rate.isNull(), F.raise_error(F.lit("shipment date without an exchange rate"))
                       ).otherwise(rate)
-    elif on_missing != "null":
-        raise ValueError("on_missing must be 'null' or 'raise'")
+    elif on_missing not in ("null", "carry"):
+        raise ValueError("on_missing must be 'null', 'raise' or 'carry'")
     return (out.withColumn("rate", rate)
             .withColumn("Total_Euro_Amount", (F.col("Total_Dollar_Amount") / F.col("rate")).cast("long"))
             .withColumn("Euros_Unit_Price", (F.col("USD_Unit_Price") / F.col("rate")).cast("long")))

@@ -36,4 +36,13 @@ def test_conversion_can_raise_on_missing_rate(spark):
     with pytest.raises(Exception):
         convert_currency(ships, fill_daily_rates(rates), on_missing="raise").collect()
     with pytest.raises(ValueError):
-        convert_currency(ships, fill_daily_rates(rates), on_missing="carry")
+        convert_currency(ships, fill_daily_rates(rates), on_missing="nearest")
+
+
+def test_conversion_can_carry_the_nearest_rate(spark):
+    rates = spark.createDataFrame([(D(2024, 1, 5), 1.25), (D(2024, 1, 8), 2.0)], "rate_date date, rate double")
+    ships = spark.createDataFrame([(D(2023, 12, 1), 10, 10), (D(2024, 3, 5), 10, 10), (None, 10, 10)],
+                                  "Date date, Total_Dollar_Amount long, USD_Unit_Price long")
+    got = sorted((r["Date"] or D(1, 1, 1), r["Total_Euro_Amount"])
+                 for r in convert_currency(ships, fill_daily_rates(rates), on_missing="carry").collect())
+    assert got == [(D(1, 1, 1), None), (D(2023, 12, 1), 8), (D(2024, 3, 5), 5)]
