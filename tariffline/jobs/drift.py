@@ -67,9 +67,8 @@ def detect_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups whose last-month means left the baseline band; written as the outlier file."""
     baseline, current = drift.split_periods(_history(spark, base_dir))
     flagged = drift.detect_drift(drift.compare_periods(baseline, current))
-    out = new_run_dir(spark, "detect_drift")
-    write_outliers(flagged, out)
-    return spark.read.schema(flagged.schema).option("header", True).csv(out)
+    write_outliers(flagged, new_run_dir(spark, "detect_drift"))
+    return flagged
 
 
 DETECT_DRIFT_SQL = f"""

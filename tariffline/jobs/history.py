@@ -82,10 +82,8 @@ FROM (SELECT *, {ISO_DATE_SQL} AS d FROM history) WHERE d IS NOT NULL"""
 def period_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """The report columns of every validly dated history row, written as one output per period."""
     report = report_projection(hist.read_history_valid(table(spark, base_dir, "history")))
-    out = new_run_dir(spark, "period_report")
-    write_period_report(report, out)
-    return (spark.read.schema(report.schema).option("header", True).csv(out)
-            .select(*schemas.REPORT_FIELDS))
+    write_period_report(report, new_run_dir(spark, "period_report"))
+    return report
 
 
 PERIOD_REPORT_SQL = f"""

@@ -24,7 +24,7 @@ def read_history_valid(history: DataFrame, observation: Observation | None = Non
 
 def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a history exported as CSV with a header; whitespace is kept as written."""
-    return (spark.read.option("header", True).option("ignoreLeadingWhiteSpace", False)
+    return (spark.read.option("header", True).option("multiLine", True).option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False).option("inferSchema", True).csv(path))
 
 

@@ -146,3 +146,25 @@ def test_drift_with_empty_history_uses_the_batch(spark):
     batch = _daily(spark, [("A", "M", D(2024, 2, d), float(d), 10) for d in (1, 2, 3)])
     empty = _daily(spark, [])
     assert drift.drift_between(batch, empty).count() == 0
+
+
+def test_period_report_files_fit_a_sheet(spark, scratch_dir):
+    import glob
+    from tariffline.sources.reports import write_period_report
+    rows = [(2024, 1, f"r{i}") for i in range(5)] + [(2024, 2, "x")]
+    df = spark.createDataFrame(rows, "Year int, Month int, v string")
+    write_period_report(df, f"{scratch_dir}/rep", sheet_rows=3)
+    jan = glob.glob(f"{scratch_dir}/rep/report_year=2024/report_month=1/*.csv")
+    counts = [sum(1 for _ in open(f)) - 1 for f in jan]
+    assert sum(counts) == 5 and max(counts) <= 2
+    back = spark.read.option("header", True).csv(f"{scratch_dir}/rep")
+    assert back.where(F.col("report_month") == 2).first()["v"] == "x"
+
+
+def test_history_csv_keeps_spaces_and_line_breaks(spark, scratch_dir):
+    df = spark.createDataFrame([("KGS ", " lead", ""), (None, "multi\nline", "x")], "u string, d string, e string")
+    hist.write_history_csv(df, f"{scratch_dir}/csv")
+    back = hist.read_history_csv(spark, f"{scratch_dir}/csv")
+    # CSV has no null marker: empty text reads back as null, which is why the state is kept in Parquet
+    assert sorted(map(tuple, back.collect()), key=str) == sorted([("KGS ", " lead", None), (None, "multi\nline", "x")],
+                                                                  key=str)
