@@ -12,23 +12,49 @@ from tariffline import rules
 GROUP = ("Competitor", "comp_types")
 
 
-def exact_group_medians(df: DataFrame, group: Sequence[str] = GROUP, value: str = "Quantity") -> DataFrame:
+def _null_safe_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list:
+    return [left[k].eqNullSafe(right[f"_k{i}"]) for i, k in enumerate(keys)]
+
+
+def _renamed_keys(df: DataFrame, keys: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    return df.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], *keep)
+
+
+def exact_group_medians(df: DataFrame, group: Sequence[str] = GROUP, value: str = "Quantity",
+                        buckets: int = 256) -> DataFrame:
     """Exact median of ``value`` per group, repeats counted; nulls are ignored.
 
-    Rows are first reduced to (group, value, count) with a map-side partial
-    aggregation, so a group holding a large share of the rows shuffles only
-    its distinct values. A running count over those values locates the middle
-    rank(s); an even count averages the two middle values.
+    No task ever holds a whole group: rows are reduced to (group, value,
+    count) map-side; approximate quantiles of each group's rows (bounded
+    memory per group) cut its values into ``buckets`` ranges; bucket counts
+    give the one or two ranges holding the middle ranks, and only the values
+    of those ranges are ranked exactly. An even count averages the two
+    middle values.
     """
     g = list(group)
-    counts = (df.where(F.col(value).isNotNull())
-              .groupBy(*g, F.col(value).cast("double").alias("_v")).agg(F.count(F.lit(1)).alias("_c")))
-    w_run = Window.partitionBy(*g).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    w_all = Window.partitionBy(*g)
-    ranked = counts.select(*g, "_v", (F.sum("_c").over(w_run)).alias("_upto"),
-                           F.sum("_c").over(w_all).alias("_n"), "_c")
-    lo_rank = F.floor((F.col("_n") + 1) / 2)
-    hi_rank = F.ceil((F.col("_n") + 1) / 2)
+    vals = df.where(F.col(value).isNotNull()).select(*g, F.col(value).cast("double").alias("_v"))
+    counts = vals.groupBy(*g, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    cuts = [i / buckets for i in range(1, buckets)]
+    # one row per group: its bucket bounds and row count
+    bounds = vals.groupBy(*g).agg(F.percentile_approx("_v", cuts, 10_000).alias("_bounds"),
+                                  F.count(F.lit(1)).alias("_n"))
+    bounds = F.broadcast(_renamed_keys(bounds, g, ["_bounds", "_n"]))
+    bucket = F.size(F.filter("_bounds", lambda x: x < F.col("_v")))
+    keyed = (counts.join(bounds, _null_safe_keys(counts, bounds, g), "inner")
+             .select(*g, "_v", "_c", "_n", bucket.alias("_b")))
+    per_bucket = keyed.groupBy(*g, "_b").agg(F.sum("_c").alias("_bc"), F.first("_n").alias("_n"))
+    before = F.coalesce(F.sum("_bc").over(Window.partitionBy(*g).orderBy("_b").rowsBetween(
+        Window.unboundedPreceding, -1)), F.lit(0))
+    lo_rank, hi_rank = F.floor((F.col("_n") + 1) / 2), F.ceil((F.col("_n") + 1) / 2)
+    holds = lambda r: (F.col("_before") < r) & (F.col("_before") + F.col("_bc") >= r)
+    targets = (per_bucket.withColumn("_before", before).where(holds(lo_rank) | holds(hi_rank))
+               .select(*g, "_b", "_before", "_n"))
+    targets = F.broadcast(_renamed_keys(targets, g + ["_b"], ["_before", "_n"]))
+    inside = keyed.drop("_n").join(targets, _null_safe_keys(keyed, targets, g + ["_b"]), "inner")
+    inside = inside.select(*g, "_b", "_v", "_c", "_before", "_n")
+    running = F.sum("_c").over(Window.partitionBy(*g, "_b").orderBy("_v").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow))
+    ranked = inside.withColumn("_upto", F.col("_before") + running)
     covers = lambda r: (F.col("_upto") - F.col("_c") < r) & (F.col("_upto") >= r)
     picked = ranked.select(*g, F.when(covers(lo_rank), F.col("_v")).alias("_lo"),
                            F.when(covers(hi_rank), F.col("_v")).alias("_hi"))

@@ -31,6 +31,7 @@ from tariffline.operators.imputation import impute_weight_quantities
 from tariffline.operators.matching import match_models, match_models_by_token
 from tariffline.operators.parts import exclude_parts
 from tariffline.operators.sizing import ensure_parallelism
+from tariffline.session import new_run_dir
 
 
 @dataclass(frozen=True)
@@ -42,7 +43,8 @@ class EnrichOptions:
     exempt_units: Sequence[str] = rules.PRICE_FLOOR_EXEMPT_UNITS
     floats_to_ints: bool = False                  # make every double column an integer
     approximate_median: bool = False              # percentile_approx instead of the exact median
-    on_missing_rate: str = "null"                 # 'null' or 'raise'
+    on_missing_rate: str = "null"                 # 'null', 'raise' or 'carry'
+    checkpoint: bool = True                       # write the batch once before the median step
 
 
 NOTEBOOK = EnrichOptions(matcher="token", type_overrides=True,
@@ -101,6 +103,14 @@ def enrich_shipments(batch: DataFrame, catalog: DataFrame, rates: DataFrame,
     })
     if options.type_overrides:
         df = df.withColumn("comp_types", overridden_type(F.col("Competitor"), F.col("comp_types")))
+    if options.checkpoint:
+        # The median step reads the batch several times; writing it once to a new
+        # folder under the shared checkpoint root runs the chain above once, keeps
+        # the later plans short and lets a lost executor resume from the files.
+        spark = df.sparkSession
+        path = new_run_dir(spark, "enrich")
+        df.select(*schemas.SHIPMENT_FIELDS, *schemas.ENRICHMENT_FIELDS).write.parquet(path)
+        df = spark.read.parquet(path)
     df = impute_weight_quantities(df, approximate=options.approximate_median)
     df = drop_low_unit_price(df, exempt_units=options.exempt_units)
     out = df.select(*schemas.SHIPMENT_FIELDS, *schemas.ENRICHMENT_FIELDS)

@@ -168,3 +168,19 @@ def test_history_csv_keeps_spaces_and_line_breaks(spark, scratch_dir):
     # CSV has no null marker: empty text reads back as null, which is why the state is kept in Parquet
     assert sorted(map(tuple, back.collect()), key=str) == sorted([("KGS ", " lead", None), (None, "multi\nline", "x")],
                                                                   key=str)
+
+
+def test_bucketed_median_across_bucket_edges(spark):
+    from tariffline.operators.imputation import exact_group_medians
+    rng = random.Random(11)
+    rows = [("hot", "T", float(rng.choice([rng.randint(0, 50), rng.randint(0, 5000), 7]))) for _ in range(4000)]
+    rows += [("even", None, v) for v in (1.0, 2.0, 3.0, 10.0)] + [("one", "T", 5.0)]
+    df = spark.createDataFrame(rows, "Competitor string, comp_types string, Quantity double")
+    for buckets in (2, 3, 7, 256):
+        got = {(r["Competitor"], r["comp_types"]): r["_median"]
+               for r in exact_group_medians(df, buckets=buckets).collect()}
+        for key in got:
+            vals = sorted(q for c, t, q in rows if (c, t) == key)
+            n = len(vals)
+            assert got[key] == (vals[(n - 1) // 2] + vals[n // 2]) / 2, (buckets, key)
+        assert len(got) == 3
