@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tariffline import schemas
 from tariffline.operators.incremental import add_year_month, latest_period, merge_history
@@ -37,3 +39,34 @@ def publish_history(new_batch: DataFrame, history: DataFrame, out_dir: str) -> P
     report_path = f"{out_dir}/report"
     write_period_report(report_projection(snapshot), report_path)
     return Published(snapshot_path, report_path, snapshot, latest_period(new))
+
+
+def append_to_history(new_batch: DataFrame, history_path: str) -> DataFrame:
+    """Append the enriched new rows to a deduplicated Parquet history partitioned by Year and Month.
+
+    Only the months the batch touches are read back from the history
+    (partition pruning on a short list of periods), and a new row is written
+    only when no equal row exists there or earlier in the batch. The work is
+    proportional to the batch and the months it touches, not to the whole
+    history. Returns the rows appended.
+    """
+    spark = new_batch.sparkSession
+    new = add_year_month(new_batch).select(*schemas.HISTORY_FIELDS)
+    periods = [(r["Year"], r["Month"]) for r in new.select("Year", "Month").distinct().collect()]
+    fresh = new.dropDuplicates()
+    if periods and _exists(spark, history_path):
+        touched = F.lit(False)
+        for year, month in periods:
+            touched = touched | ((F.col("Year") == year) & (F.col("Month") == month))
+        current = spark.read.parquet(history_path).where(touched).select(*schemas.HISTORY_FIELDS)
+        fresh = fresh.subtract(current)
+    fresh.write.mode("append").partitionBy("Year", "Month").parquet(history_path)
+    return fresh
+
+
+def _exists(spark, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+    except AnalysisException:
+        return False
+    return True

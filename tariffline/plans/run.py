@@ -11,9 +11,11 @@ from tariffline.operators.drift import drift_between
 from tariffline.operators.filters import exclude_car_makers
 from tariffline.plans.enrich import NOTEBOOK, EnrichOptions, enrich_shipments
 from tariffline.plans.load import load_new_batch
-from tariffline.plans.publish import Published, publish_history
+from tariffline.operators.incremental import latest_period
+from tariffline.plans.publish import Published, append_to_history, publish_history
+from tariffline.sources.history import read_snapshot
 from tariffline.sources.fx import read_fx_rates
-from tariffline.sources.reports import write_outliers
+from tariffline.sources.reports import report_projection, write_outliers, write_period_report
 from tariffline.sources.workbooks import ingest_workbooks
 
 
@@ -28,7 +30,8 @@ class RunResult:
 
 
 def incremental_history_run(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str,
-                            options: EnrichOptions = EnrichOptions()) -> RunResult:
+                            options: EnrichOptions = EnrichOptions(),
+                            history_path: str | None = None) -> RunResult:
     """Ingest, take rows newer than the history, enrich, check drift, merge and publish.
 
     ``tables`` holds ``workbook_files``, ``shipments``, ``history``,
@@ -36,6 +39,12 @@ def incremental_history_run(spark: SparkSession, tables: dict[str, DataFrame], o
     each written once under ``out_dir``, so later steps read them instead of
     recomputing, and a lost executor only repeats the step it was in. Drift
     never blocks the publish.
+
+    Without ``history_path`` the merged history is written as a new snapshot
+    under ``out_dir`` (a full rewrite that also removes duplicates already in
+    the history). With ``history_path``, a deduplicated Parquet history kept
+    there (for example a first snapshot) receives only the new rows, checked
+    against the months they touch, and the report covers those rows.
     """
     loaded = load_new_batch(tables["workbook_files"], tables["shipments"], tables["history"])
     new_path = f"{out_dir}/new_rows"
@@ -49,7 +58,13 @@ def incremental_history_run(spark: SparkSession, tables: dict[str, DataFrame], o
     outliers_path = f"{out_dir}/outliers"
     outliers = drift_between(batch, loaded.history)
     write_outliers(outliers, outliers_path)
-    published = publish_history(batch, loaded.history, out_dir)
+    if history_path is None:
+        published = publish_history(batch, loaded.history, out_dir)
+    else:
+        appended = append_to_history(batch, history_path)
+        report_path = f"{out_dir}/report"
+        write_period_report(report_projection(appended), report_path)
+        published = Published(history_path, report_path, read_snapshot(spark, history_path), latest_period(batch))
     return RunResult(published, outliers_path, spark.read.option("header", True).csv(outliers_path), counts)
 
 

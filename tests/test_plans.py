@@ -70,3 +70,18 @@ def test_notebook_rebuild_makes_integers(spark, odd_tables):
     types = dict(out.dtypes)
     assert all(types[c] != "double" for c in out.columns)
     assert out.where(F.col("Origin_Country") != "").count() == 0
+
+
+def test_scheduled_run_in_append_mode(spark, odd_tables, scratch_dir):
+    from tariffline.sources.history import history_snapshot, write_history_snapshot
+    store = f"{scratch_dir}/store"
+    seeded = write_history_snapshot(history_snapshot(odd_tables["history"]), store)
+    before = seeded.count()
+    tables = dict(odd_tables, history=spark.read.parquet(store))
+    first = incremental_history_run(spark, tables, f"{scratch_dir}/run1", history_path=store)
+    after = spark.read.parquet(store)
+    assert after.count() == after.distinct().count() > before
+    tables = dict(odd_tables, history=spark.read.parquet(store))
+    incremental_history_run(spark, tables, f"{scratch_dir}/run2", history_path=store)
+    assert spark.read.parquet(store).count() == after.count()
+    assert first.published.history.columns == list(schemas.HISTORY_FIELDS)
