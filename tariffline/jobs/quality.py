@@ -177,6 +177,27 @@ def profile_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiling.profile_columns(table(spark, base_dir, "shipments"))
 
 
+PROFILE_COLUMNS_SQL = """
+WITH c AS (SELECT count(source_file) AS source_file, count(loaded_at) AS loaded_at, count(HS_Code) AS HS_Code,
+  count(Detailed_Description) AS Detailed_Description, count(Date) AS Date, count(Indian_Importer) AS Indian_Importer,
+  count(Quantity_Units) AS Quantity_Units, count(Quantity) AS Quantity, count(Total_Dollar_Amount) AS Total_Dollar_Amount,
+  count(USD_Unit_Price) AS USD_Unit_Price, count(Total_Rupees_Amount) AS Total_Rupees_Amount,
+  count(Rupees_Unit_Price) AS Rupees_Unit_Price,
+  count(*) FILTER (WHERE NOT isnan(Trans_Amount_Foreign_Currency)) AS Trans_Amount_Foreign_Currency,
+  count(*) FILTER (WHERE NOT isnan(Trans_Unit_Price_Foreign_Currency)) AS Trans_Unit_Price_Foreign_Currency,
+  count(Currency) AS Currency, count(Foreign_Exporter) AS Foreign_Exporter,
+  count(Product_Description) AS Product_Description, count(Importer_Address) AS Importer_Address,
+  count(Origin_Country) AS Origin_Country FROM shipments),
+t(column_name, data_type) AS (VALUES ('source_file', 'string'), ('loaded_at', 'timestamp_ntz'), ('HS_Code', 'bigint'),
+  ('Detailed_Description', 'string'), ('Date', 'string'), ('Indian_Importer', 'string'), ('Quantity_Units', 'string'),
+  ('Quantity', 'bigint'), ('Total_Dollar_Amount', 'bigint'), ('USD_Unit_Price', 'bigint'),
+  ('Total_Rupees_Amount', 'bigint'), ('Rupees_Unit_Price', 'bigint'), ('Trans_Amount_Foreign_Currency', 'double'),
+  ('Trans_Unit_Price_Foreign_Currency', 'double'), ('Currency', 'string'), ('Foreign_Exporter', 'string'),
+  ('Product_Description', 'string'), ('Importer_Address', 'string'), ('Origin_Country', 'string'))
+SELECT t.column_name, t.data_type, u.non_null::BIGINT AS non_null
+FROM t JOIN (UNPIVOT c ON COLUMNS(*) INTO NAME column_name VALUE non_null) u ON t.column_name = u.column_name"""
+
+
 def product_line_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts and shares of identical whole rows of the Danfoss centrifugal product line."""
     h = table(spark, base_dir, "history").select(*schemas.HISTORY_FIELDS)

@@ -42,6 +42,7 @@ CASES = [
     (history.period_report, history.PERIOD_REPORT_SQL),
     (drift.period_stats, drift.PERIOD_STATS_SQL),
     (quality.product_line_counts, quality.PRODUCT_LINE_COUNTS_SQL),
+    (quality.profile_columns, quality.PROFILE_COLUMNS_SQL),
     (quality.quantity_density, quality.QUANTITY_DENSITY_SQL),
     (quality.quantity_stats_by_unit, quality.QUANTITY_STATS_BY_UNIT_SQL),
     (history.read_history_valid, history.READ_HISTORY_VALID_SQL),
