@@ -131,10 +131,11 @@ def exclude_parts(spark: SparkSession, base_dir: str) -> DataFrame:
     h = table(spark, base_dir, "history")
     flagged = parts.flag_parts(h, table(spark, base_dir, "model_catalog"))
     out = new_run_dir(spark, "exclude_parts")
-    (flagged.select("Competitor", "Detailed_Description", "Euros_Unit_Price",
-                    F.when(F.col("_is_part"), "quarantine").otherwise("kept").alias("outcome"))
-     .write.partitionBy("outcome").parquet(out))
-    return spark.read.parquet(f"{out}/outcome=kept")
+    rows = flagged.select("Competitor", "Detailed_Description", "Euros_Unit_Price",
+                          F.when(F.col("_is_part"), "quarantine").otherwise("kept").alias("outcome"))
+    rows.write.partitionBy("outcome").parquet(out)
+    return (spark.read.schema(rows.schema).parquet(out)
+            .where(F.col("outcome") == "kept").drop("outcome"))
 
 
 EXCLUDE_PARTS_SQL = """

@@ -45,6 +45,11 @@ def keep_catalog_companies(df: DataFrame, catalog: DataFrame) -> DataFrame:
     return df.join(broadcast_if_small(catalog_companies(catalog), source=catalog), "Competitor", "left_semi")
 
 
+def slice_rows(df: DataFrame, predicate) -> DataFrame:
+    """Rows for which ``predicate`` is true; a null outcome counts as false."""
+    return df.where(F.coalesce(predicate, F.lit(False)))
+
+
 def split_at_date(df: DataFrame, cutoff: str, model: str, date_col: str = "Date") -> DataFrame:
     """One model's rows labelled ``before`` or ``after`` a cut-off; the cut-off day is in neither."""
     d, c = F.col(date_col), F.lit(cutoff).cast("date")

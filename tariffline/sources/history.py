@@ -40,15 +40,19 @@ def write_history_snapshot(history: DataFrame, path: str) -> DataFrame:
     ``path`` must be a new location: the snapshot being read is never
     overwritten, because Spark reads its input lazily while writing.
     """
-    (history.select(*schemas.HISTORY_FIELDS)
-     .hint("rebalance", "Year", "Month")
+    rows = history.select(*schemas.HISTORY_FIELDS)
+    (rows.hint("rebalance", "Year", "Month")
      .write.mode("errorifexists").partitionBy("Year", "Month").parquet(path))
-    return read_snapshot(history.sparkSession, path)
+    return read_snapshot(history.sparkSession, path, rows.schema)
 
 
-def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """Read a history snapshot back with the 25 columns in history order."""
-    return spark.read.parquet(path).select(*schemas.HISTORY_FIELDS)
+def read_snapshot(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Read a history snapshot back with the 25 columns in history order.
+
+    With ``schema`` given, an empty snapshot reads as an empty table.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(path).select(*schemas.HISTORY_FIELDS)
 
 
 def write_history_csv(history: DataFrame, path: str) -> None:

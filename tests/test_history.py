@@ -205,3 +205,9 @@ def test_append_to_history_writes_only_new_rows(spark, scratch_dir):
 _HISTORY_TYPES = ["bigint", "string", "date", "string", "string", "double", "bigint", "bigint", "bigint", "bigint",
                   "double", "double", "string", "string", "string", "string", "string", "bigint", "bigint",
                   "string", "string", "string", "string", "int", "int"]
+
+
+def test_empty_snapshot_reads_back_empty(spark, data_root, scratch_dir):
+    h = read_table(spark, f"{data_root}/odd", "history").limit(0)
+    out = hist.write_history_snapshot(hist.history_snapshot(h), f"{scratch_dir}/empty")
+    assert out.count() == 0 and out.columns == list(schemas.HISTORY_FIELDS)
