@@ -31,7 +31,8 @@ def drop_dictionary_words(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 DROP_DICTIONARY_WORDS_SQL = """
-WITH t AS (SELECT unnest(regexp_split_to_array(Detailed_Description, '\\s+')) AS token FROM history
+WITH t AS (SELECT unnest(regexp_split_to_array(Detailed_Description,
+                 '[\\s\\x0b\\x1c-\\x1f\\x{85}\\p{Zs}\\x{2028}\\x{2029}]+')) AS token FROM history
            WHERE Detailed_Description IS NOT NULL)
 SELECT token, count(*)::BIGINT AS occurrences FROM t
 WHERE token <> '' AND token NOT IN (SELECT word FROM dictionary_words)

@@ -122,9 +122,14 @@ def _without_words(array_col: str, words: Sequence[str]) -> Column:
     return F.expr(f"filter(`{array_col}`, t -> NOT t IN ({listed}))")
 
 
+# Runs of white space as Unicode defines it (space separators, line and paragraph
+# separators, the ASCII controls treated as space), the same set Python's str.split uses.
+WHITE_SPACE = r"[\s\x0b\x1c-\x1f\x{85}\p{Zs}\x{2028}\x{2029}]+"
+
+
 def tokens_of(text: Column) -> Column:
     """Split on runs of white space, dropping empty tokens."""
-    return F.filter(F.split(text, r"\s+"), lambda t: t != "")
+    return F.filter(F.split(text, WHITE_SPACE), lambda t: t != "")
 
 
 def match_models_by_token(df: DataFrame, catalog: DataFrame, words: DataFrame | None = None,

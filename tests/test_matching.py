@@ -170,3 +170,12 @@ def test_token_matcher_with_a_large_dictionary_path(spark, data_root, monkeypatc
     monkeypatch.setattr(m, "MAX_INLINE_WORDS", 0)
     joined = m.match_models_by_token(hist, cat, words)
     assert inline.exceptAll(joined).count() == 0 and joined.exceptAll(inline).count() == 0
+
+
+def test_tokens_split_like_python(spark):
+    from tariffline.operators.matching import tokens_of
+    # made-up descriptions with several kinds of white space
+    texts = ["A　B", "A\xa0B\tC", "  lead  trail ", "x y\x1cz", "no-split​here", ""]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(tokens_of(F.col("t"))).collect()]
+    assert got == [t.split() for t in texts]
