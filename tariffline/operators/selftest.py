@@ -51,7 +51,8 @@ def generated_descriptions(catalog: DataFrame, samples: int = 20, seed: int = 7)
 
 
 def matcher_self_test(catalog: DataFrame, samples: int = 20, seed: int = 7) -> DataFrame:
-    """Per catalog row: positives found, random texts that hit, and whether every positive was found."""
+    """Per catalog row: positives found, random texts that hit, whether every positive was found
+    (``passed``) and whether no random text was matched (``random_clean``)."""
     texts = generated_descriptions(catalog, samples, seed)
     matched = match_models(texts, catalog).withColumn("found", F.col("models") != rules.UNKNOWN_MODEL)
     summary = matched.groupBy("catalog_order", "Competitor").agg(
@@ -61,6 +62,7 @@ def matcher_self_test(catalog: DataFrame, samples: int = 20, seed: int = 7) -> D
         F.count_if(~F.col("positive") & F.col("found")).alias("negatives_found"))
     cat = read_model_catalog(catalog).select("catalog_order", "model_family", "model_details")
     return (summary.join(cat, "catalog_order", "inner")
-            .withColumn("passed", F.col("positives_found") == F.col("positives"))
+            .withColumns({"passed": F.col("positives_found") == F.col("positives"),
+                          "random_clean": F.col("negatives_found") == 0})
             .select(F.col("Competitor").alias("company"), "catalog_order", "model_family", "model_details",
-                    "positives", "positives_found", "negatives", "negatives_found", "passed"))
+                    "positives", "positives_found", "negatives", "negatives_found", "passed", "random_clean"))
