@@ -72,3 +72,32 @@ WITH m AS (SELECT year(d)::INT AS Year, month(d)::INT AS Month, comp_types,
            FROM (SELECT *, {ISO_DATE_SQL} AS d FROM history) WHERE d IS NOT NULL GROUP BY ALL)
 SELECT *, CASE WHEN sum(eur_total) OVER (PARTITION BY Year, Month) <> 0
                THEN eur_total / sum(eur_total) OVER (PARTITION BY Year, Month) END AS share FROM m"""
+
+
+def importer_concentration(spark: SparkSession, base_dir: str, top: int = 5) -> DataFrame:
+    """Per year and competitor, its ``top`` importers by EUR value and their shares of its total.
+
+    Shows which accounts carry a supplier's volume. Values are summed per
+    (year, competitor, importer) first, so the ranking window runs over one
+    row per importer, not over shipments; ties keep every importer at the
+    cut-off rank.
+    """
+    h = read_history_valid(table(spark, base_dir, "history"))
+    per_importer = (h.groupBy(F.year("Date").cast("int").alias("Year"), "Competitor", "Indian_Importer")
+                    .agg(F.sum("Total_Euro_Amount").cast("long").alias("eur_total")))
+    by_year = Window.partitionBy("Year", "Competitor")
+    ranked = per_importer.select(
+        "*", F.rank().over(by_year.orderBy(F.col("eur_total").desc_nulls_last())).alias("rank"),
+        F.sum("eur_total").over(by_year).alias("_all"))
+    return (ranked.where(F.col("rank") <= top)
+            .select("Year", "Competitor", "rank", "Indian_Importer", "eur_total",
+                    F.when(F.col("_all") != 0, F.col("eur_total") / F.col("_all")).alias("share")))
+
+
+IMPORTER_CONCENTRATION_SQL = f"""
+WITH p AS (SELECT year(d)::INT AS Year, Competitor, Indian_Importer, sum(Total_Euro_Amount)::BIGINT AS eur_total
+           FROM (SELECT *, {ISO_DATE_SQL} AS d FROM history) WHERE d IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, rank() OVER (PARTITION BY Year, Competitor ORDER BY eur_total DESC NULLS LAST) AS rank,
+             sum(eur_total) OVER (PARTITION BY Year, Competitor) AS total FROM p)
+SELECT Year, Competitor, rank::INT AS rank, Indian_Importer, eur_total,
+  CASE WHEN total <> 0 THEN eur_total / total END AS share FROM r WHERE rank <= 5"""

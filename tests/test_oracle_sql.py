@@ -65,6 +65,7 @@ CASES = [
     (workbooks.workbook_missing_columns, workbooks.WORKBOOK_MISSING_COLUMNS_SQL),
     (review.parts_quarantine, review.PARTS_QUARANTINE_SQL),
     (review.monthly_type_mix, review.MONTHLY_TYPE_MIX_SQL),
+    (review.importer_concentration, review.IMPORTER_CONCENTRATION_SQL),
 ]
 
 
