@@ -42,8 +42,7 @@ SELECT Competitor, models, avg(q) AS quantity_mean, stddev_samp(q) AS quantity_s
 
 def compare_periods(spark: SparkSession, base_dir: str) -> DataFrame:
     """Baseline statistics beside the last month's means of daily totals."""
-    baseline, current = drift.split_periods(_history(spark, base_dir))
-    return drift.compare_periods(baseline, current)
+    return drift.compare_recent(_history(spark, base_dir))
 
 
 COMPARE_PERIODS_SQL = f"""
@@ -65,8 +64,7 @@ FROM o JOIN n ON o.Competitor = n.Competitor AND o.models = n.models"""
 
 def detect_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups whose last-month means left the baseline band; written as the outlier file."""
-    baseline, current = drift.split_periods(_history(spark, base_dir))
-    flagged = drift.detect_drift(drift.compare_periods(baseline, current))
+    flagged = drift.detect_drift(drift.compare_recent(_history(spark, base_dir)))
     write_outliers(flagged, new_run_dir(spark, "detect_drift"))
     return flagged
 

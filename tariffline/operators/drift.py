@@ -50,6 +50,30 @@ def compare_periods(baseline: DataFrame, current: DataFrame) -> DataFrame:
     return old.join(new, list(KEYS), "inner")
 
 
+def compare_recent(history: DataFrame, current_months: int = 1, baseline_months: int = 3) -> DataFrame:
+    """``compare_periods`` of the two windows of ``split_periods``, in one pass over the history.
+
+    Daily totals are computed once over the combined window and each day is
+    labelled current or baseline; one grouped aggregation then yields the
+    baseline statistics and current means, keeping groups seen on both sides.
+    Two shuffles in all, and no join.
+    """
+    cut = months_before(latest_date(history), current_months)
+    older = history.where(F.col("Date") <= cut)
+    start = months_before(latest_date(older), baseline_months)
+    daily = daily_totals(history.where(F.col("Date") > start)).withColumn("_current", F.col("Date") > cut)
+    old_q = F.when(~F.col("_current"), F.col("quantity_sum"))
+    old_u = F.when(~F.col("_current"), F.col("usd_sum"))
+    new_q = F.when(F.col("_current"), F.col("quantity_sum"))
+    new_u = F.when(F.col("_current"), F.col("usd_sum"))
+    stats = daily.groupBy(*KEYS).agg(
+        F.avg(old_q).alias("Quantity_mean_old"), F.stddev_samp(old_q).alias("Quantity_std_old"),
+        F.avg(old_u).alias("Total_Dollar_Amount_mean_old"), F.stddev_samp(old_u).alias("Total_Dollar_Amount_std_old"),
+        F.avg(new_q).alias("Quantity_mean_new"), F.avg(new_u).alias("Total_Dollar_Amount_mean_new"),
+        F.count_if(~F.col("_current")).alias("_old_days"), F.count_if(F.col("_current")).alias("_new_days"))
+    return stats.where((F.col("_old_days") > 0) & (F.col("_new_days") > 0)).drop("_old_days", "_new_days")
+
+
 def _outside(new, mean, std):
     return F.coalesce((new > mean + std) | (new < mean - std), F.lit(False))
 

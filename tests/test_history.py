@@ -211,3 +211,14 @@ def test_empty_snapshot_reads_back_empty(spark, data_root, scratch_dir):
     h = read_table(spark, f"{data_root}/odd", "history").limit(0)
     out = hist.write_history_snapshot(hist.history_snapshot(h), f"{scratch_dir}/empty")
     assert out.count() == 0 and out.columns == list(schemas.HISTORY_FIELDS)
+
+
+def test_one_pass_comparison_equals_two_windows(spark, data_root):
+    h = hist.read_history_valid(read_table(spark, f"{data_root}/odd", "history"))
+    baseline, current = drift.split_periods(h)
+    two = drift.compare_periods(baseline, current)
+    one = drift.compare_recent(h)
+    cols = two.columns
+    rnd = [F.round(c, 6).alias(c) if t == "double" else F.col(c) for c, t in two.dtypes]
+    assert one.select(*cols).select(*rnd).exceptAll(two.select(*rnd)).count() == 0
+    assert two.select(*rnd).exceptAll(one.select(*cols).select(*rnd)).count() == 0
