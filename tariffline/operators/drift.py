@@ -39,39 +39,49 @@ def split_periods(history: DataFrame, current_months: int = 1, baseline_months:
     return baseline, current
 
 
+def _side_statistics(labelled: DataFrame) -> DataFrame:
+    """Baseline statistics and current means from rows labelled by ``_current``.
+
+    Daily sums are taken per group, day and side; one grouped aggregation
+    then gives both sides, keeping groups seen on both.
+    """
+    daily = (labelled.dropna(subset=[*KEYS, "Date"]).groupBy(*KEYS, "Date", "_current")
+             .agg(F.sum("Quantity").alias("q"), F.sum("Total_Dollar_Amount").alias("u")))
+    old_q, old_u = (F.when(~F.col("_current"), F.col(c)) for c in ("q", "u"))
+    new_q, new_u = (F.when(F.col("_current"), F.col(c)) for c in ("q", "u"))
+    stats = daily.groupBy(*KEYS).agg(
+        F.avg(old_q).alias("Quantity_mean_old"), F.stddev_samp(old_q).alias("Quantity_std_old"),
+        F.avg(old_u).alias("Total_Dollar_Amount_mean_old"), F.stddev_samp(old_u).alias("Total_Dollar_Amount_std_old"),
+        F.avg(new_q).alias("Quantity_mean_new"), F.avg(new_u).alias("Total_Dollar_Amount_mean_new"),
+        F.count_if(~F.col("_current")).alias("_old_days"), F.count_if(F.col("_current")).alias("_new_days"))
+    return stats.where((F.col("_old_days") > 0) & (F.col("_new_days") > 0)).drop("_old_days", "_new_days")
+
+
+_MEASURES = (*KEYS, "Date", "Quantity", "Total_Dollar_Amount")
+
+
 def compare_periods(baseline: DataFrame, current: DataFrame) -> DataFrame:
-    """Baseline statistics beside current means, for groups present on both sides."""
-    old = period_stats(daily_totals(baseline)).select(
-        *KEYS, F.col("quantity_mean").alias("Quantity_mean_old"), F.col("quantity_std").alias("Quantity_std_old"),
-        F.col("usd_mean").alias("Total_Dollar_Amount_mean_old"),
-        F.col("usd_std").alias("Total_Dollar_Amount_std_old"))
-    new = daily_totals(current).groupBy(*KEYS).agg(
-        F.avg("quantity_sum").alias("Quantity_mean_new"), F.avg("usd_sum").alias("Total_Dollar_Amount_mean_new"))
-    return old.join(new, list(KEYS), "inner")
+    """Baseline statistics beside current means, for groups present on both sides.
+
+    The two inputs are stacked with a side label, so both sides are
+    aggregated together: two shuffles and no join.
+    """
+    labelled = (baseline.select(*_MEASURES, F.lit(False).alias("_current"))
+                .unionByName(current.select(*_MEASURES, F.lit(True).alias("_current"))))
+    return _side_statistics(labelled)
 
 
 def compare_recent(history: DataFrame, current_months: int = 1, baseline_months: int = 3) -> DataFrame:
     """``compare_periods`` of the two windows of ``split_periods``, in one pass over the history.
 
-    Daily totals are computed once over the combined window and each day is
-    labelled current or baseline; one grouped aggregation then yields the
-    baseline statistics and current means, keeping groups seen on both sides.
-    Two shuffles in all, and no join.
+    Rows after the baseline start are read once and labelled current when
+    they fall in the last ``current_months`` months.
     """
     cut = months_before(latest_date(history), current_months)
     older = history.where(F.col("Date") <= cut)
     start = months_before(latest_date(older), baseline_months)
-    daily = daily_totals(history.where(F.col("Date") > start)).withColumn("_current", F.col("Date") > cut)
-    old_q = F.when(~F.col("_current"), F.col("quantity_sum"))
-    old_u = F.when(~F.col("_current"), F.col("usd_sum"))
-    new_q = F.when(F.col("_current"), F.col("quantity_sum"))
-    new_u = F.when(F.col("_current"), F.col("usd_sum"))
-    stats = daily.groupBy(*KEYS).agg(
-        F.avg(old_q).alias("Quantity_mean_old"), F.stddev_samp(old_q).alias("Quantity_std_old"),
-        F.avg(old_u).alias("Total_Dollar_Amount_mean_old"), F.stddev_samp(old_u).alias("Total_Dollar_Amount_std_old"),
-        F.avg(new_q).alias("Quantity_mean_new"), F.avg(new_u).alias("Total_Dollar_Amount_mean_new"),
-        F.count_if(~F.col("_current")).alias("_old_days"), F.count_if(F.col("_current")).alias("_new_days"))
-    return stats.where((F.col("_old_days") > 0) & (F.col("_new_days") > 0)).drop("_old_days", "_new_days")
+    rows = history.where(F.col("Date") > start).select(*_MEASURES, (F.col("Date") > cut).alias("_current"))
+    return _side_statistics(rows)
 
 
 def _outside(new, mean, std):
