@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tariffline import rules
+from tariffline.functions.dates import parse_iso_date
 from tariffline.functions.text import is_car_maker
 from tariffline.operators.filters import exclude_car_makers
 from tariffline.operators.incremental import latest_date, split_increment
@@ -50,9 +51,16 @@ def load_new_batch(workbook_files: DataFrame, shipments: DataFrame, history: Dat
 
 
 def stage_counts(workbook_files: DataFrame, shipments: DataFrame, history: DataFrame) -> DataFrame:
-    """One row of the counts the incremental load reports at each stage, in two scans."""
-    typed = read_history_valid(history)
-    mark = latest_date(typed)
+    """One row of the counts the incremental load reports at each stage.
+
+    The history is read once, by one scalar subquery returning its row count,
+    valid-date count and latest valid date; the shipments are read once by
+    one aggregation.
+    """
+    valid_date = parse_iso_date(F.col("Date"))
+    hist = history.select(F.struct(F.count(F.lit(1)).alias("rows"), F.count(valid_date).alias("valid"),
+                                   F.max(valid_date).alias("mark")).alias("h")).scalar()
+    mark = hist["mark"]
     raw = ingest_workbooks(workbook_files, shipments)
     car = is_car_maker(F.col("Foreign_Exporter"))
     d = F.col("Date")
@@ -65,10 +73,8 @@ def stage_counts(workbook_files: DataFrame, shipments: DataFrame, history: DataF
         F.count_if(~car & d.isNull()).alias("undated_rows"),
         F.count_if(new & (F.col("Quantity") <= 0)).alias("nonpositive_new_rows"),
     )
-    history_rows = history.select(F.count(F.lit(1))).scalar()
-    valid_rows = typed.select(F.count(F.lit(1))).scalar()
     return counts.select(
-        history_rows.alias("history_rows"), valid_rows.alias("valid_history_rows"),
+        hist["rows"].alias("history_rows"), hist["valid"].alias("valid_history_rows"),
         *[F.col(c).cast("long").alias(c) for c in
           ("raw_rows", "car_maker_rows", "new_rows", "skipped_rows", "undated_rows", "nonpositive_new_rows")])
 
