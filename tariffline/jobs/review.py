@@ -1,4 +1,4 @@
-"""Review jobs added beside the standard reports: quarantined parts, batch drift and the type mix."""
+"""Review jobs beside the standard reports: quarantined parts, batch drift, type mix, importers and price bands."""
 
 from __future__ import annotations
 
@@ -101,3 +101,35 @@ r AS (SELECT *, rank() OVER (PARTITION BY Year, Competitor ORDER BY eur_total DE
              sum(eur_total) OVER (PARTITION BY Year, Competitor) AS total FROM p)
 SELECT Year, Competitor, rank::INT AS rank, Indian_Importer, eur_total,
   CASE WHEN total <> 0 THEN eur_total / total END AS share FROM r WHERE rank <= 5"""
+
+
+# Upper edges of the EUR unit-price bands: the price floor, then wider steps.
+PRICE_BAND_EDGES = (0, 90, 500, 5000)
+
+
+def unit_price_bands(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines per competitor, model and EUR unit-price band, with each band's share of the pair's lines.
+
+    Bands are ``<=0``, ``0-90``, ``90-500``, ``500-5000`` and ``>5000`` (upper
+    edges included) and ``unknown`` for a missing price, so the price floor
+    and the catalog's price thresholds can be checked against the data.
+    """
+    h = table(spark, base_dir, "history")
+    price = F.col("Euros_Unit_Price")
+    band = F.when(price.isNull(), F.lit("unknown")).when(price <= PRICE_BAND_EDGES[0], F.lit("<=0"))
+    for lo, hi in zip(PRICE_BAND_EDGES, PRICE_BAND_EDGES[1:]):
+        band = band.when(price <= hi, F.lit(f"{lo}-{hi}"))
+    band = band.otherwise(F.lit(f">{PRICE_BAND_EDGES[-1]}"))
+    counted = h.groupBy("Competitor", "models", band.alias("band")).agg(F.count(F.lit(1)).alias("lines"))
+    total = F.sum("lines").over(Window.partitionBy("Competitor", "models"))
+    return counted.withColumn("share", F.col("lines") / total)
+
+
+UNIT_PRICE_BANDS_SQL = """
+WITH b AS (SELECT Competitor, models, CASE WHEN Euros_Unit_Price IS NULL THEN 'unknown'
+    WHEN Euros_Unit_Price <= 0 THEN '<=0' WHEN Euros_Unit_Price <= 90 THEN '0-90'
+    WHEN Euros_Unit_Price <= 500 THEN '90-500' WHEN Euros_Unit_Price <= 5000 THEN '500-5000' ELSE '>5000' END AS band
+  FROM history)
+SELECT Competitor, models, band, count(*)::BIGINT AS lines,
+  count(*) / sum(count(*)) OVER (PARTITION BY Competitor, models) AS share
+FROM b GROUP BY Competitor, models, band"""

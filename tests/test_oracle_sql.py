@@ -66,6 +66,7 @@ CASES = [
     (review.parts_quarantine, review.PARTS_QUARANTINE_SQL),
     (review.monthly_type_mix, review.MONTHLY_TYPE_MIX_SQL),
     (review.importer_concentration, review.IMPORTER_CONCENTRATION_SQL),
+    (review.unit_price_bands, review.UNIT_PRICE_BANDS_SQL),
 ]
 
 
