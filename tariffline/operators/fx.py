@@ -54,9 +54,10 @@ def convert_currency(df: DataFrame, daily_rates: DataFrame, on_missing: str = "n
                       ).otherwise(rate)
     elif on_missing not in ("null", "carry"):
         raise ValueError("on_missing must be 'null', 'raise' or 'carry'")
+    # try_divide: a zero rate is invalid data and gives null instead of failing the job
     return (out.withColumn("rate", rate)
-            .withColumn("Total_Euro_Amount", (F.col("Total_Dollar_Amount") / F.col("rate")).cast("long"))
-            .withColumn("Euros_Unit_Price", (F.col("USD_Unit_Price") / F.col("rate")).cast("long")))
+            .withColumn("Total_Euro_Amount", F.try_divide(F.col("Total_Dollar_Amount"), F.col("rate")).cast("long"))
+            .withColumn("Euros_Unit_Price", F.try_divide(F.col("USD_Unit_Price"), F.col("rate")).cast("long")))
 
 
 def missing_fx_rows(df: DataFrame, rates: DataFrame, date_col: str = "Date") -> DataFrame:
