@@ -46,3 +46,14 @@ def test_conversion_can_carry_the_nearest_rate(spark):
     got = sorted((r["Date"] or D(1, 1, 1), r["Total_Euro_Amount"])
                  for r in convert_currency(ships, fill_daily_rates(rates), on_missing="carry").collect())
     assert got == [(D(1, 1, 1), None), (D(2023, 12, 1), 8), (D(2024, 3, 5), 5)]
+
+
+def test_read_rate_csv_with_dotted_header(spark, scratch_dir):
+    from tariffline.sources.fx import read_fx_csv
+    path = f"{scratch_dir}/rates.csv"
+    with open(path, "w") as fh:
+        fh.write('DATE,TIME PERIOD,US dollar/Euro (EXR.D.USD.EUR.SP00.A)\n'
+                 '2024-01-04,04 Jan 2024,\n2024-01-05,05 Jan 2024,1.25\n2024-01-08,08 Jan 2024,1.5\n')
+    rates = read_fx_csv(spark, path, rate_col="US dollar/Euro (EXR.D.USD.EUR.SP00.A)")
+    got = {r["rate_date"]: r["rate"] for r in fill_daily_rates(rates).collect()}
+    assert got[D(2024, 1, 4)] == 1.25 and got[D(2024, 1, 7)] == 1.25 and got[D(2024, 1, 8)] == 1.5

@@ -57,3 +57,9 @@ def test_supplier_sheet_to_aliases(spark):
         "sheet_row int, c01 string, c02 string, c03 string")
     got = sorted(tuple(r) for r in supplier_alias_list(sheet).collect())
     assert got == [("Acme", 1, "ACME ONE"), ("Beta", 1, "BETA X"), ("Beta", 2, "BETA X")]
+
+
+def test_rename_columns_ignores_absent_entries(spark):
+    from tariffline.sources.workbooks import rename_columns
+    df = spark.createDataFrame([(1, "x", "y")], "`海关编码` bigint, `日期` string, `other` string")
+    assert rename_columns(df).columns == ["HS_Code", "Date", "other"]
