@@ -32,5 +32,8 @@ def write_period_report(report: DataFrame, path: str,
 
 
 def write_outliers(flagged: DataFrame, path: str) -> None:
-    """Write the flagged drift groups as CSV, replacing any earlier outlier file."""
+    """Write the flagged drift groups as one CSV file, replacing any earlier outlier file.
+
+    One file is enough: there is at most one flagged row per competitor and model.
+    """
     (flagged.coalesce(1).write.mode("overwrite").option("header", True).csv(path))
