@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,11 +23,23 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
     from measured sizes.
     """
     probe = df if source is None else source
-    if probe.limit(max_rows + 1).count() <= max_rows:
+    if _row_count_at_most(probe, max_rows):
         return F.broadcast(df)
     return df
 
 
+# Size checks already made, per source DataFrame object and limit: a catalog
+# passed to several operators of one job is counted once.
+_CHECKED: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+
+
+def _row_count_at_most(df: DataFrame, max_rows: int) -> bool:
+    known = _CHECKED.setdefault(df, {})
+    if max_rows not in known:
+        known[max_rows] = df.limit(max_rows + 1).count() <= max_rows
+    return known[max_rows]
+
+
 def ensure_parallelism(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread ``df`` over at least ``min_partitions`` tasks before heavy per-row work.
 
