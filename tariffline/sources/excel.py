@@ -8,7 +8,8 @@ allow-list after trimming, so files with missing, extra, reordered or
 space-padded headers line up; an absent origin-country column becomes ``''``.
 
 The decoder reads the first worksheet, shared and inline strings and plain
-values. Cells are returned as text and typed afterwards with Spark casts.
+values. Cells are returned as text and typed afterwards with Spark casts; a
+date cell holding a serial number is turned into ``yyyy/M/d`` text.
 """
 
 from __future__ import annotations
@@ -154,6 +155,11 @@ def read_workbooks(spark: SparkSession, paths: str | Sequence[str], header_row:
             typed.append(c.try_cast("double").cast("long").alias(name))
         elif name in _DOUBLE_FIELDS:
             typed.append(c.try_cast("double").alias(name))
+        elif name == "Date":
+            # a date stored as a spreadsheet serial number (days since 1899-12-30) becomes y/M/d text
+            serial = F.date_add(F.lit("1899-12-30").cast("date"), F.floor(c.try_cast("double")).cast("int"))
+            typed.append(F.when(c.rlike(r"^[0-9]+(\.[0-9]+)?$"), F.date_format(serial, "yyyy/M/d"))
+                         .otherwise(F.col(name)).alias(name))
         else:
             typed.append(F.col(name))
     return named.select("source_file", F.col("loaded_at").cast("timestamp_ntz").alias("loaded_at"), *typed,

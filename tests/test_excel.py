@@ -117,3 +117,11 @@ def test_landing_folder_ingest(spark, scratch_dir):
     got = ingest_landing_folder(spark, base).collect()
     assert [(r["source_file"], r["Detailed_Description"], r["Origin_Country"]) for r in got] == [
         ("2024/a.xlsx", "screw comp", "")]
+
+
+def test_serial_number_dates(spark, scratch_dir):
+    # 45476 is 2024-07-03 as a spreadsheet serial date
+    write_xlsx(f"{scratch_dir}/2024/s.xlsx", [HEAD, _row("serial date", 45476, "SET", 1, "Danfoss"),
+                                              _row("text date", "2024/7/4", "SET", 1, "Danfoss")])
+    got = {r["Detailed_Description"]: r["Date"] for r in read_workbooks(spark, f"{scratch_dir}/2024/*.xlsx").collect()}
+    assert got == {"serial date": "2024/7/3", "text date": "2024/7/4"}
