@@ -125,3 +125,18 @@ def test_serial_number_dates(spark, scratch_dir):
                                               _row("text date", "2024/7/4", "SET", 1, "Danfoss")])
     got = {r["Detailed_Description"]: r["Date"] for r in read_workbooks(spark, f"{scratch_dir}/2024/*.xlsx").collect()}
     assert got == {"serial date": "2024/7/3", "text date": "2024/7/4"}
+
+
+def test_formula_cells_use_their_cached_values(scratch_dir):
+    from tariffline.sources.excel import sheet_rows
+    sheet = ('<?xml version="1.0"?><worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">'
+             '<sheetData><row r="1"><c r="A1"><f>1+1</f><v>2</v></c><c r="C1" t="str"><f>"a"&amp;"b"</f>'
+             '<v>ab</v></c><c r="D1" t="b"><v>1</v></c></row></sheetData></worksheet>')
+    path = f"{scratch_dir}/f.xlsx"
+    with zipfile.ZipFile(path, "w") as z:
+        z.writestr("xl/workbook.xml", BOOK)
+        z.writestr("xl/_rels/workbook.xml.rels", RELS)
+        z.writestr("xl/worksheets/data.xml", sheet)
+    with open(path, "rb") as fh:
+        rows = list(sheet_rows(fh.read()))
+    assert rows == [(1, ["2", None, "ab", "1"])]
