@@ -15,6 +15,7 @@ from tariffline.sources.tables import read_table
 D = dt.date
 
 
+# Competitors, types and quantities in these tests are made up.
 def test_weight_median_of_both_units(spark):
     df = spark.createDataFrame([("A", "Screw", "KGS", 10.0), ("A", "Screw", "KGS ", 15.0),
                                 ("A", "Screw", "NOS", 99.0), ("B", None, "KGS", 4.0), ("B", None, "KGS", None)],

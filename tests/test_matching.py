@@ -10,6 +10,7 @@ from tariffline.operators.parts import split_parts
 from tariffline.operators.selftest import matcher_self_test
 from tariffline.sources.tables import read_table
 
+# A small made-up catalog covering each kind of rule.
 CATALOG = [
     (0, "BITZER", "CSH", None, "Screw", "CS", None, None),
     (1, "BITZER", "CSH95", None, "Screw", "CS-L", "GASKET", None),

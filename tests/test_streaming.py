@@ -20,6 +20,7 @@ SHIP_SCHEMA = ("source_file string, loaded_at timestamp_ntz, HS_Code bigint, Det
                "Product_Description string, Importer_Address string, Origin_Country string")
 
 
+# The shipment rows below are made up for the tests.
 def _row(f, t, date, exporter, qty, usd, origin="IT"):
     return (f, t, 84143000, "screw comp", date, "IMPORTER 1", "NOS", qty, usd, usd, usd * 83, usd * 83,
             float(usd), float(usd), "USD", exporter, "COMPRESSOR", "ADDR", origin)
