@@ -10,7 +10,7 @@ from tariffline.sources.workbooks import align_shipments, workbook_flags
 
 
 def landed_rows(spark: SparkSession, landing_dir: str, schema: StructType,
-                files_per_batch: int = 1) -> DataFrame:
+                files_per_batch: int = 100) -> DataFrame:
     """Landed shipment files as a stream, oldest file first."""
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
             .option("latestFirst", False).parquet(landing_dir))
@@ -22,7 +22,7 @@ def typed_stream(rows: DataFrame, workbook_files: DataFrame) -> DataFrame:
 
 
 def start_ingest(spark: SparkSession, landing_dir: str, schema: StructType, workbook_files: DataFrame,
-                 table_path: str, checkpoint: str, files_per_batch: int = 1,
+                 table_path: str, checkpoint: str, files_per_batch: int = 100,
                  available_now: bool = True) -> StreamingQuery:
     """Append typed rows to a Parquet table; the file sink's log makes each batch land once.
 

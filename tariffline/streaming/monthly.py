@@ -23,7 +23,7 @@ def monthly_totals_stream(rows: DataFrame, rates: DataFrame) -> DataFrame:
 
 
 def start_monthly_totals(spark: SparkSession, landing_dir: str, schema: StructType, rates: DataFrame,
-                         table_path: str, checkpoint: str, files_per_batch: int = 1,
+                         table_path: str, checkpoint: str, files_per_batch: int = 100,
                          available_now: bool = True) -> StreamingQuery:
     """Keep the totals in checkpointed state and rewrite the result table after every batch.
 

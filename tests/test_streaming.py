@@ -60,7 +60,8 @@ def test_ingest_stream_restart_equals_batch(spark, scratch_dir):
     schema = spark.createDataFrame([], SHIP_SCHEMA).schema
     for n, batch in enumerate(batches[:2]):
         _land(spark, inbox, batch, n)
-    start_ingest(spark, inbox, schema, wb, f"{scratch_dir}/table", f"{scratch_dir}/ckpt").awaitTermination()
+    start_ingest(spark, inbox, schema, wb, f"{scratch_dir}/table", f"{scratch_dir}/ckpt",
+                 files_per_batch=1).awaitTermination()
     _land(spark, inbox, batches[2], 2)
     start_ingest(spark, inbox, schema, wb, f"{scratch_dir}/table", f"{scratch_dir}/ckpt").awaitTermination()
     start_ingest(spark, inbox, schema, wb, f"{scratch_dir}/table", f"{scratch_dir}/ckpt").awaitTermination()
