@@ -102,8 +102,11 @@ def detect_drift(compared: DataFrame, k: float = 1.0) -> DataFrame:
 def drift_between(new_batch: DataFrame, history: DataFrame, months: int = 3, k: float = 1.0) -> DataFrame:
     """The run-time check: the whole new batch against the history's last ``months`` months.
 
-    An empty history is replaced by the new batch itself.
+    An empty history is replaced by the new batch itself; the choice is a
+    scalar condition inside the plan, so nothing runs before the check does.
     """
-    basis = new_batch if history.isEmpty() else history
+    history_empty = history.select(F.count(F.lit(1))).scalar() == 0
+    basis = (history.select(*_MEASURES)
+             .unionByName(new_batch.select(*_MEASURES).where(history_empty)))
     baseline = trailing_months(basis, months)
     return detect_drift(compare_periods(baseline, new_batch), k)
