@@ -9,8 +9,10 @@
 7. Defaults filled, catalog and keyword types consolidated.
 8. Weight quantities replaced by medians of this batch, then the price floor.
 
-The whole chain is one lazy plan; only the median step shuffles, and only the
-weight rows' distinct values.
+Steps 1 to 7 are one plan without shuffles (dimensions are broadcast). The
+batch is then written once to a new folder under the shared checkpoint root,
+because the exact median reads it several times; the median step shuffles only
+the weight rows' distinct values and per-group bucket counts.
 """
 
 from __future__ import annotations
