@@ -9,8 +9,9 @@
 7. Defaults filled, catalog and keyword types consolidated.
 8. Weight quantities replaced by medians of this batch, then the price floor.
 
-Steps 1 to 7 are one plan without shuffles (dimensions are broadcast). The
-batch is then written once to a new folder under the shared checkpoint root,
+Steps 1 to 7 are one plan that never shuffles the shipments (dimensions are
+broadcast; only an input with fewer partitions than the session's parallelism
+is first spread over the cores). The batch is then written once to a new folder under the shared checkpoint root,
 because the exact median reads it several times; the median step shuffles only
 the weight rows' distinct values and per-group bucket counts.
 """
