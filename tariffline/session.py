@@ -42,13 +42,20 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    sc = spark.sparkContext
+    if not sc.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder shared by the cluster")
-    root = tempfile.mkdtemp(prefix="tariffline-")
-    spark.conf.set(CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
-    return root
+    # The setting cannot change once the session runs, so the local folder is
+    # remembered per application and registered for RDD checkpoints.
+    app = sc.applicationId
+    if app not in _LOCAL_ROOTS:
+        _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="tariffline-")
+        sc.setCheckpointDir(os.path.join(_LOCAL_ROOTS[app], "rdd"))
+    return _LOCAL_ROOTS[app]
+
+
+# Local-mode work folders, per application, for sessions started without a checkpoint folder.
+_LOCAL_ROOTS: dict[str, str] = {}
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
