@@ -1,5 +1,7 @@
 """Whole-chain checks: the enrichment plan stays in the JVM and the jobs run end to end."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -85,3 +87,23 @@ def test_scheduled_run_in_append_mode(spark, odd_tables, scratch_dir):
     incremental_history_run(spark, tables, f"{scratch_dir}/run2", history_path=store)
     assert spark.read.parquet(store).count() == after.count()
     assert first.published.history.columns == list(schemas.HISTORY_FIELDS)
+
+
+def _formatted_plan(df):
+    return df._jdf.queryExecution().explainString(
+        df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+
+
+def test_monthly_summary_reads_only_its_columns(spark, data_root):
+    from tariffline.jobs.history import monthly_model_summary
+    plan = _formatted_plan(monthly_model_summary(spark, f"{data_root}/sf0.001"))
+    read = [line for line in plan.splitlines() if line.startswith("ReadSchema")]
+    assert read == ["ReadSchema: struct<Date:string,Quantity:double,Total_Euro_Amount:bigint,Competitor:string,"
+                    "models:string,comp_types:string>"]
+    assert sum(1 for line in plan.splitlines() if re.match(r"\(\d+\) Exchange", line)) == 1
+
+
+def test_weight_filter_reaches_the_scan(spark, data_root):
+    from tariffline.jobs.matching import impute_weight_quantities
+    plan = _formatted_plan(impute_weight_quantities(spark, f"{data_root}/sf0.001"))
+    assert "In(Quantity_Units, [KGS,KGS ])" in plan
