@@ -1,12 +1,15 @@
 """Whole-chain checks: the enrichment plan stays in the JVM and the jobs run end to end."""
 
+import contextlib
+import dataclasses
+import io
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from tariffline import schemas
-from tariffline.plans.enrich import NOTEBOOK, enrich_shipments
+from tariffline.plans.enrich import NOTEBOOK, EnrichOptions, enrich_shipments
 from tariffline.plans.run import incremental_history_run, notebook_full_rebuild
 from tariffline.sources.fx import read_fx_rates
 from tariffline.sources.tables import read_table
@@ -20,14 +23,19 @@ def odd_tables(spark, data_root):
     return {n: read_table(spark, f"{data_root}/odd", n) for n in NAMES}
 
 
-def _plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+def _plan(df, mode="simple"):
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode=mode)
+    return out.getvalue()
 
 
 def test_enrichment_has_no_python_and_no_cartesian_product(spark, odd_tables):
     t = odd_tables
-    for options in (None, NOTEBOOK):
-        kwargs = {} if options is None else {"options": options, "words": t["dictionary_words"]}
+    # without the intermediate write, so the plan holds the whole chain
+    for options, words in ((EnrichOptions(checkpoint=False), None),
+                           (dataclasses.replace(NOTEBOOK, checkpoint=False), t["dictionary_words"])):
+        kwargs = {"options": options, "words": words}
         out = enrich_shipments(standardize_shipments(t["shipments"]), t["model_catalog"],
                                read_fx_rates(t["fx_rates"]), **kwargs)
         plan = _plan(out)
@@ -90,8 +98,7 @@ def test_scheduled_run_in_append_mode(spark, odd_tables, scratch_dir):
 
 
 def _formatted_plan(df):
-    return df._jdf.queryExecution().explainString(
-        df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    return _plan(df, "formatted")
 
 
 def test_monthly_summary_reads_only_its_columns(spark, data_root):
