@@ -18,6 +18,24 @@ def match_models(spark: SparkSession, base_dir: str) -> DataFrame:
     return matching.match_models(h, table(spark, base_dir, "model_catalog"), out=_MATCH_COLS)
 
 
+MATCH_MODELS_SQL = """
+WITH h AS (SELECT row_number() OVER () AS rid, Competitor, Detailed_Description,
+                  coalesce(Detailed_Description, '') AS d FROM history),
+c AS (SELECT company, catalog_order, model_family AS f, coalesce(model_details, '') AS det, compressor_type,
+             compressor_family FROM model_catalog),
+hits AS (SELECT h.rid, c.*, row_number() OVER (PARTITION BY h.rid ORDER BY length(c.f) DESC, c.catalog_order) AS k
+         FROM h JOIN c ON c.company = h.Competitor
+         WHERE strpos(h.d, c.f) > 0 AND (c.det = '' OR strpos(h.d, c.det) > strpos(h.d, c.f))),
+best AS (SELECT * FROM hits WHERE k = 1),
+known AS (SELECT DISTINCT company FROM model_catalog)
+SELECT h.Competitor, h.Detailed_Description,
+  CASE WHEN k.company IS NULL THEN 'Unknown_Company' WHEN b.rid IS NULL THEN 'Unknown_Model'
+       WHEN b.det = '' THEN b.f ELSE b.f || '...' || b.det END AS match_model,
+  CASE WHEN k.company IS NULL OR b.rid IS NULL THEN '' ELSE b.compressor_type END AS match_type,
+  CASE WHEN k.company IS NULL OR b.rid IS NULL THEN 'Unknown_Family' ELSE b.compressor_family END AS match_family
+FROM h LEFT JOIN known k ON k.company = h.Competitor LEFT JOIN best b ON b.rid = h.rid"""
+
+
 def match_models_by_token(spark: SparkSession, base_dir: str) -> DataFrame:
     """The model of each history description by the token matcher (last hit wins)."""
     h = ensure_parallelism(table(spark, base_dir, "history").select("Competitor", "Detailed_Description"))

@@ -34,6 +34,7 @@ CASES = [
     (history.latest_report_period, history.LATEST_REPORT_PERIOD_SQL),
     (workbooks.load_new_batch, workbooks.LOAD_NEW_BATCH_SQL),
     (quality.major_exporter_share, quality.MAJOR_EXPORTER_SHARE_SQL),
+    (matching.match_models, matching.MATCH_MODELS_SQL),
     (history.merge_history_dedup, history.MERGE_HISTORY_DEDUP_SQL),
     (currency.missing_fx_rows, currency.MISSING_FX_ROWS_SQL),
     (currency.monthly_competitor_eur, currency.MONTHLY_COMPETITOR_EUR_SQL),
