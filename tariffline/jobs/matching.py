@@ -43,6 +43,33 @@ def match_models_by_token(spark: SparkSession, base_dir: str) -> DataFrame:
                                           table(spark, base_dir, "dictionary_words"), out=_MATCH_COLS)
 
 
+MATCH_MODELS_BY_TOKEN_SQL = """
+WITH h AS (SELECT row_number() OVER () AS rid, Competitor, Detailed_Description,
+                  coalesce(Detailed_Description, '') AS d FROM history),
+skip AS (SELECT word FROM dictionary_words
+         UNION SELECT unnest(['Screw', 'Compressor', 'Comp', 'Compresor', 'Recip', 'Rotary', 'Centrifugal'])),
+split AS (SELECT rid, Competitor, list_filter(regexp_split_to_array(d,
+            '[\\s\\x0b\\x1c-\\x1f\\x{85}\\p{Zs}\\x{2028}\\x{2029}]+'), lambda x: x <> '') AS arr
+          FROM h WHERE Competitor <> 'BITZER'),
+toks AS (SELECT rid, Competitor, 1 AS pos, d AS tok FROM h WHERE Competitor = 'BITZER'
+         UNION ALL
+         SELECT rid, Competitor, generate_subscripts(arr, 1) AS pos, unnest(arr) AS tok FROM split),
+kept AS (SELECT * FROM toks WHERE tok NOT IN (SELECT word FROM skip)),
+c AS (SELECT company, catalog_order, model_family AS f, coalesce(model_details, '') AS det, compressor_type,
+             compressor_family FROM model_catalog),
+hits AS (SELECT k.rid, c.*, row_number() OVER (PARTITION BY k.rid ORDER BY k.pos DESC, c.catalog_order DESC) AS r
+         FROM kept k JOIN c ON c.company = k.Competitor
+         WHERE strpos(k.tok, c.f) > 0 AND (c.det = '' OR (strpos(k.tok, c.det) > 0
+                                                        AND strpos(k.tok, c.f) < strpos(k.tok, c.det)))),
+best AS (SELECT * FROM hits WHERE r = 1)
+SELECT h.Competitor, h.Detailed_Description,
+  CASE WHEN h.Competitor = 'Other' THEN 'Unknown_Company' WHEN b.rid IS NULL THEN 'Unknown_Model'
+       WHEN b.det = '' THEN b.f ELSE b.f || '...' || b.det END AS match_model,
+  CASE WHEN h.Competitor = 'Other' OR b.rid IS NULL THEN '' ELSE b.compressor_type END AS match_type,
+  CASE WHEN h.Competitor = 'Other' OR b.rid IS NULL THEN 'Unknown_Family' ELSE b.compressor_family END AS match_family
+FROM h LEFT JOIN best b ON b.rid = h.rid"""
+
+
 def drop_dictionary_words(spark: SparkSession, base_dir: str) -> DataFrame:
     """Occurrences of the description tokens the token matcher would try."""
     return matching.kept_token_counts(table(spark, base_dir, "history"), table(spark, base_dir, "dictionary_words"))

@@ -35,6 +35,7 @@ CASES = [
     (workbooks.load_new_batch, workbooks.LOAD_NEW_BATCH_SQL),
     (quality.major_exporter_share, quality.MAJOR_EXPORTER_SHARE_SQL),
     (matching.match_models, matching.MATCH_MODELS_SQL),
+    (matching.match_models_by_token, matching.MATCH_MODELS_BY_TOKEN_SQL),
     (history.merge_history_dedup, history.MERGE_HISTORY_DEDUP_SQL),
     (currency.missing_fx_rows, currency.MISSING_FX_ROWS_SQL),
     (currency.monthly_competitor_eur, currency.MONTHLY_COMPETITOR_EUR_SQL),
