@@ -43,6 +43,29 @@ def translate_headers(spark: SparkSession, base_dir: str) -> DataFrame:
     return workbooks.translate_headers(table(spark, base_dir, "workbook_files"))
 
 
+TRANSLATE_HEADERS_SQL = """
+WITH t(header, column_name) AS (VALUES
+  ('海关编码', 'HS_Code'), ('详细产品名称', 'Detailed_Description'), ('日期', 'Date'), ('印度进口商',
+  'Indian_Importer'), ('数量单位', 'Quantity_Units'), ('数量', 'Quantity'), ('美元总金额',
+  'Total_Dollar_Amount'), ('美元单价', 'USD_Unit_Price'), ('卢比总金额', 'Total_Rupees_Amount'), ('卢比单价',
+  'Rupees_Unit_Price'), ('成交外币金额', 'Trans_Amount_Foreign_Currency'), ('成交外币单价',
+  'Trans_Unit_Price_Foreign_Currency'), ('币种', 'Currency'), ('月度', 'Monthly'), ('国外出口商',
+  'Foreign_Exporter'), ('原产国', 'Origin_Country'), ('产销洲', 'Export_Continent'), ('印度目的港',
+  'Entry_Port'), ('国外装货港', 'Shipping_Port'), ('产品描述', 'Product_Description'), ('卢比总税费',
+  'Rupees_Total_Taxes'), ('关单号', 'Customer_Order_Number'), ('印度港口代码', 'Indian_Port_Code'), ('运输方式',
+  'Transport_Method'), ('报关行', 'Transport_Company'), ('报关行代码', 'Transport_Company_Code'), ('进口商地址',
+  'Importer_Address'), ('进口商邮编', 'Importer_Zip_Code'), ('进口商企业编码', 'Importer_Company_Code'),
+  ('进口商城市', 'Importer_City'), ('出口商地址', 'Exporter_Address'), ('合同号', 'Contract_No'), ('进出口',
+  'Import_Or_Export')),
+a(h) AS (VALUES
+  ('海关编码'), ('详细产品名称'), ('日期'), ('印度进口商'), ('数量单位'), ('数量'), ('美元总金额'), ('美元单价'), ('卢比总金额'), ('卢比单价'),
+  ('成交外币金额'), ('成交外币单价'), ('币种'), ('国外出口商'), ('产品描述'), ('进口商地址'), ('原产国')),
+cells AS (SELECT file_path, generate_subscripts(headers, 1) AS position, unnest(headers) AS header FROM workbook_files)
+SELECT c.file_path, c.position::INT AS position, c.header, coalesce(t.column_name, trim(c.header)) AS column_name,
+  t.column_name IS NOT NULL AS translated, trim(c.header) IN (SELECT h FROM a) AS allowed
+FROM cells c LEFT JOIN t ON t.header = trim(c.header)"""
+
+
 def ingest_workbooks(spark: SparkSession, base_dir: str) -> DataFrame:
     """The typed shipments table of the workbooks lying directly in a year folder."""
     t = tables(spark, base_dir, "workbook_files", "shipments")

@@ -58,6 +58,7 @@ CASES = [
     (workbooks.stage_counts, workbooks.STAGE_COUNTS_SQL),
     (workbooks.supplier_alias_list, workbooks.SUPPLIER_ALIAS_LIST_SQL),
     (history.trailing_months, history.TRAILING_MONTHS_SQL),
+    (workbooks.translate_headers, workbooks.TRANSLATE_HEADERS_SQL),
     (quality.unexpected_types, quality.UNEXPECTED_TYPES_SQL),
     (quality.unidentified_by_hs_code, quality.UNIDENTIFIED_BY_HS_CODE_SQL),
     (quality.unknown_model_rate, quality.UNKNOWN_MODEL_RATE_SQL),
