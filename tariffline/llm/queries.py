@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tariffline.llm import decontaminate, language, token_files, toxicity
+from tariffline.llm.ball_tree import largest_products, whole_numbers
 from tariffline.llm.encoding import default_tokenizer, tokenizer_json
 from tariffline.llm.packing import pack_documents
 from tariffline.llm.token_counts import count_tokens
+from tariffline.llm.url_rules import judge_urls, page_links
 from tariffline.session import new_run_dir
 from tariffline.sources.tables import read_table
 
@@ -70,3 +72,17 @@ def count_document_tokens(spark: SparkSession, folder: str, limit: int = 512) ->
     definition = tokenizer_json(default_tokenizer("byte_bpe_50k.json"))
     return (count_tokens(read_table(spark, folder, "documents"), definition)
             .withColumn("over_limit", F.col("n_tokens") > limit))
+
+
+def judge_page_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule."""
+    pages = read_table(spark, folder, "pages")
+    return judge_urls(pages.select("page_id", "url"), page_links(pages)).select("page_id", "host", "path", "rule", "verdict")
+
+
+def find_largest_products(spark: SparkSession, folder: str) -> DataFrame:
+    """For every 50th vector, the five others with the largest inner product, in steps of 1/256."""
+    vectors = (read_table(spark, folder, "embeddings")
+               .select(F.col("vec_id").alias("id"), whole_numbers("embedding", 256).alias("vector")))
+    return (largest_products(vectors, vectors.where(F.col("id") % 50 == 0))
+            .select("query_id", "rank", F.col("id").alias("vec_id"), "score"))
