@@ -13,6 +13,7 @@ from tariffline.llm import decontaminate, language, token_files, toxicity
 from tariffline.llm.ball_tree import largest_products, whole_numbers
 from tariffline.llm.encoding import default_tokenizer, tokenizer_json
 from tariffline.llm.packing import pack_documents
+from tariffline.llm.set_join import near_duplicate_groups
 from tariffline.llm.token_counts import count_tokens
 from tariffline.llm.url_rules import judge_urls, page_links
 from tariffline.session import new_run_dir
@@ -86,3 +87,8 @@ def find_largest_products(spark: SparkSession, folder: str) -> DataFrame:
                .select(F.col("vec_id").alias("id"), whole_numbers("embedding", 256).alias("vector")))
     return (largest_products(vectors, vectors.where(F.col("id") % 50 == 0))
             .select("query_id", "rank", F.col("id").alias("vec_id"), "score"))
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of shingles and its group of near duplicates."""
+    return near_duplicate_groups(read_table(spark, folder, "documents").select("doc_id", "text"))
