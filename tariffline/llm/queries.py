@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tariffline.llm import decontaminate, language, token_files, toxicity
 from tariffline.llm.ball_tree import largest_products, whole_numbers
 from tariffline.llm.encoding import default_tokenizer, tokenizer_json
+from tariffline.llm.katz import score_texts
 from tariffline.llm.packing import pack_documents
 from tariffline.llm.set_join import near_duplicate_groups
 from tariffline.llm.token_counts import count_tokens
@@ -92,3 +93,9 @@ def find_largest_products(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of shingles and its group of near duplicates."""
     return near_duplicate_groups(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def score_documents_by_word_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability under a back-off model that learns from four fifths of the documents."""
+    return (score_texts(read_table(spark, folder, "documents"), fold(5) != 1)
+            .select("doc_id", (fold(5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"))

@@ -289,3 +289,17 @@ def _written(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     path = new_run_dir(spark, job)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def keep_one_of_each_group(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
+    """``docs`` with only the smallest doc_id of each near-duplicate group.
+
+    Of rows with the same doc_id one stays. Rows with a null doc_id all stay. Columns are kept.
+    """
+    groups = near_duplicate_groups(docs.select("doc_id", "text"), n, percent)
+    dropped = _written(docs.sparkSession, groups.where("doc_id <> component_id").select("doc_id").distinct(), "near-duplicates")
+    kept = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    repeated = _written(docs.sparkSession, docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null")
+                        .select("doc_id"), "repeated-ids")
+    return (kept.join(repeated, "doc_id", "left_anti")
+            .unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(docs.columns))
