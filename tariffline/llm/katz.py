@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 from tariffline.llm.blocks import NOT_SPACE, TextBlock, byte_slices, mixed
 from tariffline.session import new_run_dir
 
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 6 << 20
+PART_PAIRS = 400_000
 KNOWN_WORDS = 1 << 20
 DISCOUNTED = 5
 BEGIN, END = np.uint64(1), np.uint64(2)
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
 _ARRAYS = ("contexts", "runs", "words", "counts", "texts", "slices", "sums")
 
 
@@ -150,6 +151,16 @@ def _home(contexts: np.ndarray, words: np.ndarray, stats: WordStatistics, bucket
     return (key % np.uint64(buckets)).astype(np.int64)
 
 
+def _planes(values: np.ndarray) -> np.ndarray:
+    """The values' first bytes, then their second bytes and so on: small numbers compress better so."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T)
+
+
+def _values(planes: bytes, kind: str) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
 def _groups(key: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each value of ``key`` with its positions."""
     order = np.argsort(key, kind="stable")
@@ -166,7 +177,7 @@ def score_texts(docs: DataFrame, trains: Column) -> DataFrame:
     followed by an end; ``base_score`` is that of add-half word frequencies, and ``n_known`` the
     number of tokens that occur in training. A null text is empty: one token. Repeated rows and null
     ids are scored like others. Without training rows all words are equally unseen. Discounts are
-    estimated in each bucket, which holds some hundred thousand pairs or, in small tables, all.
+    estimated for each part of the contexts, which has some hundred thousand pairs or, in small tables, all.
     """
     spark = docs.sparkSession
     rows = docs.select("doc_id", "text", F.coalesce(trains, F.lit(False)).alias("trains"))
@@ -177,20 +188,33 @@ def score_texts(docs: DataFrame, trains: Column) -> DataFrame:
     shared = spark.sparkContext.broadcast(stats)
     message = f"slice long, bucket long, kind string, ids array<{id_type}>, " + ", ".join(f"{a} binary" for a in _ARRAYS)
 
-    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stats, number = shared.value, TaskContext.get().partitionId() << 32
+    def occurrences(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        """Per slice: its number, rows, tokens, and for each token the text, the context and the place among frequent words."""
+        number = TaskContext.get().partitionId() << 32
         for part in byte_slices(batches, target=_SLICE_BYTES):
             part = part.sort_by([("trains", "descending")])  # training texts have the lower numbers
             words, offsets = tokens_of(TextBlock(part.column("text")))
-            text = np.repeat(np.arange(len(part), dtype=np.uint32), np.diff(offsets))
             contexts = np.append(BEGIN, words[:-1])
             contexts[offsets[:-1]] = BEGIN
-            place = _places(stats.words, words)
+            learned = np.array([part.column("trains").to_pylist().count(True)])
+            text = np.repeat(np.arange(len(part), dtype=np.uint32), np.diff(offsets))
+            yield number, part, words, text, contexts, _places(shared.value.words, words), learned
+            number += 1
+
+    def ask_rare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, part, words, text, contexts, place, learned in occurrences(batches):
+            rare = np.flatnonzero(place < 0)
+            yield _messages([_row(number, bucket, "rare", contexts=contexts[rare[own]], words=words[rare[own]],
+                                  texts=text[rare[own]], counts=learned)
+                             for bucket, own in _groups(words[rare] % np.uint64(buckets))], part.schema.field("doc_id").type)
+
+    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stats = shared.value
+        for number, part, words, text, contexts, place, learned in occurrences(batches):
             known = place >= 0
             counts = stats.counts[place[known]]
             sums = np.stack([np.bincount(text[known], stats.baseline(counts), len(part)),
-                             np.bincount(text[known], minlength=len(part)), np.diff(offsets)])
-            learned = np.array([part.column("trains").to_pylist().count(True)])
+                             np.bincount(text[known], minlength=len(part)), np.bincount(text, minlength=len(part))])
             out = [_row(number, number % buckets, "texts", part.column("doc_id").to_pylist(), sums=sums, counts=learned)]
             order = np.flatnonzero(known)
             home = _home(contexts[order], words[order], stats, buckets)
@@ -200,22 +224,14 @@ def score_texts(docs: DataFrame, trains: Column) -> DataFrame:
                 begins = np.flatnonzero(np.append(True, np.diff(contexts[own]) != 0))
                 out.append(_row(number, bucket, "pairs", contexts=contexts[own[begins]],
                                 runs=np.diff(np.append(begins, len(own))).astype(np.uint32),
-                                words=place[own].astype(np.uint32), texts=text[own].astype(np.min_scalar_type(len(part))),
-                                counts=learned))
-            rare = np.flatnonzero(~known)
-            for bucket, own in _groups(words[rare] % np.uint64(buckets)):
-                own = rare[own]
-                out.append(_row(number, bucket, "rare", contexts=contexts[own], words=words[own], texts=text[own], counts=learned))
+                                words=_planes(place[own].astype(np.uint32)), counts=learned,
+                                texts=_planes(text[own].astype(np.min_scalar_type(len(part))))))
             yield _messages(out, part.schema.field("doc_id").type)
-            number += 1
 
     def count_rare(table: pa.Table) -> pa.Table:
         """Join the occurrences of rare words with the words' counts and send them to their contexts."""
         stats, ids = shared.value, table.schema.field("ids").type.value_type
-        rare = table.filter(pa.compute.equal(table["kind"], "rare")).to_pylist()
-        others = table.filter(pa.compute.not_equal(table["kind"], "rare"))
-        if not rare:
-            return others
+        rare = table.to_pylist()
         read = lambda name, kind: np.concatenate([np.frombuffer(r[name], kind) for r in rare])
         contexts, words, text = read("contexts", np.uint64), read("words", np.uint64), read("texts", np.uint32)
         sizes = [len(r["texts"]) // 4 for r in rare]
@@ -225,25 +241,28 @@ def score_texts(docs: DataFrame, trains: Column) -> DataFrame:
         counts = np.bincount(which, learned).astype(np.int64)[which]
         out = []
         for number, own in _groups(slices):
-            size = int(text[own].max()) + 1
-            out.append(_row(number, 0, "sums", sums=np.stack(
-                [np.bincount(text[own], stats.baseline(counts[own]), size), np.bincount(text[own], counts[own] > 0, size),
-                 np.zeros(size)])))
+            texts, which = np.unique(text[own], return_inverse=True)
+            out.append(_row(number, number % buckets, "sums", texts=texts, sums=np.stack(
+                [np.bincount(which, stats.baseline(counts[own])), np.bincount(which, counts[own] > 0)])))
         for bucket, own in _groups(_home(contexts, words, stats, buckets)):
             out.append(_row(0, bucket, "counted", contexts=contexts[own], words=words[own].astype(np.uint32),
                             counts=np.where(learned[own], counts[own], -1 - counts[own]), texts=text[own], slices=slices[own]))
-        return pa.concat_tables([others, pa.Table.from_batches([_messages(out, ids)]).cast(others.schema)])
+        return pa.Table.from_batches([_messages(out, ids)])
 
     def score(table: pa.Table) -> pa.Table:
         ids = table.schema.field("ids").type.value_type
         rows = table.to_pylist()
-        passed = [tuple(r.values()) for r in rows if r["kind"] in ("texts", "sums")]
-        pairs = _Occurrences.read([r for r in rows if r["kind"] in ("pairs", "counted")], shared.value)
-        return pa.Table.from_batches([_messages(passed + pairs.scored(shared.value, rows[0]["bucket"]), ids)])
+        bucket, passed = rows[0]["bucket"], [tuple(r.values()) for r in rows if r["kind"] in ("texts", "sums")]
+        rows = [r for r in rows if r["kind"] in ("pairs", "counted")]
+        pairs = _Occurrences.read(rows, shared.value)
+        rows.clear()
+        pa.default_memory_pool().release_unused()
+        return pa.Table.from_batches([_messages(passed + pairs.scored(shared.value, bucket), ids)])
 
     path = f"{folder}/scored"
-    (rows.mapInArrow(ask, message).groupBy("bucket").applyInArrow(count_rare, message)
-     .groupBy("bucket").applyInArrow(score, message).write.partitionBy("kind").parquet(path))
+    counted = rows.mapInArrow(ask_rare, message).groupBy("bucket").applyInArrow(count_rare, message)
+    (rows.mapInArrow(ask, message).union(counted).groupBy("bucket").applyInArrow(score, message)
+     .write.partitionBy("kind").parquet(path))
     scored = spark.read.schema(message).parquet(path)
     weights = _wide_weights(scored.where("kind = 'wide'"), stats)
 
@@ -254,11 +273,11 @@ def score_texts(docs: DataFrame, trains: Column) -> DataFrame:
         total = np.zeros(len(base))
         for r in rows:
             if r["kind"] == "sums":
-                more = np.frombuffer(r["sums"], float).reshape(3, -1)
-                base[:more.shape[1]] += more[0]
-                known[:more.shape[1]] += more[1]
+                texts, more = np.frombuffer(r["texts"], np.uint32), np.frombuffer(r["sums"], float).reshape(2, -1)
+                base[texts] += more[0]
+                known[texts] += more[1]
             elif r["kind"] == "scores":
-                total[np.frombuffer(r["texts"], np.uint32)] += np.frombuffer(r["sums"], float)
+                total[np.frombuffer(r["texts"], np.uint32)] += np.frombuffer(r["sums"], np.float32)
             elif r["kind"] == "unseen":
                 place = np.searchsorted(stats_wide, np.frombuffer(r["contexts"], np.uint64))
                 np.add.at(total, np.frombuffer(r["texts"], np.uint32), weights[place])
@@ -287,36 +306,61 @@ class _Occurrences:
     words: np.ndarray   # numbers of frequent words; 32 bits of the hash and a mark for others
     counts: np.ndarray  # of the word in training
     learned: np.ndarray
-    slices: np.ndarray
+    slices: np.ndarray  # places in ``numbers``
     texts: np.ndarray
+    numbers: np.ndarray
 
     @classmethod
     def read(cls, rows: list[dict], stats: WordStatistics) -> _Occurrences:
-        parts = []
+        parts: list[list[np.ndarray]] = []
+        numbers = np.unique(np.concatenate([np.zeros(0, np.int64), *(
+            np.frombuffer(r["slices"], np.int64) if r["slices"] else np.array([r["slice"]]) for r in rows)]))
         for r in rows:
             read = lambda name, kind: np.frombuffer(r[name], kind)
-            words = read("words", np.uint32).astype(np.int64)
             if r["kind"] == "pairs":
-                texts = read("texts", f"u{len(r['texts']) // len(words)}").astype(np.uint32)
-                parts.append((np.repeat(read("contexts", np.uint64), read("runs", np.uint32)), words, stats.counts[words],
-                              texts < read("counts", np.int64)[0], np.full(len(words), r["slice"]), texts))
+                words = _values(r["words"], "u4").astype(np.int64)
+                texts = _values(r["texts"], f"u{len(r['texts']) // len(words)}").astype(np.uint32)
+                parts.append([np.repeat(read("contexts", np.uint64), read("runs", np.uint32)), words,
+                              stats.counts[words].astype(np.uint32), texts < read("counts", np.int64)[0],
+                              np.full(len(words), np.searchsorted(numbers, r["slice"]), np.int32), texts])
             else:
                 counts = read("counts", np.int64)
-                parts.append((read("contexts", np.uint64), words | (1 << 32), np.where(counts < 0, -1 - counts, counts),
-                              counts >= 0, read("slices", np.int64), read("texts", np.uint32)))
-        none = [np.zeros(0, k) for k in (np.uint64, np.int64, np.int64, bool, np.int64, np.uint32)]
-        return cls(*(np.concatenate(x) for x in zip(none, *parts)))
+                parts.append([read("contexts", np.uint64), read("words", np.uint32).astype(np.int64) | (1 << 32),
+                              np.where(counts < 0, -1 - counts, counts).astype(np.uint32), counts >= 0,
+                              np.searchsorted(numbers, read("slices", np.int64)).astype(np.int32), read("texts", np.uint32)])
+        none = [np.zeros(0, k) for k in (np.uint64, np.int64, np.uint32, bool, np.int32, np.uint32)]
+        return cls(*(np.concatenate([x, *(p.pop(0) for p in parts)]) for x in none), numbers)
 
     def scored(self, stats: WordStatistics, bucket: int) -> list[tuple]:
-        """The bucket's part of the model, and the sums of log10 probabilities by text."""
-        order = np.lexsort((self.words, self.contexts))
-        contexts, words, learned = self.contexts[order], self.words[order], self.learned[order]
-        if not len(order):
-            return []
+        """The bucket's tables of the model, and the sums of log10 probabilities by text.
+
+        Contexts are taken in parts of about PART_PAIRS occurrences, which bounds the memory.
+        """
+        out, scores = [], np.zeros(len(self.contexts), np.float32)
+        part = self.contexts >> np.uint64(20)
+        part %= np.uint64(1 + len(part) // PART_PAIRS)
+        unseen = []
+        for _, own in _groups(part):
+            rows, scores[own], open_ = self._model(own, stats, bucket)
+            out += rows
+            unseen.append(own[open_])
+        unseen = np.concatenate([np.zeros(0, np.int64), *unseen])
+        for place, own in _groups(self.slices):
+            texts, which = np.unique(self.texts[own], return_inverse=True)
+            out.append(_row(int(self.numbers[place]), bucket, "scores", texts=texts,
+                            sums=np.bincount(which, scores[own]).astype(np.float32)))
+        for place, own in _groups(self.slices[unseen]):
+            own = unseen[own]
+            out.append(_row(int(self.numbers[place]), bucket, "unseen", texts=self.texts[own], contexts=self.contexts[own]))
+        return out
+
+    def _model(self, own: np.ndarray, stats: WordStatistics, bucket: int) -> tuple[list[tuple], np.ndarray, np.ndarray]:
+        """For some contexts: their table, each occurrence's score, and which still need a shared context's weight."""
+        order = own[np.lexsort((self.words[own], self.contexts[own]))]
+        contexts, words = self.contexts[order], self.words[order]
         new_context = np.append(True, contexts[1:] != contexts[:-1])
         first = np.flatnonzero(new_context | np.append(True, words[1:] != words[:-1]))  # of each pair
-        pair = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(order))))
-        count = np.add.reduceat(learned.astype(np.int64), first)
+        count = np.add.reduceat(self.learned[order].astype(np.int64), first)
         context = np.cumsum(new_context[first]) - 1
         heads = contexts[first][np.flatnonzero(new_context[first])]
         wide = _places(stats.wide, heads)
@@ -325,24 +369,20 @@ class _Occurrences:
         factors = discounts(np.bincount(np.minimum(count, DISCOUNTED + 2), minlength=DISCOUNTED + 3).astype(float))
         # Half an occurrence is kept free in each context, so that there is always something to back off to.
         seen = discounted(count, factors) / (total[context] + 0.5)
-        alone = stats.probability(self.counts[order[first]])
+        alone = stats.probability(self.counts[order[first]].astype(np.int64))
         seen_mass, alone_mass = np.bincount(context, seen), np.bincount(context, np.where(count > 0, alone, 0))
         weight = np.where(total > 0, np.log10(np.maximum(1e-300, 1 - seen_mass) / np.maximum(1e-300, 1 - alone_mass)), 0)
         weight[wide >= 0] = 0  # added once all buckets' sums are known
         score = np.log10(np.where(count > 0, seen, alone)) + np.where(count > 0, 0, weight[context])
         stored = count > 0
-        out = [_row(0, bucket, "model", contexts=heads, runs=np.bincount(context, stored, len(heads)).astype(np.uint32),
-                    words=words[first][stored].astype(np.uint32), counts=count[stored].astype(np.uint32), sums=weight.astype(np.float32))]
+        rows = [_row(0, bucket, "model", contexts=heads, runs=np.bincount(context, stored, len(heads)).astype(np.uint32),
+                     words=words[first][stored].astype(np.uint32), counts=count[stored].astype(np.uint32), sums=weight.astype(np.float32))]
         if (wide >= 0).any():
             sums = np.zeros((2, len(stats.wide)))
             sums[:, wide[wide >= 0]] = seen_mass[wide >= 0], alone_mass[wide >= 0]
-            out.append(_row(0, bucket, "wide", sums=sums))
-        each, slices, texts = score[pair], self.slices[order], self.texts[order]
-        unseen = (wide[context] >= 0) & (count == 0)
-        for number, own in _groups(slices):
-            found, which = np.unique(texts[own], return_inverse=True)
-            out.append(_row(number, bucket, "scores", texts=found, sums=np.bincount(which, each[own])))
-            open_ = own[unseen[pair[own]]]
-            if len(open_):
-                out.append(_row(number, bucket, "unseen", texts=texts[open_], contexts=contexts[open_]))
-        return out
+            rows.append(_row(0, bucket, "wide", sums=sums))
+        pair = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(order))))
+        back = np.searchsorted(own, order)
+        each, open_ = np.empty(len(own), np.float32), np.empty(len(own), bool)
+        each[back], open_[back] = score[pair], ((wide[context] >= 0) & (count == 0))[pair]
+        return rows, each, open_
