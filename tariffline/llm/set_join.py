@@ -21,9 +21,9 @@ from tariffline.session import new_run_dir
 
 SHINGLE_WORDS = 5
 PERCENT = 75
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 8 << 20
 GROUP_SETS = 4_000
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
 
 
 def shingle_sets(block: TextBlock, n: int) -> tuple[np.ndarray, np.ndarray]:

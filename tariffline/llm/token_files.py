@@ -62,7 +62,7 @@ def read_token_files(spark: SparkSession, path: str, wanted: Column | None = Non
     sizes = stored.groupBy("shard").agg(F.sum("n_tokens").alias("size"))  # one row a file
     bases = sizes.select("shard", (F.sum("size").over(Window.orderBy("shard")) - F.col("size")).alias("base"))
     rows = stored if wanted is None else stored.where(wanted)
-    return (rows.join(bases, "shard")
+    return (rows.join(F.broadcast(bases), "shard")
             .select("doc_id", (F.col("base") + F.col("first")).alias("start"), "n_tokens", "ids"))
 
 
