@@ -10,7 +10,9 @@ from tariffline.jobs.inputs import ISO_DATE_SQL, table, tables
 from tariffline.operators import incremental, profiling
 from tariffline.plans import run
 from tariffline.plans.enrich import enrich_shipments as enrich
+from tariffline.operators.filters import exclude_car_makers
 from tariffline.plans.publish import publish_history as publish
+from tariffline.plans.publish import require_prices
 from tariffline.sources import history as hist
 from tariffline.sources.fx import read_fx_rates
 from tariffline.sources.reports import report_projection, write_period_report
@@ -49,6 +51,44 @@ SELECT Year, Competitor, eur_total,
 FROM y"""
 
 
+def competitor_type_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each competitor's EUR value per compressor type and year, compared with the year before.
+
+    The latest year is compared with the same part of the year before.
+    """
+    h = hist.read_history_valid(table(spark, base_dir, "history"))
+    return profiling.year_over_year(h)
+
+
+COMPETITOR_TYPE_TREND_SQL = f"""
+WITH h AS (SELECT {ISO_DATE_SQL} AS d, Competitor, comp_types, Total_Euro_Amount AS eur FROM history),
+l AS (SELECT max(d) AS last, year(min(d)) AS first_year FROM h),
+u AS (SELECT year(d) AS Year, Competitor, comp_types, eur AS now, 0 AS before FROM h WHERE d IS NOT NULL
+      UNION ALL
+      SELECT year(d) + 1, Competitor, comp_types, 0, eur FROM h, l
+      WHERE year(d) + 1 < year(last)
+         OR (year(d) + 1 = year(last) AND month(d) * 100 + day(d) <= month(last) * 100 + day(last)))
+SELECT Year::INT AS Year, Competitor, comp_types, sum(now)::BIGINT AS eur_total, sum(before)::BIGINT AS eur_previous,
+  (sum(now) - sum(before))::BIGINT AS change_eur,
+  CASE WHEN sum(before) <> 0 THEN (sum(now) - sum(before)) / sum(before)::DOUBLE END AS growth
+FROM u, l WHERE Year > first_year GROUP BY ALL"""
+
+
+def notebook_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The analysts' report of eleven columns for every dated history row, also written by period."""
+    h = hist.read_history_valid(table(spark, base_dir, "history"))
+    report = report_projection(incremental.add_year_month(h).withColumn("Quantity", F.col("Quantity").cast("long")),
+                               schemas.NOTEBOOK_REPORT_FIELDS)
+    write_period_report(report, new_run_dir(spark, "notebook_report"))
+    return report
+
+
+NOTEBOOK_REPORT_SQL = f"""
+SELECT year(d)::INT AS Year, month(d)::INT AS Month, Competitor, comp_types, comp_family, models, Indian_Importer,
+  Detailed_Description, Total_Euro_Amount, Total_Rupees_Amount, trunc(Quantity)::BIGINT AS Quantity
+FROM (SELECT *, {ISO_DATE_SQL} AS d FROM history) WHERE d IS NOT NULL"""
+
+
 def read_history_valid(spark: SparkSession, base_dir: str) -> DataFrame:
     """History rows whose date parses, typed; the count of dropped rows is observed."""
     h = hist.read_history_valid(table(spark, base_dir, "history"), Observation("history_read"))
@@ -119,12 +159,15 @@ def enrich_shipments(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def publish_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Enrich the rows newer than the history, merge them in and publish snapshot and report."""
+    """Enrich the newer rows without car makers, merge them into the history and publish snapshot and report."""
     t = tables(spark, base_dir, "history", "shipments", "model_catalog", "fx_rates")
     typed = hist.read_history_valid(t["history"])
-    new = incremental.split_increment(standardize_shipments(t["shipments"]), typed)
-    batch = enrich(new, t["model_catalog"], read_fx_rates(t["fx_rates"]))
-    return publish(batch, typed, new_run_dir(spark, "publish_history")).history
+    new = incremental.split_increment(exclude_car_makers(standardize_shipments(t["shipments"])), typed)
+    folder = new_run_dir(spark, "publish_history")
+    enrich(new, t["model_catalog"], read_fx_rates(t["fx_rates"])).write.parquet(f"{folder}/batch")
+    batch = spark.read.parquet(f"{folder}/batch")
+    require_prices(batch)
+    return publish(batch, typed, folder).history
 
 
 def incremental_history_run(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -87,6 +87,6 @@ def ingest_landing_folder(spark, base: str, years=None, header_row: int | None =
     of workbooks without that column. ``loaded_at`` is the file time.
     """
     years = tuple(years or rules.YEAR_FOLDERS)
-    rows = read_workbooks(spark, f"{base.rstrip('/')}/{{{','.join(years)}}}/*", header_row=header_row)
+    rows = read_workbooks(spark, f"{base.rstrip('/')}/{{{','.join(years)}}}/[!~]*.xlsx", header_row=header_row)
     return align_shipments(rows.drop("headers"), workbook_flags(workbook_files_of(rows), years),
                            keep=("loaded_at",))

@@ -24,6 +24,17 @@ class Published:
     period: DataFrame
 
 
+def require_prices(batch: DataFrame) -> None:
+    """Fail if a dated row of ``batch`` has no EUR value, because the rate series doesn't cover its date.
+
+    Published without a value, such rows would stay so: later runs never price them again.
+    """
+    missing = batch.where("Date is not null and Total_Euro_Amount is null").agg(
+        F.count("*").alias("n"), F.min("Date").alias("first"), F.max("Date").alias("last")).first()
+    if missing["n"]:
+        raise ValueError(f"no exchange rate for {missing['n']} rows dated {missing['first']} to {missing['last']}")
+
+
 def publish_history(new_batch: DataFrame, history: DataFrame, out_dir: str) -> Published:
     """Merge ``new_batch`` (enriched, typed) into ``history`` (typed) without whole-row duplicates.
 

@@ -12,7 +12,7 @@ from tariffline.operators.filters import exclude_car_makers
 from tariffline.plans.enrich import NOTEBOOK, EnrichOptions, enrich_shipments
 from tariffline.plans.load import load_new_batch
 from tariffline.operators.incremental import latest_period
-from tariffline.plans.publish import Published, append_to_history, publish_history
+from tariffline.plans.publish import Published, append_to_history, publish_history, require_prices
 from tariffline.sources.history import read_snapshot
 from tariffline.sources.fx import read_fx_rates
 from tariffline.sources.reports import report_projection, write_outliers, write_period_report
@@ -38,7 +38,7 @@ def incremental_history_run(spark: SparkSession, tables: dict[str, DataFrame], o
     ``model_catalog`` and ``fx_rates``. The new rows and the enriched batch are
     each written once under ``out_dir``, so later steps read them instead of
     recomputing, and a lost executor only repeats the step it was in. Drift
-    never blocks the publish.
+    never blocks the publish, but a row whose date has no exchange rate does.
 
     Without ``history_path`` the merged history is written as a new snapshot
     under ``out_dir`` (a full rewrite that also removes duplicates already in
@@ -55,6 +55,7 @@ def incremental_history_run(spark: SparkSession, tables: dict[str, DataFrame], o
     batch_path = f"{out_dir}/batch"
     enriched.write.mode("errorifexists").parquet(batch_path)
     batch = spark.read.parquet(batch_path)
+    require_prices(batch)
     outliers_path = f"{out_dir}/outliers"
     outliers = drift_between(batch, loaded.history)
     write_outliers(outliers, outliers_path)

@@ -26,7 +26,7 @@ REPORT_FIELDS = (
 # Columns of the notebook's shorter report.
 NOTEBOOK_REPORT_FIELDS = (
     "Year", "Month", "Competitor", "comp_types", "comp_family", "models", "Indian_Importer",
-    "Detailed_Description", "Total_Euro_Amount", "Euros_Unit_Price", "Quantity",
+    "Detailed_Description", "Total_Euro_Amount", "Total_Rupees_Amount", "Quantity",
 )
 
 # Ingested shipments: the source workbook followed by the typed fields.

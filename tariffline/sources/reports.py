@@ -36,4 +36,4 @@ def write_outliers(flagged: DataFrame, path: str) -> None:
 
     One file is enough: there is at most one flagged row per competitor and model.
     """
-    (flagged.coalesce(1).write.mode("overwrite").option("header", True).csv(path))
+    (flagged.repartition(1).write.mode("overwrite").option("header", True).csv(path))

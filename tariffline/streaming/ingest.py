@@ -11,9 +11,13 @@ from tariffline.sources.workbooks import align_shipments, workbook_flags
 
 def landed_rows(spark: SparkSession, landing_dir: str, schema: StructType,
                 files_per_batch: int = 100) -> DataFrame:
-    """Landed shipment files as a stream, oldest file first."""
+    """Landed shipment files as a stream, oldest file first.
+
+    Files count however old they are beside the newest one: by default the
+    source skips those more than a week older, which would lose late arrivals.
+    """
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .option("latestFirst", False).parquet(landing_dir))
+            .option("latestFirst", False).option("maxFileAge", "36500d").parquet(landing_dir))
 
 
 def typed_stream(rows: DataFrame, workbook_files: DataFrame) -> DataFrame:

@@ -24,6 +24,8 @@ CASES = [
     (cleaning.exclude_parts, cleaning.EXCLUDE_PARTS_SQL),
     (currency.fill_daily_rates, currency.FILL_DAILY_RATES_SQL),
     (cleaning.floats_to_ints, cleaning.FLOATS_TO_INTS_SQL),
+    (history.competitor_type_trend, history.COMPETITOR_TYPE_TREND_SQL),
+    (history.notebook_report, history.NOTEBOOK_REPORT_SQL),
     (history.history_snapshot_write, history.HISTORY_SNAPSHOT_WRITE_SQL),
     (matching.impute_weight_quantities, matching.IMPUTE_WEIGHT_QUANTITIES_SQL),
     (workbooks.index_catalog, workbooks.INDEX_CATALOG_SQL),

@@ -37,12 +37,12 @@ def _batches():
     ]
 
 
-def _land(spark, inbox, batch, n):
+def _land(spark, inbox, batch, n, days_old=0):
     staged = f"{os.path.dirname(inbox)}/staged-{n}"
     spark.createDataFrame(batch, SHIP_SCHEMA).coalesce(1).write.parquet(staged)
     part = [f for f in os.listdir(staged) if f.endswith(".parquet")][0]
     os.link(f"{staged}/{part}", f"{inbox}/arrival-{n}.parquet")
-    stamp = 1_700_000_000 + 1000 * n
+    stamp = 1_700_000_000 + 1000 * n - 86_400 * days_old
     os.utime(f"{inbox}/arrival-{n}.parquet", (stamp, stamp))
 
 
@@ -62,7 +62,7 @@ def test_ingest_stream_restart_equals_batch(spark, scratch_dir):
         _land(spark, inbox, batch, n)
     start_ingest(spark, inbox, schema, wb, f"{scratch_dir}/table", f"{scratch_dir}/ckpt",
                  files_per_batch=1).awaitTermination()
-    _land(spark, inbox, batches[2], 2)
+    _land(spark, inbox, batches[2], 2, days_old=30)  # a file far older than the newest one counts too
     start_ingest(spark, inbox, schema, wb, f"{scratch_dir}/table", f"{scratch_dir}/ckpt").awaitTermination()
     start_ingest(spark, inbox, schema, wb, f"{scratch_dir}/table", f"{scratch_dir}/ckpt").awaitTermination()
     streamed = spark.read.parquet(f"{scratch_dir}/table")
@@ -85,7 +85,7 @@ def test_monthly_stream_counts_late_rows_once(spark, scratch_dir):
     for n, batch in enumerate(batches[:2]):
         _land(spark, inbox, batch, n)
     start_monthly_totals(spark, inbox, schema, rates, out, ckpt).awaitTermination()
-    _land(spark, inbox, batches[2], 2)
+    _land(spark, inbox, batches[2], 2, days_old=30)  # a file far older than the newest one counts too
     start_monthly_totals(spark, inbox, schema, rates, out, ckpt).awaitTermination()
     start_monthly_totals(spark, inbox, schema, rates, out, ckpt).awaitTermination()
     got = spark.read.parquet(out)
