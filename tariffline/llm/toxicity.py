@@ -85,7 +85,11 @@ def train(labelled: DataFrame, docs: DataFrame, sample_rows: int = SAMPLE_ROWS)
         labels, found = [], []
         for batch in batches:
             labels += batch.column("toxic").to_pylist()
-            found += [np.frombuffer(x, np.uint64) for x in batch.column("features").to_pylist()]
+            column = batch.column("features")  # the arrays are views of the batch, not copies
+            _, offsets, data = column.buffers()
+            bounds = np.frombuffer(offsets, np.int32)[column.offset:column.offset + len(column) + 1] // 8
+            values = np.frombuffer(data or b"", np.uint64, int(bounds[-1]))
+            found += [values[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
         keys, weights = ftrl(found, labels)
         yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(weights)], names=["feature", "weight"])
 
@@ -104,6 +108,7 @@ def ftrl(found: list[np.ndarray], labels: list[int], passes: int = 12, rate: flo
 
     Features in fewer than ``least_texts`` texts are left out, since they say nothing about others.
     """
+    found = _without_rare(found, least_texts)
     keys, texts = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
     keys = keys[texts >= least_texts]
     rows = []
@@ -129,6 +134,15 @@ def ftrl(found: list[np.ndarray], labels: list[int], passes: int = 12, rate: flo
     return np.append(keys[used], np.uint64(0)), np.append(w[used], intercept)
 
 
+def _without_rare(found: list[np.ndarray], least_texts: int) -> list[np.ndarray]:
+    """Drop most features of too few texts by counting texts per low bits, before the exact count needs memory."""
+    texts = np.zeros(1 << 24, np.uint32)
+    low = np.uint64(len(texts) - 1)
+    for x in found:
+        texts[x & low] += 1  # at least the texts of any feature with these bits
+    return [x[texts[x & low] >= least_texts] for x in found]
+
+
 def _weights(z: np.ndarray, n: np.ndarray, rate: float, l1: float, l2: float) -> np.ndarray:
     return -np.sign(z) * np.maximum(0, np.abs(z) - l1) / ((1 + np.sqrt(n)) / rate + l2)
 
