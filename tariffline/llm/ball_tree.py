@@ -126,7 +126,7 @@ def largest_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Data
                          pa.array(query_ids[row]), pa.array(found), pa.array(score)],
                         names=["dimension", "block", "query_id", "id", "score"])
 
-        return pairs.mapInArrow(search, "dimension int, block long, query_id long, id long, score long")
+        return pairs.repartition("block", "shard").mapInArrow(search, "dimension int, block long, query_id long, id long, score long")
 
     ranked = Window.partitionBy("query_id", "dimension").orderBy(F.desc("score"), "id")
     first = answers(_FIRST_BALLS, pairs).withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") == k)
