@@ -19,7 +19,8 @@ from tariffline.llm.blocks import TextBlock, byte_slices
 SAMPLE_ROWS = 2_000
 UNKNOWN = "und"
 _KINDS = 128  # byte classes: 0 begins a text, 1 holds all rarer bytes
-_SLICE_BYTES = 1 << 20
+_SAMPLE_SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 1 << 18  # each byte needs room for the bits of every language
 
 
 @dataclass(frozen=True)
@@ -63,7 +64,7 @@ def train(docs: DataFrame, chosen: Column, sample_rows: int = SAMPLE_ROWS) -> La
               .where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < F.lit(float(sample_rows << 30)) / F.col("n")))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in byte_slices(batches, target=_SLICE_BYTES):
+        for part in byte_slices(batches, target=_SAMPLE_SLICE_BYTES):
             for lang in part.column("lang").unique():
                 block = TextBlock(part.filter(pa.compute.equal(part.column("lang"), lang)).column("text"))
                 last = _folded(block.data).astype(np.int64)

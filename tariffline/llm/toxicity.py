@@ -21,6 +21,7 @@ from tariffline.llm.blocks import ALPHANUMERIC, FOLDED, TextBlock, byte_slices,
 SAMPLE_ROWS = 12_000
 BEGINNINGS = (4, 5, 6, 7)
 _SIEVE = (1 << 20) - 1
+_SLICE_BYTES = 1 << 20  # a word has seven features of sixteen bytes
 
 
 @dataclass(frozen=True)
@@ -74,7 +75,7 @@ def train(labelled: DataFrame, docs: DataFrame, sample_rows: int = SAMPLE_ROWS)
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in byte_slices(batches):
+        for part in byte_slices(batches, target=_SLICE_BYTES):
             hashes, texts = features(TextBlock(part.column("text")))
             bounds = np.searchsorted(texts[order := np.argsort(texts, kind="stable")], np.arange(len(part) + 1))
             found = [np.unique(hashes[order[a:b]]).tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
@@ -156,7 +157,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in byte_slices(batches):
+        for part in byte_slices(batches, target=_SLICE_BYTES):
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(shared.value.scores(TextBlock(part.column("text"))))],
                                              names=[*part.schema.names, "toxicity"])
 
