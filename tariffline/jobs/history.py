@@ -10,6 +10,7 @@ from tariffline.jobs.inputs import ISO_DATE_SQL, table, tables
 from tariffline.operators import incremental, profiling
 from tariffline.plans import run
 from tariffline.plans.enrich import enrich_shipments as enrich
+from tariffline.plans.enrich import relabel
 from tariffline.operators.filters import exclude_car_makers
 from tariffline.plans.publish import publish_history as publish
 from tariffline.plans.publish import require_prices
@@ -177,6 +178,23 @@ def incremental_history_run(spark: SparkSession, base_dir: str) -> DataFrame:
     return result.published.history
 
 
+def first_history_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The scheduled run's first start without a stored history; returns the history it publishes."""
+    t = tables(spark, base_dir, "workbook_files", "shipments", "model_catalog", "fx_rates")
+    return run.first_history_run(spark, t, new_run_dir(spark, "first_history_run")).published.history
+
+
+def relabel_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored history with the current catalog's labels, and a count of changed rows per competitor beside it."""
+    folder = new_run_dir(spark, "relabel_history")
+    history = table(spark, base_dir, "history").select(*schemas.HISTORY_FIELDS)
+    relabel(history, table(spark, base_dir, "model_catalog")).write.parquet(f"{folder}/history")
+    written = spark.read.parquet(f"{folder}/history")
+    (written.groupBy("Competitor").agg(F.count_if("relabelled").alias("relabelled_rows"))
+     .write.parquet(f"{folder}/relabelled"))
+    return written.drop("relabelled")
+
+
 def notebook_full_rebuild(spark: SparkSession, base_dir: str) -> DataFrame:
     """The notebook variant: the whole enriched table rebuilt from all year-folder workbooks."""
     t = tables(spark, base_dir, "workbook_files", "shipments", "model_catalog", "fx_rates", "dictionary_words")

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tariffline import rules
 from tariffline.functions.text import contains_any, is_car_maker
-from tariffline.operators.sizing import broadcast_if_small
 
 
 def exclude_car_makers(df: DataFrame, makers: Sequence[str] = rules.CAR_MAKERS,
@@ -42,7 +41,7 @@ def catalog_companies(catalog: DataFrame) -> DataFrame:
 
 def keep_catalog_companies(df: DataFrame, catalog: DataFrame) -> DataFrame:
     """Keep rows whose competitor is a catalog company (exact text); drops ``Other``."""
-    return df.join(broadcast_if_small(catalog_companies(catalog), source=catalog), "Competitor", "left_semi")
+    return df.join(F.broadcast(catalog_companies(catalog)), "Competitor", "left_semi")
 
 
 def slice_rows(df: DataFrame, predicate) -> DataFrame:

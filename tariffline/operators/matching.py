@@ -14,13 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tariffline import rules
-from tariffline.operators.sizing import broadcast_if_small
 from tariffline.sources.catalog import read_model_catalog
 
-# Dictionaries up to this many words are applied as an in-memory hash set on
-# the executors; larger lists are applied with a join on exploded tokens.
-MAX_INLINE_WORDS = 100_000
-
 
 def index_catalog(catalog: DataFrame) -> DataFrame:
     """Each company's patterns ranked the way the matcher tries them.
@@ -87,7 +82,7 @@ def match_models(df: DataFrame, catalog: DataFrame, text_col: str = "Detailed_De
     of the family starts. Matching is case-sensitive. Companies the catalog
     lacks get ``Unknown_Company``; no hit gives ``Unknown_Model``.
     """
-    pats = broadcast_if_small(company_patterns(catalog, "length"), source=catalog)
+    pats = F.broadcast(company_patterns(catalog, "length"))  # one row a company
     text = F.coalesce(F.col(text_col), F.lit(""))
     joined = df.join(pats, "Competitor", "left")
     hits = joined.withColumns({"_hit": F.get(F.filter("_patterns", lambda p: _hit(text, p)), 0),
@@ -96,30 +91,15 @@ def match_models(df: DataFrame, catalog: DataFrame, text_col: str = "Detailed_De
     return hits.withColumns(dict(zip(out, cols))).drop("_hit", "_known")
 
 
-def _words_set(words: DataFrame | None, extra: Sequence[str]) -> list[str] | None:
-    """The skip list as literals when it is small enough, else None."""
-    if words is None:
-        return list(extra)
-    n = words.limit(MAX_INLINE_WORDS + 1).count()
-    if n > MAX_INLINE_WORDS:
-        return None
-    return sorted({r[0] for r in words.select("word").where(F.col("word").isNotNull()).collect()} | set(extra))
-
-
-def _sql_string(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
+def _with_hidden_words(patterns: DataFrame, words: DataFrame) -> DataFrame:
+    """Add ``_hidden``: the dictionary words that contain one of the company's model families.
 
-def _without_words(array_col: str, words: Sequence[str]) -> Column:
-    """The array's elements that are none of ``words``, order and repeats kept.
-
-    The word list is written into one SQL expression, so a long list costs a
-    single parse instead of one literal object per word.
+    No other word can change a match, so these few are all that the matcher must skip.
     """
-    if not words:
-        return F.col(array_col)
-    listed = ", ".join(_sql_string(w) for w in words)
-    return F.expr(f"filter(`{array_col}`, t -> NOT t IN ({listed}))")
+    names_family = F.exists("_patterns", lambda p: F.contains(F.col("word"), p["family"]))
+    hidden = (words.select("word").join(F.broadcast(patterns), names_family)
+              .groupBy("Competitor").agg(F.collect_set("word").alias("_hidden")))
+    return patterns.join(hidden, "Competitor", "left")
 
 
 # Runs of white space as Unicode defines it (space separators, line and paragraph
@@ -143,18 +123,18 @@ def match_models_by_token(df: DataFrame, catalog: DataFrame, words: DataFrame |
     matching token, then the last matching catalog row, wins. ``Other`` gives
     ``Unknown_Company``; a company without catalog rows gives ``Unknown_Model``.
     """
-    skip = _words_set(words, extra_words)
-    if skip is None:
-        return _match_by_token_joined(df, catalog, words, extra_words, text_col, whole_text_company, out)
-    pats = broadcast_if_small(company_patterns(catalog, "sheet"), source=catalog)
+    pats = company_patterns(catalog, "sheet")
+    pats = pats.withColumn("_hidden", F.lit(None).cast("array<string>")) if words is None else _with_hidden_words(pats, words)
     text = F.coalesce(F.col(text_col), F.lit(""))
     toks = F.when(F.col("Competitor") == whole_text_company, F.array(text)).otherwise(tokens_of(text))
+    tried = F.filter("_toks", lambda t: ~t.isin(list(extra_words))
+                     & ~F.coalesce(F.array_contains("_hidden", t), F.lit(False)))
     per_token = F.transform("_kept", lambda t: F.try_element_at(F.filter("_patterns", lambda p: _hit(t, p)),
                                                                 F.lit(-1)))
     hit = F.try_element_at(F.filter(per_token, lambda h: h.isNotNull()), F.lit(-1))
-    joined = (df.join(pats, "Competitor", "left").withColumn("_toks", toks)
-              .withColumn("_kept", _without_words("_toks", skip))
-              .withColumn("_hit", hit).drop("_patterns", "_toks", "_kept"))
+    joined = (df.join(F.broadcast(pats), "Competitor", "left").withColumn("_toks", toks)
+              .withColumn("_kept", tried)
+              .withColumn("_hit", hit).drop("_patterns", "_hidden", "_toks", "_kept"))
     model, ctype, cfamily = _result(F.col("_hit"), F.lit(True))
     model = F.when(F.col("Competitor") == rules.OTHER_COMPETITOR, F.lit(rules.UNKNOWN_COMPANY)).otherwise(model)
     other = F.col("Competitor") == rules.OTHER_COMPETITOR
@@ -163,42 +143,15 @@ def match_models_by_token(df: DataFrame, catalog: DataFrame, words: DataFrame |
     return joined.withColumns(dict(zip(out, [model, ctype, cfamily]))).drop("_hit")
 
 
-def _match_by_token_joined(df, catalog, words, extra_words, text_col, whole_text_company, out):
-    """Token matcher for very large word lists: tokens are exploded, anti-joined and regrouped.
-
-    Rows get a stable id from their position in the input; the per-token
-    results are reduced back to one row per id with a max over token position.
-    """
-    pats = broadcast_if_small(company_patterns(catalog, "sheet"), source=catalog)
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    base = df.withColumn("_row", F.monotonically_increasing_id())
-    toks = F.when(F.col("Competitor") == whole_text_company, F.array(text)).otherwise(tokens_of(text))
-    exploded = base.select("_row", "Competitor", F.posexplode(toks).alias("_pos", "_tok"))
-    skip = words.select(F.col("word").alias("_tok")).unionByName(
-        exploded.sparkSession.createDataFrame([(w,) for w in extra_words], "_tok string")).distinct()
-    kept = exploded.join(skip, "_tok", "left_anti").join(pats, "Competitor", "inner")
-    hits = kept.select("_row", "_pos", F.try_element_at(
-        F.filter("_patterns", lambda p: _hit(F.col("_tok"), p)), F.lit(-1)).alias("_hit")).where(
-        F.col("_hit").isNotNull())
-    last = hits.groupBy("_row").agg(F.max_by("_hit", "_pos").alias("_hit"))
-    joined = base.join(last, "_row", "left")
-    model, ctype, cfamily = _result(F.col("_hit"), F.lit(True))
-    other = F.col("Competitor") == rules.OTHER_COMPETITOR
-    model = F.when(other, F.lit(rules.UNKNOWN_COMPANY)).otherwise(model)
-    ctype = F.when(other, F.lit("")).otherwise(ctype)
-    cfamily = F.when(other, F.lit(rules.UNKNOWN_FAMILY)).otherwise(cfamily)
-    return joined.withColumns(dict(zip(out, [model, ctype, cfamily]))).drop("_row", "_hit")
-
-
 def kept_token_counts(df: DataFrame, words: DataFrame, extra_words: Sequence[str] = rules.DOMAIN_WORDS,
                       text_col: str = "Detailed_Description") -> DataFrame:
     """Occurrences of each description token the token matcher would try.
 
     Tokens that equal a dictionary word or a domain word (exactly,
-    case-sensitively) are skipped. Counting is a partial aggregation, so a
-    token that dominates the data is combined on the map side.
+    case-sensitively) are skipped. Tokens are counted before the dictionary is
+    looked up, so a token that dominates the data is combined on the map side.
     """
-    toks = df.select(F.explode(tokens_of(F.col(text_col))).alias("token"))
-    skip = words.select(F.col("word").alias("token")).where(F.col("token").isNotNull())
-    kept = toks.where(~F.col("token").isin(list(extra_words))).join(broadcast_if_small(skip), "token", "left_anti")
-    return kept.groupBy("token").agg(F.count(F.lit(1)).alias("occurrences"))
+    counts = (df.select(F.explode(tokens_of(F.col(text_col))).alias("token"))
+              .where(~F.col("token").isin(list(extra_words)))
+              .groupBy("token").agg(F.count(F.lit(1)).alias("occurrences")))
+    return counts.join(words.select(F.col("word").alias("token")), "token", "left_anti")

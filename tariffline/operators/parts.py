@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tariffline.operators.filters import catalog_companies
-from tariffline.operators.sizing import broadcast_if_small
 from tariffline.sources.catalog import read_model_catalog
 
 
@@ -42,7 +41,7 @@ def flag_parts(df: DataFrame, catalog: DataFrame) -> DataFrame:
     case-sensitive regular expressions searched anywhere in the description;
     prices are the truncated EUR unit prices.
     """
-    rules_by_company = broadcast_if_small(company_part_rules(catalog), source=catalog)
+    rules_by_company = F.broadcast(company_part_rules(catalog))  # one row a company
     text = F.coalesce(F.col("Detailed_Description"), F.lit(""))
     price = F.col("Euros_Unit_Price")
     return (df.join(rules_by_company, "Competitor", "inner")
@@ -56,7 +55,7 @@ def quarantine_parts(df: DataFrame, catalog: DataFrame) -> DataFrame:
     Adds ``rule_order`` (the catalog row carrying the rule), ``parts_pattern``
     and ``min_price``; ``''`` and 0 mark an unset half of the rule.
     """
-    rules_by_company = broadcast_if_small(company_part_rules(catalog), source=catalog)
+    rules_by_company = F.broadcast(company_part_rules(catalog))  # one row a company
     text = F.coalesce(F.col("Detailed_Description"), F.lit(""))
     price = F.col("Euros_Unit_Price")
     first = F.get(F.filter("_rules", lambda r: _drops(r, text, price)), 0)

@@ -10,8 +10,7 @@
 8. Weight quantities replaced by medians of this batch, then the price floor.
 
 Steps 1 to 7 are one plan that never shuffles the shipments (dimensions are
-broadcast; only an input with fewer partitions than the session's parallelism
-is first spread over the cores). The batch is then written once to a new folder under the shared checkpoint root,
+broadcast). The batch is then written once to a new folder under the shared checkpoint root,
 because the exact median reads it several times; the median step shuffles only
 the weight rows' distinct values and per-group bucket counts.
 """
@@ -33,7 +32,6 @@ from tariffline.operators.fx import convert_currency, fill_daily_rates
 from tariffline.operators.imputation import impute_weight_quantities
 from tariffline.operators.matching import match_models, match_models_by_token
 from tariffline.operators.parts import exclude_parts
-from tariffline.operators.sizing import ensure_parallelism
 from tariffline.session import new_run_dir
 
 
@@ -87,7 +85,6 @@ def enrich_shipments(batch: DataFrame, catalog: DataFrame, rates: DataFrame,
     ``rates`` are the published working-day rates (``rate_date`` date, ``rate``);
     ``words`` is the dictionary the token matcher skips.
     """
-    batch = ensure_parallelism(batch)
     df = convert_currency(batch, fill_daily_rates(rates), on_missing=options.on_missing_rate).drop("rate")
     df = upper_texts(drop_nonpositive_quantity(df))
     df = rewrite_bock_codes(classify(df))
@@ -122,6 +119,22 @@ def enrich_shipments(batch: DataFrame, catalog: DataFrame, rates: DataFrame,
     return out
 
 
+def relabel(history: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``history`` with the models, types and families that ``catalog`` gives its stored descriptions.
+
+    ``relabelled`` tells whether any of the three changed. All other values stay as stored.
+    """
+    labels = ("models", "comp_types", "comp_family")
+    old = history.withColumnsRenamed({c: f"_old_{c}" for c in labels})
+    new = match_models(old, catalog).withColumns({
+        "comp_family": F.coalesce("comp_family", F.lit(rules.UNKNOWN_FAMILY)),
+        "comp_types": consolidated_type(F.col("match_type"), keyword_type(F.col("Detailed_Description")))})
+    same = F.lit(True)
+    for c in labels:
+        same &= F.col(c).eqNullSafe(F.col(f"_old_{c}"))
+    return new.select(*history.columns, (~same).alias("relabelled"))
+
+
 def floats_to_ints(df: DataFrame) -> DataFrame:
     """Every double or float column becomes bigint: null and NaN give 0, fractions truncate."""
     floats = [f.name for f in df.schema.fields if f.dataType.typeName() in ("double", "float")]

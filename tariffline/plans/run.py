@@ -11,9 +11,9 @@ from tariffline.operators.drift import drift_between
 from tariffline.operators.filters import exclude_car_makers
 from tariffline.plans.enrich import NOTEBOOK, EnrichOptions, enrich_shipments
 from tariffline.plans.load import load_new_batch
-from tariffline.operators.incremental import latest_period
+from tariffline.operators.incremental import add_year_month, latest_period, merge_history
 from tariffline.plans.publish import Published, append_to_history, publish_history, require_prices
-from tariffline.sources.history import read_snapshot
+from tariffline.sources.history import read_snapshot, write_history_snapshot
 from tariffline.sources.fx import read_fx_rates
 from tariffline.sources.reports import report_projection, write_outliers, write_period_report
 from tariffline.sources.workbooks import ingest_workbooks
@@ -69,6 +69,25 @@ def incremental_history_run(spark: SparkSession, tables: dict[str, DataFrame], o
     return RunResult(published, outliers_path, spark.read.option("header", True).csv(outliers_path), counts)
 
 
+def first_history_run(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str,
+                      options: EnrichOptions = EnrichOptions(on_missing_rate="raise")) -> RunResult:
+    """Start a history from everything ingested, when none is stored yet.
+
+    ``tables`` is as for ``incremental_history_run``, without ``history``. Undated rows can't be priced
+    or reported: they are written to ``out_dir/undated`` and counted. The batch is its own drift baseline.
+    """
+    raw = exclude_car_makers(ingest_workbooks(tables["workbook_files"], tables["shipments"]))
+    raw.where("Date is null").write.parquet(f"{out_dir}/undated")
+    counts = {"undated_rows": spark.read.schema(raw.schema).parquet(f"{out_dir}/undated").count()}
+    enriched = enrich_shipments(raw.where("Date is not null"), tables["model_catalog"],
+                                read_fx_rates(tables["fx_rates"]), options)
+    history = write_history_snapshot(merge_history(add_year_month(enriched)), f"{out_dir}/history")
+    write_outliers(drift_between(history, history), f"{out_dir}/outliers")
+    write_period_report(report_projection(history), f"{out_dir}/report")
+    published = Published(f"{out_dir}/history", f"{out_dir}/report", history, latest_period(history))
+    return RunResult(published, f"{out_dir}/outliers", spark.read.option("header", True).csv(f"{out_dir}/outliers"), counts)
+
+
 def notebook_full_rebuild(tables: dict[str, DataFrame]) -> DataFrame:
     """Rebuild the whole enriched table from every year-folder workbook, notebook style.
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tariffline.operators.sizing import broadcast_if_small
 
 
 def supplier_alias_list(sheet: DataFrame, header_row: int = 3) -> DataFrame:
@@ -20,7 +19,7 @@ def supplier_alias_list(sheet: DataFrame, header_row: int = 3) -> DataFrame:
               .where(F.col("cell").isNotNull())
               .select("sheet_column", F.col("cell").alias("supplier")))
     body = long.where((F.col("sheet_row") > header_row) & F.col("cell").isNotNull())
-    return (body.join(broadcast_if_small(labels), "sheet_column", "inner")
+    return (body.join(labels, "sheet_column", "inner")
             .select("supplier",
                     (F.col("sheet_row") - header_row).cast("int").alias("position"),
                     F.col("cell").alias("alias")))

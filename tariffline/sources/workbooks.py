@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from tariffline import rules, schemas
 from tariffline.functions.dates import parse_shipment_date
 from tariffline.functions.text import trim_white
-from tariffline.operators.sizing import broadcast_if_small
 
 
 def folder_of(path: F.Column) -> F.Column:
@@ -123,7 +122,7 @@ def align_shipments(shipments: DataFrame, flags: DataFrame, keep: Sequence[str]
     for workbooks whose header row lacks that column.
     """
     rows = (shipments.where(in_year_folder(F.col("source_file")))
-            .join(broadcast_if_small(flags), "source_file", "left"))
+            .join(flags, "source_file", "left"))
     cols = []
     for name in schemas.INGESTED_FIELDS:
         if name == "Date":

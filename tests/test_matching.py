@@ -161,16 +161,21 @@ def test_self_test_finds_every_generated_model(spark, data_root):
     assert sorted(map(tuple, again)) == sorted(map(tuple, result))
 
 
-def test_token_matcher_with_a_large_dictionary_path(spark, data_root, monkeypatch):
-    from tariffline.operators import matching as m
-    base = f"{data_root}/odd"
-    hist = read_table(spark, base, "history").select("Competitor", "Detailed_Description")
-    cat = read_table(spark, base, "model_catalog")
-    words = read_table(spark, base, "dictionary_words")
-    inline = m.match_models_by_token(hist, cat, words)
-    monkeypatch.setattr(m, "MAX_INLINE_WORDS", 0)
-    joined = m.match_models_by_token(hist, cat, words)
-    assert inline.exceptAll(joined).count() == 0 and joined.exceptAll(inline).count() == 0
+def test_token_matcher_skips_dictionary_words_that_name_a_family(spark):
+    from tariffline.operators.matching import match_models_by_token
+    # a made-up catalog and dictionary; other columns must not matter
+    cat = spark.createDataFrame(
+        [(1, "Bock", "HG", None, "RECIP", "A"), (2, "Bock", "HG", "X", "SCREW", "B"), (3, "Siam", "HGA", None, "ROTARY", "C")],
+        "catalog_order int, company string, model_family string, model_details string, compressor_type string, "
+        "compressor_family string").withColumns({"parts_characters": F.lit(None).cast("string"),
+                                                 "min_unit_price": F.lit(None).cast("double")})
+    words = spark.createDataFrame([("HGA",), ("HG4",), ("VALVE",), (None,)], "word string")
+    rows = [(1, "Bock", "HG4 VALVE", "Unknown_Model"), (2, "Bock", "HG4 HG5", "HG"), (3, "Bock", "HG4X HGA", "HG...X"),
+            (4, "Siam", "HGA", "Unknown_Model"), (5, "Siam", "HGA1", "HGA"), (6, "Other", "HG", "Unknown_Company"),
+            (7, "Dorin", "HG", "Unknown_Model"), (8, "Bock", None, "Unknown_Model")]
+    df = spark.createDataFrame(rows, "line int, Competitor string, Detailed_Description string, expected string")
+    got = match_models_by_token(df.repartition(3), cat, words).collect()
+    assert len(got) == len(rows) and all(r["models"] == r["expected"] for r in got)
 
 
 def test_tokens_split_like_python(spark):
