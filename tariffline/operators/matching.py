@@ -91,15 +91,15 @@ def match_models(df: DataFrame, catalog: DataFrame, text_col: str = "Detailed_De
     return hits.withColumns(dict(zip(out, cols))).drop("_hit", "_known")
 
 
-def _with_hidden_words(patterns: DataFrame, words: DataFrame) -> DataFrame:
-    """Add ``_hidden``: the dictionary words that contain one of the company's model families.
+def _words_naming_a_family(catalog: DataFrame, words: DataFrame) -> Column:
+    """The dictionary words that contain a model family, as one array.
 
     No other word can change a match, so these few are all that the matcher must skip.
     """
-    names_family = F.exists("_patterns", lambda p: F.contains(F.col("word"), p["family"]))
-    hidden = (words.select("word").join(F.broadcast(patterns), names_family)
-              .groupBy("Competitor").agg(F.collect_set("word").alias("_hidden")))
-    return patterns.join(hidden, "Competitor", "left")
+    families = catalog.agg(F.collect_set("model_family")).scalar()
+    return (words.select("word", families.alias("families"))
+            .where(F.exists("families", lambda f: F.contains(F.col("word"), f)))
+            .agg(F.collect_set("word")).scalar())
 
 
 # Runs of white space as Unicode defines it (space separators, line and paragraph
@@ -124,7 +124,8 @@ def match_models_by_token(df: DataFrame, catalog: DataFrame, words: DataFrame |
     ``Unknown_Company``; a company without catalog rows gives ``Unknown_Model``.
     """
     pats = company_patterns(catalog, "sheet")
-    pats = pats.withColumn("_hidden", F.lit(None).cast("array<string>")) if words is None else _with_hidden_words(pats, words)
+    hidden = F.lit(None).cast("array<string>") if words is None else _words_naming_a_family(catalog, words)
+    pats = pats.withColumn("_hidden", hidden)
     text = F.coalesce(F.col(text_col), F.lit(""))
     toks = F.when(F.col("Competitor") == whole_text_company, F.array(text)).otherwise(tokens_of(text))
     tried = F.filter("_toks", lambda t: ~t.isin(list(extra_words))
