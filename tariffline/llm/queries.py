@@ -13,10 +13,13 @@ from tariffline.llm import decontaminate, language, token_files, toxicity
 from tariffline.llm.ball_tree import largest_products, whole_numbers
 from tariffline.llm.encoding import default_tokenizer, tokenizer_json
 from tariffline.llm.katz import score_texts
+from tariffline.llm.line_dedup import drop_repeated_lines
+from tariffline.llm.middles import move_middles, restore_texts
 from tariffline.llm.packing import pack_documents
 from tariffline.llm.set_join import near_duplicate_groups
 from tariffline.llm.token_counts import count_tokens
 from tariffline.llm.url_rules import judge_urls, page_links
+from tariffline.llm.whitening import fit, whiten
 from tariffline.session import new_run_dir
 from tariffline.sources.tables import read_table
 
@@ -99,3 +102,28 @@ def score_documents_by_word_pairs(spark: SparkSession, folder: str) -> DataFrame
     """Each document's probability under a back-off model that learns from four fifths of the documents."""
     return (score_texts(read_table(spark, folder, "documents"), fold(5) != 1)
             .select("doc_id", (fold(5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"))
+
+
+def whiten_embeddings(spark: SparkSession, folder: str, components: int = 4) -> DataFrame:
+    """Every vector, in steps of 1/256, along the strongest principal components of the distinct vectors."""
+    vectors = (read_table(spark, folder, "embeddings")
+               .select(F.col("vec_id").alias("id"), whole_numbers("embedding", 256).alias("vector")))
+    fitted = fit(vectors, components)
+    shares = F.array(*(F.lit(float(x)) for x in fitted.explained)) if fitted else F.array().cast("array<double>")
+    return whiten(vectors, fitted).select(
+        F.col("id").alias("vec_id"), "component", F.lit(fitted.n if fitted else 0).cast("long").alias("n"), "deviation",
+        "whitened", F.get(shares, F.col("component") - 1).alias("explained"),
+        F.lit(fitted.identity_error if fitted else 0.0).alias("identity_error"))
+
+
+def drop_lines_of_other_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of lines, how many repeat a line of an earlier document, and a hash of the rest."""
+    return (drop_repeated_lines(read_table(spark, folder, "documents"))
+            .select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256")))
+
+
+def move_document_middles(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fill-in-the-middle form, with hashes of the result and of the text restored from it."""
+    return (restore_texts(move_middles(read_table(spark, folder, "documents")))
+            .select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                    F.sha2("output", 256).alias("output_sha256"), F.sha2("text", 256).alias("restored_sha256")))
