@@ -6,49 +6,67 @@ when documents are counted, and Spark splits it over tasks when its occurrences
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from string import ascii_lowercase, ascii_uppercase
+from collections.abc import Callable, Iterable, Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tariffline.llm.blocks import byte_slices
+from tariffline.session import new_run_dir
 
 WHITE_SPACE = " \t\n\v\f\r"
 
 
-def line_key(line: Column) -> Column:
-    """What is compared of a line: without white space at its ends, and with A-Z as a-z."""
-    return F.translate(F.btrim(line, F.lit(WHITE_SPACE)), ascii_uppercase, ascii_lowercase)
-
-
 def drop_repeated_lines(docs: DataFrame, least_docs: int = 2, least_chars: int = 10) -> DataFrame:
     """Keep a line found in ``least_docs`` documents or more only in the document with the smallest id.
 
-    Returns (doc_id, n_lines, n_dropped, text) for each row of ``docs``; other columns are dropped. Only
-    lines whose key has ``least_chars`` characters or more go, and all their repeats in a document go
-    together. A null text is one empty line. Rows with the same id count as one document, and so do rows
-    without an id, which come after all others.
+    Returns (doc_id, n_lines, n_dropped, text) for each row of ``docs``; other columns are dropped. Lines are
+    compared without white space at their ends and with A-Z as a-z. Only those with ``least_chars`` characters
+    or more go, and all their repeats in a document go together. A null text is one empty line. Rows with the
+    same id count as one document, and so do rows without an id, which come after all others.
     """
+    spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "lines")
     # A row is known by its id and text, so the same row twice gives the same result twice.
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn(
-        "text_key", F.struct(F.xxhash64("text"), F.octet_length("text")))
-    lines = (rows.select("doc_id", "text_key", F.posexplode(F.split("text", "\n")).alias("position", "line"))
-             .withColumn("line", line_key(F.col("line"))).where(F.char_length("line") >= least_chars)
-             .withColumn("line", F.substring(F.unhex(F.sha2("line", 256)), 1, 16)))
-    repeated = (lines.select("line", "doc_id").distinct().groupBy("line")
-                .agg(F.count("*").alias("n_docs"), F.min("doc_id").alias("first_id")).where(F.col("n_docs") >= least_docs))
-    dropped = (lines.join(repeated, "line").where(~F.col("doc_id").eqNullSafe(F.col("first_id")))
-               .groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).agg(F.collect_set("position").alias("dropped")))
-    same = rows.doc_id.eqNullSafe(dropped.id) & (rows.text_key == dropped.key)
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumns(
+        {"text_hash": F.xxhash64("text"), "text_bytes": F.octet_length("text")})
     kind = docs.schema["doc_id"].dataType.simpleString()
+    (rows.mapInArrow(_line_hashes(least_chars), f"doc_id {kind}, text_hash long, text_bytes int, position int, line binary")
+     .write.parquet(f"{folder}/all"))
+    lines = spark.read.parquet(f"{folder}/all")
+    (lines.select("line", "doc_id").distinct().groupBy("line").agg(F.count("*").alias("n_docs"), F.min("doc_id").alias("first_id"))
+     .where(F.col("n_docs") >= least_docs).write.parquet(f"{folder}/repeated"))
+    # Between two stored tables Spark can split the occurrences of a hot line over tasks.
+    dropped = (lines.join(spark.read.parquet(f"{folder}/repeated"), "line").where(~F.col("doc_id").eqNullSafe(F.col("first_id")))
+               .groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), F.col("text_bytes").alias("bytes"))
+               .agg(F.collect_set("position").alias("dropped")))
+    same = rows.doc_id.eqNullSafe(dropped.id) & (rows.text_hash == dropped.hash) & (rows.text_bytes == dropped.bytes)
     return (rows.join(dropped, same, "left").select("doc_id", "text", "dropped")
             .mapInArrow(_without_lines, f"doc_id {kind}, n_lines long, n_dropped long, text string"))
 
 
+def _line_hashes(least_chars: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function that gives the position and hash of every long enough line of its texts."""
+    def hashes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in byte_slices(batches):
+            lines = pc.split_pattern(part.column("text"), "\n")
+            counts = pc.list_value_length(lines).to_numpy()
+            keys = pc.ascii_lower(pc.utf8_trim(pc.list_flatten(lines), characters=WHITE_SPACE))
+            chosen = np.flatnonzero(pc.utf8_length(keys).to_numpy() >= least_chars)
+            owners = np.repeat(np.arange(len(part)), counts)[chosen]
+            positions = chosen - (np.cumsum(counts) - counts)[owners]
+            digests = [blake2b(key, digest_size=16).digest() for key in keys.take(pa.array(chosen)).cast(pa.binary()).to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [*(part.column(c).take(pa.array(owners)) for c in ("doc_id", "text_hash", "text_bytes")),
+                 pa.array(positions, pa.int32()), pa.array(digests, pa.binary())],
+                names=["doc_id", "text_hash", "text_bytes", "position", "line"])
+
+    return hashes
+
+
 def _without_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text without the lines at the positions listed in ``dropped``."""
     for part in byte_slices(batches):
