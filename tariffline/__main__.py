@@ -1,12 +1,17 @@
-"""Command line: run one job, or the scheduled incremental run, and write the result.
+"""Command line: run one job and write its result, or keep a stored history up to date.
 
     python -m tariffline list
     python -m tariffline job monthly_model_summary --data /data/tables --out /data/out/summary
-    python -m tariffline run --data /data/tables --out /shared/runs/2026-06 [--history-path /data/history]
+    python -m tariffline store --data /data/tables --history /data/history
+    python -m tariffline run --data /data/tables --history /data/history --out /shared/runs/2026-06
 
 Jobs read the tables of ``--data`` (``<name>.parquet``) and write their result to
-``--out`` as Parquet (or CSV with ``--format csv``). The session is taken from
-the environment (``spark-submit`` settings) or started locally.
+``--out`` as Parquet (or CSV with ``--format csv``). ``store`` publishes the table
+``history`` as the first snapshot of a stored history. ``run`` adds the newer
+shipments to it, or all of them when nothing is stored yet; ``--mode replay``
+enriches the last month again and ``--mode late`` adds rows that earlier runs came
+too late for. The session is taken from the environment (``spark-submit``
+settings) or started locally.
 """
 
 from __future__ import annotations
@@ -15,10 +20,15 @@ import argparse
 import inspect
 import json
 import sys
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from tariffline.jobs import cleaning, currency, drift, history, matching, quality, review, workbooks
+from tariffline.plans import run
+from tariffline.sources.snapshots import StoredHistory
+from tariffline.sources.tables import read_table
+from tariffline.sources.workbooks import ingest_workbooks
 
 _MODULES = (workbooks, cleaning, currency, matching, history, drift, quality, review)
 
@@ -50,10 +60,13 @@ def main(argv: list[str] | None = None) -> int:
     job.add_argument("--data", required=True, help="folder holding <table>.parquet files")
     job.add_argument("--out", required=True, help="output folder (must not exist)")
     job.add_argument("--format", choices=("parquet", "csv"), default="parquet")
-    run = sub.add_parser("run", help="the scheduled incremental run")
-    run.add_argument("--data", required=True)
-    run.add_argument("--out", required=True, help="new folder for this run's outputs")
-    run.add_argument("--history-path", default=None, help="deduplicated history to append to")
+    store = sub.add_parser("store", help="publish the table history as a stored history")
+    upkeep = sub.add_parser("run", help="bring a stored history up to date")
+    for command in (store, upkeep):
+        command.add_argument("--data", required=True)
+        command.add_argument("--history", required=True, help="folder of the stored history")
+    upkeep.add_argument("--out", required=True, help="new folder for this run's outputs")
+    upkeep.add_argument("--mode", choices=("new", "replay", "late"), default="new")
     args = parser.parse_args(argv)
 
     jobs = available_jobs()
@@ -72,15 +85,15 @@ def main(argv: list[str] | None = None) -> int:
         else:
             writer.parquet(args.out)
         return 0
-    from tariffline.plans.run import incremental_history_run
-    from tariffline.sources.tables import read_table
-    names = ("workbook_files", "shipments", "history", "model_catalog", "fx_rates")
-    tables = {n: read_table(spark, args.data, n) for n in names}
-    if args.history_path:
-        tables["history"] = spark.read.parquet(args.history_path)
-    result = incremental_history_run(spark, tables, args.out, history_path=args.history_path)
-    print(json.dumps({"history": result.published.snapshot_path, "report": result.published.report_path,
-                      "outliers": result.outliers_path, "counts": result.counts}, default=str))
+    if args.command == "store":
+        stored = run.store_history(spark, args.history, read_table(spark, args.data, "history"))
+        print(json.dumps({"snapshot": stored.number}))
+        return 0
+    tables = {n: read_table(spark, args.data, n) for n in ("workbook_files", "shipments", "model_catalog", "fx_rates")}
+    shipments = ingest_workbooks(tables["workbook_files"], tables["shipments"], flag_unreadable=True)
+    modes = {"new": run.add_new_rows, "replay": run.replay_last_month, "late": partial(run.add_missing_rows, late_only=True)}
+    result = modes[args.mode](StoredHistory(spark, args.history), shipments, tables, args.out)
+    print(json.dumps({"snapshot": result.history.number, "folder": result.folder, "counts": result.counts}))
     return 0
 
 

@@ -17,6 +17,12 @@ def parse_shipment_date(col: Column | str) -> Column:
     return F.try_to_date(c.cast("string"), SHIPMENT_DATE_FORMAT)
 
 
+def is_unreadable_date(col: Column | str) -> Column:
+    """True for workbook text that is there but names no calendar date."""
+    c = F.col(col) if isinstance(col, str) else col
+    return c.isNotNull() & parse_shipment_date(c).isNull()
+
+
 def parse_iso_date(col: Column | str) -> Column:
     """Parse ISO date text; values that are no calendar date (``2025-02-30``, ``n/a``) give null.
 

@@ -8,6 +8,7 @@ from tariffline.jobs.inputs import ISO_DATE_SQL, table
 from tariffline.operators import drift, incremental
 from tariffline.sources.history import read_history_valid
 from tariffline.sources.reports import write_outliers
+from tariffline.sources.tables import stored
 from tariffline.session import new_run_dir
 
 
@@ -63,9 +64,10 @@ FROM o JOIN n ON o.Competitor = n.Competitor AND o.models = n.models"""
 
 
 def detect_drift(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Groups whose last-month means left the baseline band; written as the outlier file."""
-    flagged = drift.detect_drift(drift.compare_recent(_history(spark, base_dir)))
-    write_outliers(flagged, new_run_dir(spark, "detect_drift"))
+    """Groups whose last-month means left the baseline band, also written as the run's outlier file."""
+    folder = new_run_dir(spark, "detect_drift")
+    flagged = stored(drift.detect_drift(drift.compare_recent(_history(spark, base_dir))), f"{folder}/flagged")
+    write_outliers(flagged, f"{folder}/outliers")
     return flagged
 
 

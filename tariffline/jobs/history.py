@@ -11,13 +11,13 @@ from tariffline.operators import incremental, profiling
 from tariffline.plans import run
 from tariffline.plans.enrich import enrich_shipments as enrich
 from tariffline.plans.enrich import relabel
-from tariffline.operators.filters import exclude_car_makers
-from tariffline.plans.publish import publish_history as publish
-from tariffline.plans.publish import require_prices
+from tariffline.plans.load import ingest_files
 from tariffline.sources import history as hist
 from tariffline.sources.fx import read_fx_rates
-from tariffline.sources.reports import report_projection, write_period_report
-from tariffline.sources.workbooks import standardize_shipments
+from tariffline.sources.reports import report_projection, write_counts, write_period_report
+from tariffline.sources.snapshots import StoredHistory
+from tariffline.sources.tables import stored
+from tariffline.sources.workbooks import ingest_workbooks, standardize_shipments
 from tariffline.session import new_run_dir
 
 _HISTORY_COLS = ", ".join(schemas.HISTORY_FIELDS)
@@ -80,7 +80,9 @@ def notebook_report(spark: SparkSession, base_dir: str) -> DataFrame:
     h = hist.read_history_valid(table(spark, base_dir, "history"))
     report = report_projection(incremental.add_year_month(h).withColumn("Quantity", F.col("Quantity").cast("long")),
                                schemas.NOTEBOOK_REPORT_FIELDS)
-    write_period_report(report, new_run_dir(spark, "notebook_report"))
+    folder = new_run_dir(spark, "notebook_report")
+    report = stored(report, f"{folder}/rows")
+    write_period_report(report, f"{folder}/report")
     return report
 
 
@@ -91,9 +93,12 @@ FROM (SELECT *, {ISO_DATE_SQL} AS d FROM history) WHERE d IS NOT NULL"""
 
 
 def read_history_valid(spark: SparkSession, base_dir: str) -> DataFrame:
-    """History rows whose date parses, typed; the count of dropped rows is observed."""
-    h = hist.read_history_valid(table(spark, base_dir, "history"), Observation("history_read"))
-    return h.select("Date", "Competitor", "models", "Quantity", "Total_Dollar_Amount")
+    """History rows whose date parses, typed, with the number of dropped rows written beside them."""
+    folder, dropped = new_run_dir(spark, "read_history_valid"), Observation("history_read")
+    h = hist.read_history_valid(table(spark, base_dir, "history"), dropped)
+    rows = stored(h.select("Date", "Competitor", "models", "Quantity", "Total_Dollar_Amount"), f"{folder}/rows")
+    write_counts(spark, f"{folder}/counts", dropped.get)
+    return rows
 
 
 READ_HISTORY_VALID_SQL = f"""
@@ -122,8 +127,9 @@ FROM (SELECT *, {ISO_DATE_SQL} AS d FROM history) WHERE d IS NOT NULL"""
 
 def period_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """The report columns of every validly dated history row, written as one output per period."""
-    report = report_projection(hist.read_history_valid(table(spark, base_dir, "history")))
-    write_period_report(report, new_run_dir(spark, "period_report"))
+    folder = new_run_dir(spark, "period_report")
+    report = stored(report_projection(hist.read_history_valid(table(spark, base_dir, "history"))), f"{folder}/rows")
+    write_period_report(report, f"{folder}/report")
     return report
 
 
@@ -159,29 +165,57 @@ def enrich_shipments(spark: SparkSession, base_dir: str) -> DataFrame:
     return enrich(standardize_shipments(t["shipments"]), t["model_catalog"], read_fx_rates(t["fx_rates"]))
 
 
+def _first_snapshot(spark: SparkSession, base_dir: str, folder: str) -> StoredHistory:
+    """The table ``history`` as the first snapshot of a stored history."""
+    return run.store_history(spark, f"{folder}/history", table(spark, base_dir, "history"))
+
+
+def _ingested(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ingest_workbooks(**tables(spark, base_dir, "workbook_files", "shipments"), flag_unreadable=True)
+
+
 def publish_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Enrich the newer rows without car makers, merge them into the history and publish snapshot and report."""
-    t = tables(spark, base_dir, "history", "shipments", "model_catalog", "fx_rates")
-    typed = hist.read_history_valid(t["history"])
-    new = incremental.split_increment(exclude_car_makers(standardize_shipments(t["shipments"])), typed)
+    """Add all shipments newer than the history, whatever folder they came from, and publish it."""
     folder = new_run_dir(spark, "publish_history")
-    enrich(new, t["model_catalog"], read_fx_rates(t["fx_rates"])).write.parquet(f"{folder}/batch")
-    batch = spark.read.parquet(f"{folder}/batch")
-    require_prices(batch)
-    return publish(batch, typed, folder).history
+    rows, lookups = standardize_shipments(table(spark, base_dir, "shipments")), tables(spark, base_dir, "model_catalog", "fx_rates")
+    return run.add_new_rows(_first_snapshot(spark, base_dir, folder), rows, lookups, f"{folder}/run").history.read()
 
 
 def incremental_history_run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The scheduled run end to end; returns the published history snapshot."""
-    t = tables(spark, base_dir, "workbook_files", "shipments", "history", "model_catalog", "fx_rates")
-    result = run.incremental_history_run(spark, t, new_run_dir(spark, "incremental_history_run"))
-    return result.published.history
+    """The scheduled run end to end; returns the published history."""
+    folder = new_run_dir(spark, "incremental_history_run")
+    rows, lookups = _ingested(spark, base_dir), tables(spark, base_dir, "model_catalog", "fx_rates")
+    return run.add_new_rows(_first_snapshot(spark, base_dir, folder), rows, lookups, f"{folder}/run").history.read()
 
 
 def first_history_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """The scheduled run's first start without a stored history; returns the history it publishes."""
-    t = tables(spark, base_dir, "workbook_files", "shipments", "model_catalog", "fx_rates")
-    return run.first_history_run(spark, t, new_run_dir(spark, "first_history_run")).published.history
+    folder = new_run_dir(spark, "first_history_run")
+    rows, lookups = _ingested(spark, base_dir), tables(spark, base_dir, "model_catalog", "fx_rates")
+    return run.add_new_rows(StoredHistory(spark, f"{folder}/history"), rows, lookups, f"{folder}/run").history.read()
+
+
+def replay_history_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The scheduled run, then a replay that enriches the last month afresh; returns the history after both."""
+    folder = new_run_dir(spark, "replay_history_run")
+    rows, lookups = _ingested(spark, base_dir), tables(spark, base_dir, "model_catalog", "fx_rates")
+    first = run.add_new_rows(_first_snapshot(spark, base_dir, folder), rows, lookups, f"{folder}/run").history
+    return run.replay_last_month(first, rows, lookups, f"{folder}/replay").history.read()
+
+
+def backfill_late_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The history with the shipments that landed after later-dated ones were published."""
+    folder = new_run_dir(spark, "backfill_late_rows")
+    rows, lookups = _ingested(spark, base_dir), tables(spark, base_dir, "model_catalog", "fx_rates")
+    return run.add_missing_rows(_first_snapshot(spark, base_dir, folder), rows, lookups, f"{folder}/run", late_only=True).history.read()
+
+
+def import_workbook_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The history with the lines of a folder of spreadsheet files, taken from their bytes, of any month."""
+    folder = new_run_dir(spark, "import_workbook_files")
+    rows = ingest_files(table(spark, base_dir, "workbook_contents").select("file_path", "modified_at", "content"), f"{folder}/files").rows
+    lookups = tables(spark, base_dir, "model_catalog", "fx_rates")
+    return run.add_missing_rows(_first_snapshot(spark, base_dir, folder), rows, lookups, f"{folder}/run").history.read()
 
 
 def relabel_history(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tariffline import schemas
 from tariffline.jobs.inputs import CAR_MAKER_SQL, ISO_DATE_SQL, SHIP_DATE_SQL, YEAR_FOLDER_SQL, table, tables
 from tariffline.operators import incremental, matching
 from tariffline.operators.filters import exclude_car_makers
 from tariffline.plans import load
 from tariffline.sources import catalog, suppliers, workbooks
+from tariffline.session import new_run_dir
 from tariffline.sources.history import read_history_valid
+from tariffline.sources.reports import write_counts
+from tariffline.sources.tables import stored
 
 
 def scan_year_folders(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -45,18 +49,39 @@ def translate_headers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 TRANSLATE_HEADERS_SQL = """
 WITH t(header, column_name) AS (VALUES
-  ('海关编码', 'HS_Code'), ('详细产品名称', 'Detailed_Description'), ('日期', 'Date'), ('印度进口商',
-  'Indian_Importer'), ('数量单位', 'Quantity_Units'), ('数量', 'Quantity'), ('美元总金额',
-  'Total_Dollar_Amount'), ('美元单价', 'USD_Unit_Price'), ('卢比总金额', 'Total_Rupees_Amount'), ('卢比单价',
-  'Rupees_Unit_Price'), ('成交外币金额', 'Trans_Amount_Foreign_Currency'), ('成交外币单价',
-  'Trans_Unit_Price_Foreign_Currency'), ('币种', 'Currency'), ('月度', 'Monthly'), ('国外出口商',
-  'Foreign_Exporter'), ('原产国', 'Origin_Country'), ('产销洲', 'Export_Continent'), ('印度目的港',
-  'Entry_Port'), ('国外装货港', 'Shipping_Port'), ('产品描述', 'Product_Description'), ('卢比总税费',
-  'Rupees_Total_Taxes'), ('关单号', 'Customer_Order_Number'), ('印度港口代码', 'Indian_Port_Code'), ('运输方式',
-  'Transport_Method'), ('报关行', 'Transport_Company'), ('报关行代码', 'Transport_Company_Code'), ('进口商地址',
-  'Importer_Address'), ('进口商邮编', 'Importer_Zip_Code'), ('进口商企业编码', 'Importer_Company_Code'),
-  ('进口商城市', 'Importer_City'), ('出口商地址', 'Exporter_Address'), ('合同号', 'Contract_No'), ('进出口',
-  'Import_Or_Export')),
+  ('海关编码', 'HS_Code'),
+  ('详细产品名称', 'Detailed_Description'),
+  ('日期', 'Date'),
+  ('印度进口商', 'Indian_Importer'),
+  ('数量单位', 'Quantity_Units'),
+  ('数量', 'Quantity'),
+  ('美元总金额', 'Total_Dollar_Amount'),
+  ('美元单价', 'USD_Unit_Price'),
+  ('卢比总金额', 'Total_Rupees_Amount'),
+  ('卢比单价', 'Rupees_Unit_Price'),
+  ('成交外币金额', 'Trans_Amount_Foreign_Currency'),
+  ('成交外币单价', 'Trans_Unit_Price_Foreign_Currency'),
+  ('币种', 'Currency'),
+  ('月度', 'Monthly'),
+  ('国外出口商', 'Foreign_Exporter'),
+  ('原产国', 'Origin_Country'),
+  ('产销洲', 'Export_Continent'),
+  ('印度目的港', 'Entry_Port'),
+  ('国外装货港', 'Shipping_Port'),
+  ('产品描述', 'Product_Description'),
+  ('卢比总税费', 'Rupees_Total_Taxes'),
+  ('关单号', 'Customer_Order_Number'),
+  ('印度港口代码', 'Indian_Port_Code'),
+  ('运输方式', 'Transport_Method'),
+  ('报关行', 'Transport_Company'),
+  ('报关行代码', 'Transport_Company_Code'),
+  ('进口商地址', 'Importer_Address'),
+  ('进口商邮编', 'Importer_Zip_Code'),
+  ('进口商企业编码', 'Importer_Company_Code'),
+  ('进口商城市', 'Importer_City'),
+  ('出口商地址', 'Exporter_Address'),
+  ('合同号', 'Contract_No'),
+  ('进出口', 'Import_Or_Export')),
 a(h) AS (VALUES
   ('海关编码'), ('详细产品名称'), ('日期'), ('印度进口商'), ('数量单位'), ('数量'), ('美元总金额'), ('美元单价'), ('卢比总金额'), ('卢比单价'),
   ('成交外币金额'), ('成交外币单价'), ('币种'), ('国外出口商'), ('产品描述'), ('进口商地址'), ('原产国')),
@@ -67,9 +92,13 @@ FROM cells c LEFT JOIN t ON t.header = trim(c.header)"""
 
 
 def ingest_workbooks(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The typed shipments table of the workbooks lying directly in a year folder."""
-    t = tables(spark, base_dir, "workbook_files", "shipments")
-    return workbooks.ingest_workbooks(t["workbook_files"], t["shipments"])
+    """The typed shipments table of the workbooks lying directly in a year folder, written with its counts."""
+    t, folder = tables(spark, base_dir, "workbook_files", "shipments"), new_run_dir(spark, "ingest_workbooks")
+    rows = stored(workbooks.ingest_workbooks(t["workbook_files"], t["shipments"], flag_unreadable=True), f"{folder}/shipments")
+    write_counts(spark, f"{folder}/counts", rows.agg(
+        F.count("*").alias("rows"), F.count_if("unreadable_date").alias("unreadable_date_rows"),
+        F.count_if(F.col("Date").isNull() & ~F.col("unreadable_date")).alias("undated_rows")).first().asDict())
+    return rows.drop("unreadable_date")
 
 
 INGEST_WORKBOOKS_SQL = f"""
@@ -85,9 +114,12 @@ WHERE {YEAR_FOLDER_SQL.format(col='source_file')}"""
 
 
 def load_new_batch(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Year-folder rows without car makers, dated strictly after the history's latest valid date."""
-    t = tables(spark, base_dir, "workbook_files", "shipments", "history")
-    return load.load_new_batch(t["workbook_files"], t["shipments"], t["history"]).new_rows
+    """Year-folder rows without car makers, dated after the history's latest valid date, written with what was skipped."""
+    t, folder = tables(spark, base_dir, "workbook_files", "shipments", "history"), new_run_dir(spark, "load_new_batch")
+    loaded = load.load_new_batch(t["workbook_files"], t["shipments"], t["history"])
+    rows = stored(loaded.new_rows, f"{folder}/new_rows")
+    write_counts(spark, f"{folder}/counts", loaded.counts.get)
+    return rows
 
 
 LOAD_NEW_BATCH_SQL = f"""
@@ -96,6 +128,12 @@ i AS ({INGEST_WORKBOOKS_SQL})
 SELECT i.* FROM i, h WHERE NOT {CAR_MAKER_SQL} AND (h.mark IS NULL OR i.Date > h.mark)"""
 
 
+def decode_workbooks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The lines of the landed spreadsheet files, read from their bytes; files that are no workbook are listed apart."""
+    files = table(spark, base_dir, "workbook_contents").select("file_path", "modified_at", "content")
+    return load.ingest_files(files, new_run_dir(spark, "decode_workbooks")).rows.select(*schemas.INGESTED_FIELDS)
+
+
 def late_rows_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per listed workbook, rows the load never picks up because they are dated too early."""
     t = tables(spark, base_dir, "workbook_files", "shipments", "history")

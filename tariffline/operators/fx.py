@@ -50,7 +50,8 @@ def convert_currency(df: DataFrame, daily_rates: DataFrame, on_missing: str = "n
            .drop("_rate_key", "_rate_date"))
     rate = F.col("rate")
     if on_missing == "raise":
-        rate = F.when(rate.isNull(), F.raise_error(F.lit("shipment date without an exchange rate"))
+        rate = F.when(rate.isNull(), F.raise_error(F.concat(
+            F.lit("no exchange rate for the shipment date "), F.coalesce(F.col(date_col).cast("string"), F.lit("(none)"))))
                       ).otherwise(rate)
     elif on_missing not in ("null", "carry"):
         raise ValueError("on_missing must be 'null', 'raise' or 'carry'")

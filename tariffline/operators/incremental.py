@@ -5,13 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tariffline.functions.dates import months_before, parse_iso_date
-
-
-def valid_history(history: DataFrame, date_col: str = "Date") -> DataFrame:
-    """History rows whose date parses as an ISO calendar date, with the date typed."""
-    return (history.withColumn(date_col, parse_iso_date(F.col(date_col)))
-            .where(F.col(date_col).isNotNull()))
+from tariffline import rules
+from tariffline.functions.dates import months_before
 
 
 def latest_date(df: DataFrame, date_col: str = "Date") -> Column:
@@ -22,7 +17,7 @@ def latest_date(df: DataFrame, date_col: str = "Date") -> Column:
 def split_increment(raw: DataFrame, history: DataFrame) -> DataFrame:
     """Rows dated strictly after the latest valid history date; all rows when there is none.
 
-    ``history`` must already be typed (see ``valid_history``). Rows dated on
+    ``history`` must already be typed (see ``read_history_valid``). Rows dated on
     or before the mark are never new, however late they arrived.
     """
     mark = latest_date(history)
@@ -63,6 +58,26 @@ def merge_history(history: DataFrame, *batches: DataFrame) -> DataFrame:
     return merged.dropDuplicates()
 
 
+def without_known(batch: DataFrame, history: DataFrame) -> DataFrame:
+    """The rows of ``batch`` that no row of ``history`` equals in every column of ``batch``.
+
+    ``''`` counts as null, since stored text may have lost the difference, and weight lines are compared
+    without their quantity, which is a median of the batch they came in.
+    """
+    def values(df: DataFrame) -> Column:
+        weight = F.coalesce(F.col("Quantity_Units").isin(list(rules.WEIGHT_UNITS)), F.lit(False))
+        fields = [F.when(~weight, F.col(c)) if c == "Quantity" else F.nullif(c, F.lit("")) if kind == "string" else F.col(c)
+                  for c, kind in batch.dtypes]
+        return F.struct(*(field.alias(f"f{i}") for i, field in enumerate(fields)))
+
+    def keyed(df: DataFrame) -> DataFrame:
+        return df.withColumn("_values", values(df)).withColumn("_hash", F.xxhash64("_values"))
+
+    stored = keyed(history).select(F.col("_hash").alias("_known_hash"), F.col("_values").alias("_known"))
+    same = (F.col("_hash") == F.col("_known_hash")) & F.col("_values").eqNullSafe(F.col("_known"))
+    return keyed(batch).join(stored, same, "left_anti").drop("_values", "_hash")
+
+
 def add_year_month(df: DataFrame, date_col: str = "Date") -> DataFrame:
     """Add ``Year`` and ``Month`` of the date (null for a null date)."""
     d = F.col(date_col)

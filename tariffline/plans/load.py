@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tariffline import rules
-from tariffline.functions.dates import parse_iso_date
+from tariffline.functions.dates import is_unreadable_date, parse_iso_date
 from tariffline.functions.text import is_car_maker
 from tariffline.operators.filters import exclude_car_makers
 from tariffline.operators.incremental import latest_date, split_increment
 from tariffline.sources.history import read_history_valid
-from tariffline.sources.excel import read_workbooks, workbook_files_of
-from tariffline.sources.workbooks import align_shipments, ingest_workbooks, workbook_flags
+from tariffline.sources.excel import decode_workbooks
+from tariffline.sources.reports import write_counts
+from tariffline.sources.tables import stored
+from tariffline.sources.workbooks import in_year_folder, ingest_workbooks, standardize_shipments
 
 
 @dataclass
@@ -79,14 +82,35 @@ def stage_counts(workbook_files: DataFrame, shipments: DataFrame, history: DataF
           ("raw_rows", "car_maker_rows", "new_rows", "skipped_rows", "undated_rows", "nonpositive_new_rows")])
 
 
-def ingest_landing_folder(spark, base: str, years=None, header_row: int | None = 8) -> DataFrame:
-    """Read the ``.xlsx`` workbooks lying directly in ``base/<year>/`` into typed shipments.
+@dataclass
+class IngestedFiles:
+    """Typed lines of landed files, the files that gave none because they are no workbook, and counts of both."""
+
+    rows: DataFrame
+    rejected: DataFrame
+    counts: DataFrame
+
+
+def ingest_files(files: DataFrame, folder: str, header_row: int | None = 8) -> IngestedFiles:
+    """Decode (path, landing time, bytes) rows once into the new folder ``folder`` and type their lines.
 
-    The same rules as the table-based ingest apply: year folders only,
-    strict dates, ``''`` for a null description and for the origin country
-    of workbooks without that column. ``loaded_at`` is the file time.
+    The lines follow the rules of the table-based ingest, except that every file is taken wherever it
+    lies. ``rejected`` has (source_file, loaded_at, problem); ``counts`` tells missing dates from unreadable ones.
     """
-    years = tuple(years or rules.YEAR_FOLDERS)
-    rows = read_workbooks(spark, f"{base.rstrip('/')}/{{{','.join(years)}}}/[!~]*.xlsx", header_row=header_row)
-    return align_shipments(rows.drop("headers"), workbook_flags(workbook_files_of(rows), years),
-                           keep=("loaded_at",))
+    spark = files.sparkSession
+    decoded = stored(decode_workbooks(files, header_row), f"{folder}/decoded")
+    lines = decoded.where("problem is null")
+    flag = is_unreadable_date("Date").alias("unreadable_date")
+    rows = stored(standardize_shipments(lines, keep=("loaded_at", flag)), f"{folder}/shipments")
+    rejected = stored(decoded.where("problem is not null").select("source_file", "loaded_at", "problem").coalesce(1), f"{folder}/rejected")
+    seen = rows.agg(F.count("*").alias("lines"), F.count_if("unreadable_date").alias("unreadable_date_lines"),
+                    F.count_if(F.col("Date").isNull() & ~F.col("unreadable_date")).alias("undated_lines")).first().asDict()
+    return IngestedFiles(rows, rejected, write_counts(spark, f"{folder}/counts", {**seen, "rejected_files": rejected.count()}))
+
+
+def ingest_landing_folder(spark: SparkSession, base: str, folder: str, years: Sequence[str] = rules.YEAR_FOLDERS,
+                          header_row: int | None = 8) -> IngestedFiles:
+    """``ingest_files`` of everything lying directly in ``base/<year>/``; ``loaded_at`` is the file time."""
+    files = spark.read.format("binaryFile").load(f"{base.rstrip('/')}/{{{','.join(years)}}}/*")
+    named = files.select(F.regexp_extract("path", r"([^/]+/[^/]+)$", 1).alias("file_path"), "modificationTime", "content")
+    return ingest_files(named.where(in_year_folder(F.col("file_path"), years)), folder, header_row)

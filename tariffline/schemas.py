@@ -16,6 +16,14 @@ ENRICHMENT_FIELDS = (
 # The twenty-five history columns.
 HISTORY_FIELDS = SHIPMENT_FIELDS + ENRICHMENT_FIELDS + ("Year", "Month")
 
+# Types of the history columns.
+HISTORY_TYPES = {
+    "HS_Code": "bigint", "Date": "date", "Quantity": "double", "Total_Dollar_Amount": "bigint",
+    "USD_Unit_Price": "bigint", "Total_Rupees_Amount": "bigint", "Rupees_Unit_Price": "bigint",
+    "Trans_Amount_Foreign_Currency": "double", "Trans_Unit_Price_Foreign_Currency": "double",
+    "Total_Euro_Amount": "bigint", "Euros_Unit_Price": "bigint", "Year": "int", "Month": "int",
+}  # all others are strings
+
 # Columns of the published period report, in order.
 REPORT_FIELDS = (
     "Year", "Month", "Competitor", "comp_types", "comp_family", "models", "Indian_Importer",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tariffline import rules, schemas
@@ -32,8 +32,14 @@ def write_period_report(report: DataFrame, path: str,
 
 
 def write_outliers(flagged: DataFrame, path: str) -> None:
-    """Write the flagged drift groups as one CSV file, replacing any earlier outlier file.
+    """Write the flagged drift groups as one CSV file in the new folder ``path``.
 
     One file is enough: there is at most one flagged row per competitor and model.
     """
-    (flagged.repartition(1).write.mode("overwrite").option("header", True).csv(path))
+    flagged.coalesce(1).write.option("header", True).csv(path)
+
+
+def write_counts(spark: SparkSession, path: str, counts: dict[str, int]) -> DataFrame:
+    """Write the numbers a run reports as one (measure, rows) row each; return them read back."""
+    spark.createDataFrame(list(counts.items()), "measure string, rows long").coalesce(1).write.parquet(path)
+    return spark.read.parquet(path)

@@ -8,3 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<base_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+
+
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to the new folder ``path`` and return it read back, so that it is computed once."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder lies at ``path``, in whatever file system the session can reach."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)

@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tariffline import rules, schemas
-from tariffline.functions.dates import parse_shipment_date
+from tariffline.functions.dates import is_unreadable_date, parse_shipment_date
 from tariffline.functions.text import trim_white
 
 
@@ -136,15 +136,19 @@ def align_shipments(shipments: DataFrame, flags: DataFrame, keep: Sequence[str]
     return rows.select(*cols, *keep)
 
 
-def ingest_workbooks(workbook_files: DataFrame, shipments: DataFrame,
-                     years: Sequence[str] = rules.YEAR_FOLDERS) -> DataFrame:
-    """The typed shipments table of every workbook lying directly in a year folder."""
-    return align_shipments(shipments, workbook_flags(workbook_files, years))
+def ingest_workbooks(workbook_files: DataFrame, shipments: DataFrame, years: Sequence[str] = rules.YEAR_FOLDERS,
+                     flag_unreadable: bool = False) -> DataFrame:
+    """The typed shipments table of every workbook lying directly in a year folder.
+
+    With ``flag_unreadable`` the column ``unreadable_date`` tells dates that name no calendar day from missing ones.
+    """
+    flag = [is_unreadable_date(shipments["Date"]).alias("unreadable_date")] if flag_unreadable else []
+    return align_shipments(shipments, workbook_flags(workbook_files, years), keep=flag)
 
 
-def standardize_shipments(shipments: DataFrame) -> DataFrame:
+def standardize_shipments(shipments: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Type a shipments table as it is, without the folder rule: parsed dates, ``''`` descriptions."""
     return shipments.select(
         *[parse_shipment_date("Date").alias("Date") if c == "Date"
           else F.coalesce(F.col(c), F.lit("")).alias(c) if c == "Detailed_Description"
-          else F.col(c) for c in schemas.INGESTED_FIELDS])
+          else F.col(c) for c in schemas.INGESTED_FIELDS], *keep)

@@ -1,6 +1,9 @@
 """The command line runs a job end to end and writes its result."""
 
+import json
+
 from tariffline.__main__ import available_jobs, main
+from tariffline.sources.snapshots import StoredHistory
 
 
 def test_lists_every_job():
@@ -18,9 +21,14 @@ def test_job_writes_its_result(spark, data_root, scratch_dir):
     assert spark.read.option("header", True).csv(csv_out).count() > 0
 
 
-def test_run_command(spark, data_root, scratch_dir, capsys):
-    import json
-    assert main(["run", "--data", f"{data_root}/odd", "--out", f"{scratch_dir}/run"]) == 0
-    printed = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
-    assert printed["counts"]["raw_rows"] > 0
-    assert spark.read.parquet(printed["history"]).count() > 0
+def test_a_stored_history_is_kept_up_to_date(spark, data_root, scratch_dir, capsys):
+    def call(*args):
+        assert main([*args, "--data", f"{data_root}/odd", "--history", f"{scratch_dir}/history"]) == 0
+        return json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+
+    assert call("store")["snapshot"] == 1
+    before = StoredHistory(spark, f"{scratch_dir}/history").read().count()
+    first = call("run", "--out", f"{scratch_dir}/new")
+    assert first["counts"]["raw_rows"] > first["counts"]["batch_rows"] >= first["counts"]["added_rows"] > 0
+    assert StoredHistory(spark, f"{scratch_dir}/history").read().count() == before + first["counts"]["added_rows"]
+    assert call("run", "--out", f"{scratch_dir}/late", "--mode", "late")["snapshot"] == 3

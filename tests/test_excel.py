@@ -2,11 +2,13 @@
 
 import os
 import zipfile
+from xml.etree import ElementTree as ET
 from xml.sax.saxutils import escape
 
 from pyspark.sql import functions as F
 
-from tariffline.sources.excel import read_workbooks, workbook_files_of
+from tariffline.plans.load import ingest_landing_folder
+from tariffline.sources.excel import _text, read_workbooks, workbook_files_of
 from tariffline.sources.workbooks import align_shipments, workbook_flags
 
 CT = ('<?xml version="1.0" encoding="UTF-8"?><Types xmlns="http://schemas.openxmlformats.org/package/2006/'
@@ -108,15 +110,36 @@ def test_header_row_detection(spark, scratch_dir):
     assert [(r["Detailed_Description"], r["Quantity_Units"]) for r in rows] == [("scroll zr144", "SET")]
 
 
-def test_landing_folder_ingest(spark, scratch_dir):
-    from tariffline.plans.load import ingest_landing_folder
+def test_landing_folder_lists_what_is_no_workbook(spark, scratch_dir):
     base = f"{scratch_dir}/landing"
-    write_xlsx(f"{base}/2024/a.xlsx", [HEAD, _row("screw comp", "2024/7/3", "NOS", 2, "Bitzer Works")])
+    write_xlsx(f"{base}/2024/a.xlsx", [HEAD, _row("screw comp", "2024/7/3", "NOS", 2, "Bitzer Works"), _row(None, "2024/7/45", "NOS", 2, None),
+                                       _row("", None, "NOS", 1, "")])
+    write_xlsx(f"{base}/2024/long.xlsx", [HEAD, *[_row(f"line {i}", "2024/7/3", "NOS", 2, "Danfoss") for i in range(300)]])
     write_xlsx(f"{base}/2020/old.xlsx", [HEAD, _row("old", "2020/7/3", "NOS", 2, "Bitzer Works")])
     write_xlsx(f"{base}/2024/archive/x.xlsx", [HEAD, _row("archived", "2024/7/3", "NOS", 2, "Bitzer Works")])
-    got = ingest_landing_folder(spark, base).collect()
-    assert [(r["source_file"], r["Detailed_Description"], r["Origin_Country"]) for r in got] == [
-        ("2024/a.xlsx", "screw comp", "")]
+    write_xlsx(f"{base}/2025/other.xlsx", [["Quarterly notes"], ["nothing of use"]])
+    with open(f"{base}/2024/long.xlsx", "rb") as fh:
+        whole = fh.read()
+    at = whole.index(b"<sheetData>") + 40_000  # inside the sheet, which is stored uncompressed
+    # deliberately damaged files, made up for the test
+    for name, content in {"cut.xlsx": whole[:2000], "flipped.xlsx": whole[:at] + b"<<<" + whole[at + 3:], "~$a.xlsx": b"\x06broker",
+                          "old.xls": b"\xd0\xcf\x11\xe0\xa1\xb1\x1a\xe1"}.items():
+        with open(f"{base}/2025/{name}", "wb") as fh:
+            fh.write(content)
+    got = ingest_landing_folder(spark, base, f"{scratch_dir}/run")
+    rows = {(r.source_file, r.Detailed_Description): r for r in got.rows.where("source_file <> '2024/long.xlsx'").collect()}
+    assert set(rows) == {("2024/a.xlsx", "screw comp"), ("2024/a.xlsx", "")}
+    assert rows["2024/a.xlsx", "screw comp"].Origin_Country == "" and got.rows.count() == 303
+    assert {r.source_file for r in got.rejected.collect()} == {
+        f"2025/{n}" for n in ("cut.xlsx", "flipped.xlsx", "~$a.xlsx", "old.xls", "other.xlsx")}
+    counts = {r.measure: r.rows for r in spark.read.parquet(f"{scratch_dir}/run/counts").collect()}
+    assert counts == {"lines": 303, "unreadable_date_lines": 1, "undated_lines": 1, "rejected_files": 5}
+
+
+def test_formatted_text_leaves_out_phonetic_guides():
+    ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    runs = ET.fromstring(f"<si {ns}><r><t>co</t></r><r><t>mp</t></r><rPh sb='0' eb='1'><t>guide</t></rPh></si>")
+    assert _text(runs) == "comp"
 
 
 def test_serial_number_dates(spark, scratch_dir):

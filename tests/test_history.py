@@ -187,27 +187,6 @@ def test_bucketed_median_across_bucket_edges(spark):
         assert len(got) == 3
 
 
-def test_append_to_history_writes_only_new_rows(spark, scratch_dir):
-    from tariffline.plans.publish import append_to_history
-    base = [(D(2024, 1, 5), "A", 1.0), (D(2024, 1, 5), "A", 1.0), (D(2024, 2, 1), "B", None)]
-    cols = "Date date, Competitor string, Quantity double"
-    full = lambda rows: spark.createDataFrame(rows, cols).select(
-        *[F.col(c) if c in ("Date", "Competitor", "Quantity") else F.lit(None).cast(t).alias(c)
-          for c, t in zip(schemas.HISTORY_FIELDS, _HISTORY_TYPES) if c not in ("Year", "Month")])
-    path = f"{scratch_dir}/hist"
-    append_to_history(full(base), path)
-    assert spark.read.parquet(path).count() == 2
-    appended = append_to_history(full([(D(2024, 2, 1), "B", None), (D(2024, 3, 1), "C", 2.0)]), path)
-    assert appended.count() == 1
-    stored = spark.read.parquet(path)
-    assert stored.count() == 3 and stored.distinct().count() == 3
-
-
-_HISTORY_TYPES = ["bigint", "string", "date", "string", "string", "double", "bigint", "bigint", "bigint", "bigint",
-                  "double", "double", "string", "string", "string", "string", "string", "bigint", "bigint",
-                  "string", "string", "string", "string", "int", "int"]
-
-
 def test_empty_snapshot_reads_back_empty(spark, data_root, scratch_dir):
     h = read_table(spark, f"{data_root}/odd", "history").limit(0)
     out = hist.write_history_snapshot(hist.history_snapshot(h), f"{scratch_dir}/empty")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tariffline import schemas
 from tariffline.plans.enrich import NOTEBOOK, EnrichOptions, enrich_shipments
-from tariffline.plans.run import incremental_history_run, notebook_full_rebuild
+from tariffline.plans.run import notebook_full_rebuild
 from tariffline.sources.fx import read_fx_rates
 from tariffline.sources.tables import read_table
 from tariffline.sources.workbooks import standardize_shipments
@@ -64,17 +64,6 @@ def test_enrichment_is_stable_under_repartitioning(spark, odd_tables):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_scheduled_run_and_rerun(spark, odd_tables, scratch_dir):
-    first = incremental_history_run(spark, odd_tables, f"{scratch_dir}/run1")
-    published = first.published.history
-    assert published.columns == list(schemas.HISTORY_FIELDS)
-    assert published.count() == published.distinct().count()
-    assert first.counts["raw_rows"] >= first.counts["car_maker_rows"]
-    again = dict(odd_tables, history=published.withColumn("Date", F.col("Date").cast("string")))
-    second = incremental_history_run(spark, again, f"{scratch_dir}/run2")
-    assert second.published.history.count() == published.count()
-
-
 def test_notebook_rebuild_makes_integers(spark, odd_tables):
     out = notebook_full_rebuild(odd_tables)
     types = dict(out.dtypes)
@@ -82,21 +71,6 @@ def test_notebook_rebuild_makes_integers(spark, odd_tables):
     assert out.where(F.col("Origin_Country") != "").count() == 0
 
 
-def test_scheduled_run_in_append_mode(spark, odd_tables, scratch_dir):
-    from tariffline.sources.history import history_snapshot, write_history_snapshot
-    store = f"{scratch_dir}/store"
-    seeded = write_history_snapshot(history_snapshot(odd_tables["history"]), store)
-    before = seeded.count()
-    tables = dict(odd_tables, history=spark.read.parquet(store))
-    first = incremental_history_run(spark, tables, f"{scratch_dir}/run1", history_path=store)
-    after = spark.read.parquet(store)
-    assert after.count() == after.distinct().count() > before
-    tables = dict(odd_tables, history=spark.read.parquet(store))
-    incremental_history_run(spark, tables, f"{scratch_dir}/run2", history_path=store)
-    assert spark.read.parquet(store).count() == after.count()
-    assert first.published.history.columns == list(schemas.HISTORY_FIELDS)
-
-
 def _formatted_plan(df):
     return _plan(df, "formatted")
 
