@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tariffline.operators.filters import catalog_companies
@@ -34,6 +38,34 @@ def _drops(rule, text, price):
     return F.coalesce(both | only_m | only_p, F.lit(False))
 
 
+def _joined(patterns: set[str]) -> list[str]:
+    """Patterns that find what any of the given ones finds; those that number or name groups stay alone."""
+    alone = {p for p in patterns if re.search(r"\\[1-9k]|\(\?<[^=!]", p)}
+    rest = sorted(patterns - alone)
+    return [*sorted(alone), *(["|".join(f"(?:{p})" for p in rest)] if rest else [])]
+
+
+def part_condition(catalog: DataFrame, text: Column, price: Column) -> tuple[list[str], Column]:
+    """The catalog's companies, and whether any rule of the row's company marks a spare part.
+
+    A company's patterns are joined into one per price limit and stand in the plan as constants, so each is
+    compiled once a task and not once a row. The rules come to the driver: they are part of the catalog sheet.
+    """
+    companies, condition = [], F.lit(False)
+    for company, found in company_part_rules(catalog).collect():
+        companies.append(company)
+        limits, hits = {r.m for r in found if not r.p}, []
+        if limits:
+            hits.append(price <= max(limits))
+        for limit in sorted({r.m for r in found if r.p}):
+            matches = [F.regexp_like(text, F.lit(p)) for p in _joined({r.p for r in found if r.p and r.m == limit})]
+            either = reduce(or_, matches)
+            hits.append((price < limit) & either if limit else either)
+        if hits:
+            condition = F.when(F.col("Competitor") == company, F.coalesce(reduce(or_, hits), F.lit(False))).otherwise(condition)
+    return companies, condition
+
+
 def flag_parts(df: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add ``_is_part``: true when any rule of the row's company marks it a spare part.
 
@@ -41,12 +73,9 @@ def flag_parts(df: DataFrame, catalog: DataFrame) -> DataFrame:
     case-sensitive regular expressions searched anywhere in the description;
     prices are the truncated EUR unit prices.
     """
-    rules_by_company = F.broadcast(company_part_rules(catalog))  # one row a company
     text = F.coalesce(F.col("Detailed_Description"), F.lit(""))
-    price = F.col("Euros_Unit_Price")
-    return (df.join(rules_by_company, "Competitor", "inner")
-            .withColumn("_is_part", F.exists("_rules", lambda r: _drops(r, text, price)))
-            .drop("_rules"))
+    companies, condition = part_condition(catalog, text, F.col("Euros_Unit_Price"))
+    return df.where(F.col("Competitor").isin(companies)).withColumn("_is_part", condition)
 
 
 def quarantine_parts(df: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -59,8 +88,8 @@ def quarantine_parts(df: DataFrame, catalog: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("Detailed_Description"), F.lit(""))
     price = F.col("Euros_Unit_Price")
     first = F.get(F.filter("_rules", lambda r: _drops(r, text, price)), 0)
-    return (df.join(rules_by_company, "Competitor", "inner").withColumn("_first", first)
-            .where(F.col("_first").isNotNull())
+    parts = flag_parts(df, catalog).where("_is_part").drop("_is_part")  # only these are tried rule by rule
+    return (parts.join(rules_by_company, "Competitor", "inner").withColumn("_first", first)
             .withColumns({"rule_order": F.col("_first")["order"], "parts_pattern": F.col("_first")["p"],
                           "min_price": F.col("_first")["m"]})
             .drop("_rules", "_first"))
