@@ -9,7 +9,7 @@ from tariffline.operators.monthly import monthly_totals, prepare_monthly_rows
 from tariffline.operators.fx import fill_daily_rates
 from tariffline.sources.workbooks import ingest_workbooks, standardize_shipments
 from tariffline.streaming.ingest import start_ingest
-from tariffline.streaming.monthly import start_monthly_totals
+from tariffline.streaming.monthly import read_monthly_totals, start_monthly_totals
 from tests.helpers import rows_of
 
 SHIP_SCHEMA = ("source_file string, loaded_at timestamp_ntz, HS_Code bigint, Detailed_Description string, "
@@ -88,7 +88,7 @@ def test_monthly_stream_counts_late_rows_once(spark, scratch_dir):
     _land(spark, inbox, batches[2], 2, days_old=30)  # a file far older than the newest one counts too
     start_monthly_totals(spark, inbox, schema, rates, out, ckpt).awaitTermination()
     start_monthly_totals(spark, inbox, schema, rates, out, ckpt).awaitTermination()
-    got = spark.read.parquet(out)
+    got = read_monthly_totals(spark, out)
     everything = standardize_shipments(spark.createDataFrame([r for b in batches for r in b], SHIP_SCHEMA))
     expected = monthly_totals(prepare_monthly_rows(everything, fill_daily_rates(rates)))
     assert rows_of(got, expected.columns) == rows_of(expected)
