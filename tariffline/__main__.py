@@ -24,13 +24,13 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
-from tariffline.jobs import cleaning, currency, drift, history, matching, quality, review, workbooks
+from tariffline.jobs import cleaning, currency, drift, history, market, matching, quality, review, workbooks
 from tariffline.plans import run
 from tariffline.sources.snapshots import StoredHistory
 from tariffline.sources.tables import read_table
 from tariffline.sources.workbooks import ingest_workbooks
 
-_MODULES = (workbooks, cleaning, currency, matching, history, drift, quality, review)
+_MODULES = (workbooks, cleaning, currency, matching, history, drift, quality, review, market)
 
 
 def available_jobs() -> dict:

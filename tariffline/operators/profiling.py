@@ -165,11 +165,10 @@ def competitor_year_share(df: DataFrame) -> DataFrame:
     return yearly.withColumn("share", _share(F.col("eur_total"), total))
 
 
-def year_over_year(history: DataFrame) -> DataFrame:
-    """EUR value per year, competitor and type beside that of the year before.
+def beside_previous_year(history: DataFrame, *columns: Column | str) -> DataFrame:
+    """(columns, Year, now, before): each row's EUR value in its own year and as the previous value of the next.
 
-    Every row counts in its own year and as the previous value of the next. For
-    the latest year only days up to the latest date's month and day count as
+    For the latest year only days up to the latest date's month and day count as
     previous. The first year has nothing to compare with and is left out.
     """
     bounds = history.select(F.struct(F.min("Date").alias("first"), F.max("Date").alias("last")).alias("b")).scalar()
@@ -179,10 +178,14 @@ def year_over_year(history: DataFrame) -> DataFrame:
     entry = lambda y, now, before: F.struct(y.cast("int").alias("Year"), now.alias("now"), before.alias("before"))
     eur, none = F.col("Total_Euro_Amount"), F.lit(0).cast("long")
     entries = F.array(entry(year, eur, none), F.when(compared, entry(year + 1, none, eur)))
+    return (history.select(*columns, F.explode(entries).alias("_e")).select("*", "_e.*").drop("_e")
+            .where(F.col("Year") > F.year(bounds["first"])))
+
+
+def year_over_year(history: DataFrame) -> DataFrame:
+    """EUR value per year, competitor and type beside that of the year before."""
     total, previous = F.col("eur_total"), F.col("eur_previous")
-    return (history.select("Competitor", "comp_types", F.explode(entries).alias("e"))
-            .where(F.col("e.Year") > F.year(bounds["first"]))
-            .groupBy(F.col("e.Year").alias("Year"), "Competitor", "comp_types")
-            .agg(F.sum("e.now").alias("eur_total"), F.sum("e.before").alias("eur_previous"))
+    return (beside_previous_year(history, "Competitor", "comp_types").groupBy("Year", "Competitor", "comp_types")
+            .agg(F.sum("now").alias("eur_total"), F.sum("before").alias("eur_previous"))
             .withColumn("change_eur", total - previous)
             .withColumn("growth", F.when(previous != 0, F.col("change_eur") / previous)))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tariffline.jobs import cleaning, currency, drift, history, matching, quality, review, workbooks
+from tariffline.jobs import cleaning, currency, drift, history, market, matching, quality, review, workbooks
 from tests.helpers import duck_rows, rows_of
 
 CASES = [
@@ -68,6 +68,10 @@ CASES = [
     (quality.unmatched_descriptions, quality.UNMATCHED_DESCRIPTIONS_SQL),
     (quality.value_shares, quality.VALUE_SHARES_SQL),
     (workbooks.workbook_missing_columns, workbooks.WORKBOOK_MISSING_COLUMNS_SQL),
+    (market.check_exporter_rules, market.CHECK_EXPORTER_RULES_SQL),
+    (market.competitor_price_change, market.COMPETITOR_PRICE_CHANGE_SQL),
+    (market.suggest_catalog_codes, market.SUGGEST_CATALOG_CODES_SQL),
+    (market.supplier_switching, market.SUPPLIER_SWITCHING_SQL),
     (review.parts_quarantine, review.PARTS_QUARANTINE_SQL),
     (review.monthly_type_mix, review.MONTHLY_TYPE_MIX_SQL),
     (review.importer_concentration, review.IMPORTER_CONCENTRATION_SQL),
