@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tariffline import rules, schemas
 from tariffline.functions.text import competitor
-from tariffline.jobs.inputs import CAR_MAKER_SQL, COMPETITOR_SQL, ISO_DATE_SQL, table
+from tariffline.jobs.inputs import CAR_MAKER_SQL, COMPETITOR_SQL, ISO_DATE_SQL, table, tables
 from tariffline.operators import filters, profiling
+from tariffline.plans.account import account_for_lines as account
+from tariffline.session import new_run_dir
 from tariffline.sources.history import read_history_valid
 
 
@@ -249,3 +251,9 @@ SPLIT_AT_DATE_SQL = f"""
 WITH h AS (SELECT {ISO_DATE_SQL} AS Date, Detailed_Description, models FROM history)
 SELECT CASE WHEN Date < DATE '2024-07-30' THEN 'before' ELSE 'after' END AS side, Date, Detailed_Description
 FROM h WHERE models = 'CSH' AND Date IS NOT NULL AND Date <> DATE '2024-07-30'"""
+
+
+def account_for_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What becomes of every landed line on its way into a first history, per workbook, with its USD value."""
+    t = tables(spark, base_dir, "workbook_files", "shipments", "model_catalog", "fx_rates")
+    return account(*t.values(), new_run_dir(spark, "account_for_lines"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tariffline import rules
@@ -23,15 +23,20 @@ def drop_nonpositive_quantity(df: DataFrame, col: str = "Quantity") -> DataFrame
     return df.where(q.isNull() | (q > 0))
 
 
-def drop_low_unit_price(df: DataFrame, floor: float = rules.PRICE_FLOOR_EUR,
-                        exempt_units: Sequence[str] = rules.PRICE_FLOOR_EXEMPT_UNITS) -> DataFrame:
-    """Drop lines whose EUR unit price is at most ``floor`` unless their unit is exempt.
+def is_low_unit_price(floor: float = rules.PRICE_FLOOR_EUR,
+                      exempt_units: Sequence[str] = rules.PRICE_FLOOR_EXEMPT_UNITS) -> Column:
+    """True for lines whose EUR unit price is at most ``floor`` unless their unit is exempt.
 
-    A null price is kept; a null unit is not exempt; units compare exactly.
+    A null price is not low; a null unit is not exempt; units compare exactly.
     """
-    price, unit = F.col("Euros_Unit_Price"), F.col("Quantity_Units")
-    keep = F.coalesce(price > floor, F.lit(True)) | F.coalesce(unit.isin(list(exempt_units)), F.lit(False))
-    return df.where(keep)
+    exempt = F.coalesce(F.col("Quantity_Units").isin(list(exempt_units)), F.lit(False))
+    return F.coalesce(F.col("Euros_Unit_Price") <= floor, F.lit(False)) & ~exempt
+
+
+def drop_low_unit_price(df: DataFrame, floor: float = rules.PRICE_FLOOR_EUR,
+                        exempt_units: Sequence[str] = rules.PRICE_FLOOR_EXEMPT_UNITS) -> DataFrame:
+    """Drop lines with a low EUR unit price, see ``is_low_unit_price``."""
+    return df.where(~is_low_unit_price(floor, exempt_units))
 
 
 def catalog_companies(catalog: DataFrame) -> DataFrame:

@@ -79,8 +79,9 @@ def join_bitzer_tokens(df: DataFrame) -> DataFrame:
 
 
 def enrich_shipments(batch: DataFrame, catalog: DataFrame, rates: DataFrame,
-                     options: EnrichOptions = EnrichOptions(), words: DataFrame | None = None) -> DataFrame:
-    """Enrich a typed shipment batch into the 23 history columns (without Year and Month).
+                     options: EnrichOptions = EnrichOptions(), words: DataFrame | None = None,
+                     keep: Sequence[str] = ()) -> DataFrame:
+    """Enrich a typed shipment batch into the 23 history columns (without Year and Month), after ``keep``.
 
     ``rates`` are the published working-day rates (``rate_date`` date, ``rate``);
     ``words`` is the dictionary the token matcher skips.
@@ -109,11 +110,11 @@ def enrich_shipments(batch: DataFrame, catalog: DataFrame, rates: DataFrame,
         # the later plans short and lets a lost executor resume from the files.
         spark = df.sparkSession
         path = new_run_dir(spark, "enrich")
-        df.select(*schemas.SHIPMENT_FIELDS, *schemas.ENRICHMENT_FIELDS).write.parquet(path)
+        df.select(*keep, *schemas.SHIPMENT_FIELDS, *schemas.ENRICHMENT_FIELDS).write.parquet(path)
         df = spark.read.parquet(path)
     df = impute_weight_quantities(df, approximate=options.approximate_median)
     df = drop_low_unit_price(df, exempt_units=options.exempt_units)
-    out = df.select(*schemas.SHIPMENT_FIELDS, *schemas.ENRICHMENT_FIELDS)
+    out = df.select(*keep, *schemas.SHIPMENT_FIELDS, *schemas.ENRICHMENT_FIELDS)
     if options.floats_to_ints:
         out = floats_to_ints(out)
     return out
