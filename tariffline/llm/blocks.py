@@ -7,12 +7,16 @@ probability of about 3e-8.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 SLICE_BYTES = 4 << 20
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+_LONG = 200  # bytes from which on a polynomial hash could meet regular texts that it can't tell apart
 _SEGMENT = 1 << 17
 _BASE = 0x9E3779B97F4A7C15 | 1
 _MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -61,6 +65,15 @@ def byte_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
             at = stop
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Let Spark hand texts to Python in batches of 8 MB, unless the session has a limit other than the default.
+
+    A batch is held several times over, by Spark and by Python, in every task of an executor.
+    """
+    if spark.conf.get(_BATCH_LIMIT).rstrip("b") == str(64 << 20):
+        spark.conf.set(_BATCH_LIMIT, str(8 << 20))
+
+
 class TextBlock:
     """The bytes of a string column, with where each text begins; a null is an empty text."""
 
@@ -94,7 +107,6 @@ class TextBlock:
             base = starts[at]
             stop = int(np.searchsorted(ends, base + _SEGMENT, "right"))
             if stop <= at:  # one word longer than a segment
-                out[at] = self._long_hash(base, ends[at], codes)
                 at += 1
                 continue
             values = codes[self.data[base:ends[stop - 1]]]
@@ -103,14 +115,15 @@ class TextBlock:
             low, high = starts[at:stop] - base, ends[at:stop] - base
             out[at:stop] = (total[high] - total[low]) * _INVERSE[low]
             at = stop
+        for i in np.flatnonzero(ends - starts > _LONG).tolist():
+            out[i] = self._long_hash(starts[i], ends[i], codes)
         return mixed(out)
 
-    def _long_hash(self, start: int, end: int, codes: np.ndarray) -> np.uint64:
-        total = 0
+    def _long_hash(self, start: int, end: int, codes: np.ndarray) -> int:
+        digest = blake2b(digest_size=8)
         for low in range(start, end, _SEGMENT):
-            values = codes[self.data[low:min(end, low + _SEGMENT)]]
-            total = (total * 31 + int(np.sum(values * _POWER[:len(values)], dtype=np.uint64)) + 7) % (1 << 64)
-        return np.uint64(total)
+            digest.update(codes[self.data[low:min(end, low + _SEGMENT)]].tobytes())
+        return int.from_bytes(digest.digest(), "little")
 
 
 def ngrams(words: np.ndarray, n: int) -> np.ndarray:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tariffline.llm.blocks import TextBlock, byte_slices
+from tariffline.llm.blocks import TextBlock, bound_batches, byte_slices
 
 SAMPLE_ROWS = 2_000
 UNKNOWN = "und"
@@ -58,6 +58,7 @@ def train(docs: DataFrame, chosen: Column, sample_rows: int = SAMPLE_ROWS) -> La
     About ``sample_rows`` rows of each language, picked by a hash of the text, are read; only their
     summed counts reach the driver. Without such rows the model knows no language.
     """
+    bound_batches(docs.sparkSession)
     known = docs.where(chosen & F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text")
     sizes = known.groupBy("lang").agg(F.count("*").alias("n"))  # one row a language
     sample = (known.join(F.broadcast(sizes), "lang")

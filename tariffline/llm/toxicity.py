@@ -16,11 +16,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tariffline.llm.blocks import ALPHANUMERIC, FOLDED, TextBlock, byte_slices, mixed, ngrams
+from tariffline.llm.blocks import ALPHANUMERIC, FOLDED, TextBlock, bound_batches, byte_slices, mixed, ngrams
+from tariffline.session import new_run_dir
+from tariffline.sources.tables import stored
 
 SAMPLE_ROWS = 12_000
 BEGINNINGS = (4, 5, 6, 7)
+LEAST_TEXTS = 3
 _SIEVE = (1 << 20) - 1
+_LOW_BITS = np.uint64((1 << 24) - 1)
 _SLICE_BYTES = 1 << 20  # a word has seven features of sixteen bytes
 
 
@@ -72,15 +76,16 @@ def train(labelled: DataFrame, docs: DataFrame, sample_rows: int = SAMPLE_ROWS)
     """
     chosen = (labelled.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", "toxic")
               .orderBy(F.xxhash64("doc_id"), "toxic").limit(sample_rows))
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    spark = docs.sparkSession
+    bound_batches(spark)
+    rows = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", "text"),
+                  new_run_dir(spark, "toxicity-sample"))
+    common = spark.sparkContext.broadcast(_common_bits(rows))
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in byte_slices(batches, target=_SLICE_BYTES):
-            hashes, texts = features(TextBlock(part.column("text")))
-            bounds = np.searchsorted(texts[order := np.argsort(texts, kind="stable")], np.arange(len(part) + 1))
-            found = [np.unique(hashes[order[a:b]]).tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
-            yield pa.RecordBatch.from_arrays([part.column("toxic").cast(pa.int32()), pa.array(found, pa.binary())],
-                                             names=["toxic", "features"])
+        for labels, texts in _features_by_text(batches):
+            found = [x[_marked(common.value, x)].tobytes() for x in texts]
+            yield pa.RecordBatch.from_arrays([labels.cast(pa.int32()), pa.array(found, pa.binary())], names=["toxic", "features"])
 
     def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         labels, found = [], []
@@ -103,13 +108,43 @@ def train(labelled: DataFrame, docs: DataFrame, sample_rows: int = SAMPLE_ROWS)
     return ToxicityModel(keys[:-1], weights[:-1], float(weights[-1]))
 
 
+def _features_by_text(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
+    """The labels of some texts, and each one's distinct features."""
+    for part in byte_slices(batches, target=_SLICE_BYTES):
+        hashes, texts = features(TextBlock(part.column("text")))
+        bounds = np.searchsorted(texts[order := np.argsort(texts, kind="stable")], np.arange(len(part) + 1))
+        yield part.column("toxic"), [np.unique(hashes[order[a:b]]) for a, b in zip(bounds[:-1], bounds[1:])]
+
+
+def _common_bits(rows: DataFrame) -> np.ndarray:
+    """A bit for each value of a feature's low bits, set if enough texts have such a feature.
+
+    Most features are in one text only. Without them the rest is small enough for one task.
+    """
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, texts in _features_by_text(batches):
+            low, n = np.unique(np.concatenate([np.unique(x & _LOW_BITS) for x in texts]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(low.view(np.int64)).cast(pa.int32()), pa.array(n)], names=["low", "texts"])
+
+    counted = rows.mapInArrow(count, "low int, texts long").groupBy("low").agg(F.sum("texts").alias("texts"))
+    words = (counted.where(F.col("texts") >= LEAST_TEXTS).groupBy(F.shiftright("low", 5).alias("word"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, low & 31)")).alias("bits")).toArrow())  # at most 2 ** 19 rows
+    bits = np.zeros((int(_LOW_BITS) + 1) >> 5, np.uint32)
+    bits[np.asarray(words["word"])] = np.asarray(words["bits"]).astype(np.uint32)
+    return bits
+
+
+def _marked(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    low = (hashes & _LOW_BITS).astype(np.uint32)
+    return (bits[low >> np.uint32(5)] >> (low & np.uint32(31))) & np.uint32(1) == 1
+
+
 def ftrl(found: list[np.ndarray], labels: list[int], passes: int = 12, rate: float = 5.0, l1: float = 5.0,
-         l2: float = 0.0, least_texts: int = 3) -> tuple[np.ndarray, np.ndarray]:
+         l2: float = 0.0, least_texts: int = LEAST_TEXTS) -> tuple[np.ndarray, np.ndarray]:
     """Non-zero weights by sorted feature; the last pair is the intercept.
 
     Features in fewer than ``least_texts`` texts are left out, since they say nothing about others.
     """
-    found = _without_rare(found, least_texts)
     keys, texts = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
     keys = keys[texts >= least_texts]
     rows = []
@@ -135,15 +170,6 @@ def ftrl(found: list[np.ndarray], labels: list[int], passes: int = 12, rate: flo
     return np.append(keys[used], np.uint64(0)), np.append(w[used], intercept)
 
 
-def _without_rare(found: list[np.ndarray], least_texts: int) -> list[np.ndarray]:
-    """Drop most features of too few texts by counting texts per low bits, before the exact count needs memory."""
-    texts = np.zeros(1 << 24, np.uint32)
-    low = np.uint64(len(texts) - 1)
-    for x in found:
-        texts[x & low] += 1  # at least the texts of any feature with these bits
-    return [x[texts[x & low] >= least_texts] for x in found]
-
-
 def _weights(z: np.ndarray, n: np.ndarray, rate: float, l1: float, l2: float) -> np.ndarray:
     return -np.sign(z) * np.maximum(0, np.abs(z) - l1) / ((1 + np.sqrt(n)) / rate + l2)
 

@@ -39,6 +39,18 @@ def test_pieces_encode_like_whole_texts(name):
     assert [ids[a:b].tolist() for a, b in zip(offsets[:-1], offsets[1:])] == [e.ids for e in expected]
 
 
+def test_regular_long_pieces_keep_their_own_ids():
+    # a sequence of a and b and its complement, which polynomial hashes of 64 bits can't tell apart
+    signs = [bin(i).count("1") % 2 for i in range(4096)]
+    texts = ["".join("ab"[s ^ k] for s in signs[:n]) for n in (1024, 2048, 4096) for k in (0, 1)]
+    from tokenizers import Tokenizer
+
+    definition = tokenizer_json(default_tokenizer("word_bpe_49k.json"))
+    ids, offsets = TextEncoder(definition).encode(TextBlock(pa.array(texts)))
+    expected = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
+    assert [ids[a:b].tolist() for a, b in zip(offsets[:-1], offsets[1:])] == [e.ids for e in expected]
+
+
 def test_counts_cover_every_row(docs):
     found = count_tokens(docs, tokenizer_json(default_tokenizer("byte_bpe_50k.json"))).collect()
     assert len(found) == len(ODD_TEXTS) + 2
