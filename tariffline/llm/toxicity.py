@@ -97,6 +97,8 @@ def train(labelled: DataFrame, docs: DataFrame, sample_rows: int = SAMPLE_ROWS)
             values = np.frombuffer(data or b"", np.uint64, int(bounds[-1]))
             found += [values[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
         keys, weights = ftrl(found, labels)
+        found.clear()
+        pa.default_memory_pool().release_unused()
         yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(weights)], names=["feature", "weight"])
 
     # The sample is bounded, so one task can go through it in order.
@@ -147,17 +149,21 @@ def ftrl(found: list[np.ndarray], labels: list[int], passes: int = 12, rate: flo
     """
     keys, texts = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
     keys = keys[texts >= least_texts]
-    rows = []
-    for x in found:
-        place = np.minimum(np.searchsorted(keys, x), max(0, len(keys) - 1))
-        rows.append(place[keys[place] == x] if len(keys) else place[:0])
-    order = np.random.default_rng(0).permutation(sorted(range(len(rows)), key=lambda i: (len(found[i]), found[i].tobytes()[:64])))
+    bounds = np.concatenate([[0], np.cumsum([len(x) for x in found], dtype=np.int64)])
+    places = np.empty(bounds[-1], np.int32)  # one array, whose memory the worker gives back as a whole
+    ends = bounds[:-1].copy()
+    for i, x in enumerate(found if len(keys) else ()):
+        place = np.minimum(np.searchsorted(keys, x), len(keys) - 1)
+        place = place[keys[place] == x]
+        ends[i] += len(place)
+        places[bounds[i]:ends[i]] = place
+    order = np.random.default_rng(0).permutation(sorted(range(len(found)), key=lambda i: (len(found[i]), found[i][:8].tobytes())))
     z, n = np.zeros(len(keys)), np.zeros(len(keys))
     toxic = np.clip(np.mean(labels), 1e-3, 1 - 1e-3) if labels else 1e-9
     intercept, seen = np.log(toxic / (1 - toxic)), 1.0
     for _ in range(passes):
         for i in order:
-            own = rows[i]
+            own = places[bounds[i]:ends[i]]
             w = _weights(z[own], n[own], rate, l1, l2)
             error = 1 / (1 + np.exp(-np.clip(w.sum() + intercept, -50, 50))) - (labels[i] > 0)
             change = (np.sqrt(n[own] + error * error) - np.sqrt(n[own])) / rate
