@@ -6,7 +6,9 @@ Each stage reads what the one before kept. ``run`` writes every stage's rows to
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tariffline.llm import decontaminate, language, toxicity
@@ -21,18 +23,27 @@ LEAST_LANGUAGE_SCORE = 0.5
 TOXIC_SCORE = 0.7
 
 
+def passing(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], condition: Column) -> DataFrame:
+    """The rows of ``docs`` whose judged form meets ``condition``, repeated rows and null ids included.
+
+    Columns other than doc_id and text step aside meanwhile, so that none clashes with what ``judge`` adds.
+    """
+    names = [c if c in ("doc_id", "text") else f"column_{i}" for i, c in enumerate(docs.columns)]
+    return judge(docs.toDF(*names)).where(condition).select(names).toDF(*docs.columns)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter and those that no learned language explains better than all others."""
-    judged = language.identify(docs, language.train(docs, F.lit(True)))
+    model = language.train(docs, F.lit(True))
     known = (F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
-    return judged.where(known).select(docs.columns)
+    return passing(docs, lambda rows: language.identify(rows, model), known)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that score as toxic under a model of the labelled ones."""
     labels = read_table(spark, sf_dir, "labels").where(fold(3) != 1)
-    return (toxicity.score_toxicity(docs, toxicity.train(labels, docs))
-            .where(F.col("toxicity") < TOXIC_SCORE).select(docs.columns))
+    model = toxicity.train(labels, docs)
+    return passing(docs, lambda rows: toxicity.score_toxicity(rows, model), F.col("toxicity") < TOXIC_SCORE)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,8 +53,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold ten or more words in a row, or all words, of a benchmark item."""
-    found = decontaminate.find_matches(docs, read_table(spark, sf_dir, "benchmark"))
-    return found.where(F.size("matches") == 0).select(docs.columns)
+    items = read_table(spark, sf_dir, "benchmark")
+    return passing(docs, lambda rows: decontaminate.find_matches(rows, items), F.size("matches") == 0)
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
