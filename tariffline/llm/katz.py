@@ -3,8 +3,11 @@
 Counts are Good-Turing discounted, and what a context's discounts set free is spread over the words
 not seen after it in proportion to their own probability, so every context's probabilities add up to
 one. A word's occurrences are joined with their counts bucket by bucket: occurrences travel as packed
-arrays, and each bucket holds all pairs of its contexts. It stores its part of the model as a table
-and scores its occurrences with it.
+arrays, and each bucket holds all pairs of its contexts, or of its share of a frequent one.
+
+Discounts are known only once all pairs are counted. So each bucket first stores its part of the model,
+what each text's score holds besides discounts, and the tokens that back off with their contexts. The
+discounts, estimated once over all buckets, then complete the scores from these tables.
 """
 
 from __future__ import annotations
@@ -26,6 +29,8 @@ PART_PAIRS = 400_000
 KNOWN_WORDS = 1 << 20
 DISCOUNTED = 5
 BEGIN, END = np.uint64(1), np.uint64(2)
+_ALL = np.uint64(0)  # stands for all contexts together
+_SUMMARY = DISCOUNTED + 3
 _SLICE_BYTES = 4 << 20
 _ARRAYS = ("contexts", "runs", "words", "counts", "texts", "slices", "sums")
 
@@ -94,27 +99,25 @@ def _messages(rows: list[tuple], id_type: pa.DataType) -> pa.RecordBatch:
                                       names=["slice", "bucket", "kind", "ids", *_ARRAYS])
 
 
-def count_words(docs: DataFrame, buckets: int) -> DataFrame:
+def count_words(docs: DataFrame) -> DataFrame:
     """(word, count) of every distinct token of the rows where ``trains`` holds; words are given by their hashes."""
-    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in byte_slices(batches, target=_SLICE_BYTES):
-            words, counts = np.unique(tokens_of(TextBlock(part.filter(part.column("trains")).column("text")))[0], return_counts=True)
-            bucket = words % np.uint64(buckets)
-            order = np.argsort(bucket, kind="stable")
-            bounds = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
-            own = [order[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(range(buckets), pa.int64()), pa.array([words[o].tobytes() for o in own], pa.binary()),
-                 pa.array([counts[o].astype(np.uint32).tobytes() for o in own], pa.binary())], names=["bucket", "words", "counts"])
+    def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        words, which = np.unique(np.concatenate([w for w, _ in parts]), return_inverse=True)
+        counts = np.bincount(which, np.concatenate([n for _, n in parts]), len(words)).astype(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], names=["word", "count"])
 
-    def add(table: pa.Table) -> pa.Table:
-        words = np.concatenate([np.frombuffer(x, np.uint64) for x in table["words"].to_pylist()])
-        counts = np.concatenate([np.frombuffer(x, np.uint32) for x in table["counts"].to_pylist()])
-        words, which = np.unique(words, return_inverse=True)
-        return pa.table({"word": words.view(np.int64), "count": np.bincount(which, counts, len(words)).astype(np.int64)})
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts: list[tuple[np.ndarray, np.ndarray]] = []
+        for part in byte_slices(batches, target=_SLICE_BYTES):
+            parts.append(np.unique(tokens_of(TextBlock(part.column("text")))[0], return_counts=True))
+            if sum(len(words) for words, _ in parts) > KNOWN_WORDS:
+                yield merged(parts)
+                parts = []
+        if parts:
+            yield merged(parts)
 
-    return (docs.select("text", "trains").mapInArrow(ask, "bucket long, words binary, counts binary")
-            .groupBy("bucket").applyInArrow(add, "word long, count long"))
+    return (docs.where("trains").select("text").mapInArrow(count, "word long, count long")
+            .groupBy("word").agg(F.sum("count").alias("count")))
 
 
 def word_statistics(words: DataFrame, buckets: int) -> WordStatistics:
@@ -146,8 +149,12 @@ def word_statistics(words: DataFrame, buckets: int) -> WordStatistics:
 
 
 def _home(contexts: np.ndarray, words: np.ndarray, stats: WordStatistics, buckets: int) -> np.ndarray:
-    """The bucket of each pair: that of its context, or of both words for a very frequent context."""
-    key = np.where(_places(stats.wide, contexts) >= 0, mixed(contexts * np.uint64(3) + words), contexts)
+    """The bucket of each pair: that of its context; a frequent context has as many buckets as it fills."""
+    place = _places(stats.wide, contexts)
+    wide = np.flatnonzero(place >= 0)
+    shares = 1 + stats.wide_totals[place[wide]] * 4 * buckets // max(1, stats.tokens)
+    key = contexts % np.uint64(buckets)
+    key[wide] += mixed(contexts[wide] * np.uint64(3) + words[wide]) % shares.astype(np.uint64)
     return (key % np.uint64(buckets)).astype(np.int64)
 
 
@@ -169,21 +176,21 @@ def _groups(key: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         yield int(key[order[a]]), order[a:b]
 
 
-def score_texts(docs: DataFrame, trains: Column) -> DataFrame:
+def score_texts(docs: DataFrame, trains: Column, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) of every row's whole text.
 
     The model learns from the rows where ``trains`` holds (null: not). ``score`` is the sum of the
     tokens' log10 probabilities, where a text's words (split at white space, A-Z lower-cased) are
     followed by an end; ``base_score`` is that of add-half word frequencies, and ``n_known`` the
     number of tokens that occur in training. A null text is empty: one token. Repeated rows and null
-    ids are scored like others. Without training rows all words are equally unseen. Discounts are
-    estimated for each part of the contexts, which has some hundred thousand pairs or, in small tables, all.
+    ids are scored like others. Without training rows all words are equally unseen. Scores don't depend
+    on how the rows are dealt to tasks or on ``bucket_bytes``, the text bytes a bucket stands for, but for rounding.
     """
     spark = docs.sparkSession
     rows = docs.select("doc_id", "text", F.coalesce(trains, F.lit(False)).alias("trains"))
     id_type, folder = docs.schema["doc_id"].dataType.simpleString(), new_run_dir(spark, "katz")
-    buckets = int(1 + (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES)
-    count_words(rows, buckets).write.parquet(f"{folder}/words")
+    buckets = int(1 + (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // bucket_bytes)
+    count_words(rows).write.parquet(f"{folder}/words")
     stats = word_statistics(spark.read.parquet(f"{folder}/words"), buckets)
     shared = spark.sparkContext.broadcast(stats)
     message = f"slice long, bucket long, kind string, ids array<{id_type}>, " + ", ".join(f"{a} binary" for a in _ARRAYS)
@@ -264,7 +271,25 @@ def score_texts(docs: DataFrame, trains: Column) -> DataFrame:
     (rows.mapInArrow(ask, message).union(counted).groupBy("bucket").applyInArrow(score, message)
      .write.partitionBy("kind").parquet(path))
     scored = spark.read.schema(message).parquet(path)
-    weights = _wide_weights(scored.where("kind = 'wide'"), stats)
+    factors, weights = shared_weights(scored.where("kind = 'shared'"), stats.wide)
+
+    def settle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add the discounts and back-off weights to the texts' scores."""
+        for batch in batches:
+            out = []
+            for r in batch.to_pylist():
+                texts = np.frombuffer(r["texts"], np.uint32)
+                if r["kind"] == "scores":
+                    grades = _values(r["counts"], "u4").reshape(-1, DISCOUNTED)
+                    out.append(_row(r["slice"], 0, "scores", texts=texts, sums=np.frombuffer(r["sums"], float) + grades @ np.log10(factors[1:])))
+                    continue
+                weight = backoff_weights(np.frombuffer(r["sums"], float).reshape(-1, _SUMMARY), factors)
+                places = _places(shared.value.wide, np.frombuffer(r["contexts"], np.uint64))
+                weight = np.where(places >= 0, weights[places], weight)[np.frombuffer(r["words"], np.uint32)]
+                for number, own in _groups(np.frombuffer(r["slices"], np.int64)):
+                    own_texts, which = np.unique(texts[own], return_inverse=True)
+                    out.append(_row(number, 0, "scores", texts=own_texts, sums=np.bincount(which, weight[own])))
+            yield _messages(out, batch.schema.field("ids").type.value_type)
 
     def combine(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
@@ -277,25 +302,49 @@ def score_texts(docs: DataFrame, trains: Column) -> DataFrame:
                 base[texts] += more[0]
                 known[texts] += more[1]
             elif r["kind"] == "scores":
-                total[np.frombuffer(r["texts"], np.uint32)] += np.frombuffer(r["sums"], np.float32)
-            elif r["kind"] == "unseen":
-                place = np.searchsorted(stats_wide, np.frombuffer(r["contexts"], np.uint64))
-                np.add.at(total, np.frombuffer(r["texts"], np.uint32), weights[place])
+                total[np.frombuffer(r["texts"], np.uint32)] += np.frombuffer(r["sums"], float)
         return pa.table({"doc_id": pa.array(head["ids"], table.schema.field("ids").type.value_type),
                          "n_tokens": tokens.astype(np.int64), "n_known": known.astype(np.int64),
                          "train_tokens": np.full(len(base), trained), "base_score": base, "score": total})
 
-    stats_wide, trained = stats.wide, stats.tokens
-    return (scored.where("kind in ('texts', 'sums', 'scores', 'unseen')").groupBy("slice").applyInArrow(
+    trained = stats.tokens
+    settled = scored.where("kind in ('scores', 'waiting')").mapInArrow(settle, message)
+    return (scored.where("kind in ('texts', 'sums')").unionByName(settled).groupBy("slice").applyInArrow(
         combine, f"doc_id {id_type}, n_tokens long, n_known long, train_tokens long, base_score double, score double"))
 
 
-def _wide_weights(parts: DataFrame, stats: WordStatistics) -> np.ndarray:
-    """log10 back-off weights of the contexts that many buckets share, from the buckets' sums (one small row each)."""
-    seen = np.zeros((2, len(stats.wide)))
-    for row in parts.select("sums").toLocalIterator():
-        seen += np.frombuffer(row["sums"], float).reshape(2, -1)
-    return np.log10((1 - seen[0]) / (1 - seen[1]))
+def backoff_weights(summaries: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """log10 weights of contexts: what their discounts set free, over the probability of the words not seen after them.
+
+    A summary holds the number of pairs that occur once, twice and so on to DISCOUNTED + 1 times, the
+    occurrences of pairs beyond DISCOUNTED, and the seen words' own probability. Half an occurrence is
+    kept free in each context, so that there is always something to back off to.
+    """
+    r, pairs = np.arange(1, DISCOUNTED + 1), summaries[:, :DISCOUNTED]
+    total, kept = pairs @ r + summaries[:, -2], pairs @ (r * factors[1:]) + summaries[:, -2]
+    free, unseen = np.maximum(1e-300, 1 - kept / (total + 0.5)), np.maximum(1e-300, 1 - summaries[:, -1])
+    return np.where(total > 0, np.log10(free / unseen), 0)
+
+
+def shared_weights(parts: DataFrame, wide: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The discounts of all pairs, and the weights of the contexts that several buckets share."""
+    names = [f"s{k}" for k in range(_SUMMARY)]
+
+    def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                sums = np.frombuffer(row["sums"], float).reshape(-1, _SUMMARY)
+                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(row["contexts"], np.int64)), *map(pa.array, sums.T.copy())],
+                                                 names=["context", *names])
+
+    sums = (parts.select("contexts", "sums").mapInArrow(unpack, "context long, " + ", ".join(f"{n} double" for n in names))
+            .groupBy("context").agg(*(F.sum(n).alias(n) for n in names)).toArrow())  # at most KNOWN_WORDS + 2 rows
+    contexts = np.asarray(sums["context"]).view(np.uint64)
+    values = np.stack([np.asarray(sums[n]) for n in names], axis=1)
+    factors = discounts(np.append(0, values[contexts == _ALL].sum(axis=0)[:DISCOUNTED + 1]))
+    summaries, places = np.zeros((len(wide), _SUMMARY)), _places(wide, contexts)
+    summaries[places[places >= 0]] = values[places >= 0]
+    return factors, np.append(backoff_weights(summaries, factors), 0)
 
 
 @dataclass(frozen=True)
@@ -332,57 +381,61 @@ class _Occurrences:
         return cls(*(np.concatenate([x, *(p.pop(0) for p in parts)]) for x in none), numbers)
 
     def scored(self, stats: WordStatistics, bucket: int) -> list[tuple]:
-        """The bucket's tables of the model, and the sums of log10 probabilities by text.
+        """The bucket's tables: its pairs, texts' scores without discounts, tokens that back off, and shared summaries.
 
         Contexts are taken in parts of about PART_PAIRS occurrences, which bounds the memory.
         """
-        out, scores = [], np.zeros(len(self.contexts), np.float32)
+        out, scores, grades = [], np.zeros(len(self.contexts)), np.zeros(len(self.contexts), np.uint8)
+        everything, wide, waiting, known = np.zeros(_SUMMARY), [], [], 0
         part = self.contexts >> np.uint64(20)
         part %= np.uint64(1 + len(part) // PART_PAIRS)
-        unseen = []
         for _, own in _groups(part):
-            rows, scores[own], open_ = self._model(own, stats, bucket)
-            out += rows
-            unseen.append(own[open_])
-        unseen = np.concatenate([np.zeros(0, np.int64), *unseen])
+            row, heads, summaries, context, scores[own], grades[own] = self._model(own, stats, bucket)
+            out.append(row)
+            everything += summaries.sum(axis=0)
+            shared = _places(stats.wide, heads) >= 0
+            wide.append((heads[shared], summaries[shared]))
+            open_ = np.flatnonzero((grades[own] == 0) & (shared | (summaries[:, :-1].sum(axis=1) > 0))[context])
+            used, which = np.unique(context[open_], return_inverse=True)
+            waiting.append((heads[used], summaries[used], own[open_], which + known))
+            known += len(used)
         for place, own in _groups(self.slices):
             texts, which = np.unique(self.texts[own], return_inverse=True)
-            out.append(_row(int(self.numbers[place]), bucket, "scores", texts=texts,
-                            sums=np.bincount(which, scores[own]).astype(np.float32)))
-        for place, own in _groups(self.slices[unseen]):
-            own = unseen[own]
-            out.append(_row(int(self.numbers[place]), bucket, "unseen", texts=self.texts[own], contexts=self.contexts[own]))
+            grade = grades[own]
+            low = (grade > 0) & (grade <= DISCOUNTED)
+            tally = np.bincount(which[low] * DISCOUNTED + grade[low] - 1, minlength=len(texts) * DISCOUNTED)
+            out.append(_row(int(self.numbers[place]), bucket, "scores", texts=texts, sums=np.bincount(which, scores[own]),
+                            counts=_planes(tally.astype(np.uint32))))
+        if waiting:
+            heads, summaries, own, which = (np.concatenate(x) for x in zip(*waiting))
+            out.append(_row(0, bucket, "waiting", contexts=heads, sums=summaries, words=which.astype(np.uint32),
+                            texts=self.texts[own], slices=self.numbers[self.slices[own]]))
+            heads, summaries = (np.concatenate(x) for x in zip(*wide))
+            out.append(_row(0, bucket, "shared", contexts=np.append(_ALL, heads), sums=np.vstack([everything, summaries])))
         return out
 
-    def _model(self, own: np.ndarray, stats: WordStatistics, bucket: int) -> tuple[list[tuple], np.ndarray, np.ndarray]:
-        """For some contexts: their table, each occurrence's score, and which still need a shared context's weight."""
+    def _model(self, own: np.ndarray, stats: WordStatistics, bucket: int) -> tuple:
+        """For some contexts: the row of their pairs, the contexts and their summaries; and for each occurrence its
+        context's place, its score without discount or back-off weight, and how often its pair occurs (DISCOUNTED + 1: more)."""
         order = own[np.lexsort((self.words[own], self.contexts[own]))]
         contexts, words = self.contexts[order], self.words[order]
         new_context = np.append(True, contexts[1:] != contexts[:-1])
         first = np.flatnonzero(new_context | np.append(True, words[1:] != words[:-1]))  # of each pair
         count = np.add.reduceat(self.learned[order].astype(np.int64), first)
         context = np.cumsum(new_context[first]) - 1
-        heads = contexts[first][np.flatnonzero(new_context[first])]
+        heads = contexts[new_context]
         wide = _places(stats.wide, heads)
-        total = np.bincount(context, count)
-        total[wide >= 0] = stats.wide_totals[wide[wide >= 0]]
-        factors = discounts(np.bincount(np.minimum(count, DISCOUNTED + 2), minlength=DISCOUNTED + 3).astype(float))
-        # Half an occurrence is kept free in each context, so that there is always something to back off to.
-        seen = discounted(count, factors) / (total[context] + 0.5)
+        total = np.where(wide >= 0, np.append(stats.wide_totals, 0)[wide], np.bincount(context, count))
         alone = stats.probability(self.counts[order[first]].astype(np.int64))
-        seen_mass, alone_mass = np.bincount(context, seen), np.bincount(context, np.where(count > 0, alone, 0))
-        weight = np.where(total > 0, np.log10(np.maximum(1e-300, 1 - seen_mass) / np.maximum(1e-300, 1 - alone_mass)), 0)
-        weight[wide >= 0] = 0  # added once all buckets' sums are known
-        score = np.log10(np.where(count > 0, seen, alone)) + np.where(count > 0, 0, weight[context])
+        grade = np.minimum(count, DISCOUNTED + 1)
+        few = (count > 0) & (count <= DISCOUNTED + 1)
+        times = np.bincount(context[few] * (DISCOUNTED + 1) + count[few] - 1, minlength=len(heads) * (DISCOUNTED + 1))
+        summaries = np.column_stack([times.reshape(-1, DISCOUNTED + 1), np.bincount(context, np.where(count > DISCOUNTED, count, 0)),
+                                     np.bincount(context, np.where(count > 0, alone, 0))])
+        score = np.log10(np.where(count > 0, count / (total[context] + 0.5), alone))
         stored = count > 0
-        rows = [_row(0, bucket, "model", contexts=heads, runs=np.bincount(context, stored, len(heads)).astype(np.uint32),
-                     words=words[first][stored].astype(np.uint32), counts=count[stored].astype(np.uint32), sums=weight.astype(np.float32))]
-        if (wide >= 0).any():
-            sums = np.zeros((2, len(stats.wide)))
-            sums[:, wide[wide >= 0]] = seen_mass[wide >= 0], alone_mass[wide >= 0]
-            rows.append(_row(0, bucket, "wide", sums=sums))
+        row = _row(0, bucket, "model", contexts=heads, runs=np.bincount(context, stored, len(heads)).astype(np.uint32),
+                   words=words[first][stored].astype(np.uint32), counts=count[stored].astype(np.uint32))
         pair = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(order))))
-        back = np.searchsorted(own, order)
-        each, open_ = np.empty(len(own), np.float32), np.empty(len(own), bool)
-        each[back], open_[back] = score[pair], ((wide[context] >= 0) & (count == 0))[pair]
-        return rows, each, open_
+        pair = pair[np.argsort(order)]  # back to the order of ``own``, which ascends
+        return row, heads, summaries, context[pair], score[pair], grade[pair]

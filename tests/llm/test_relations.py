@@ -66,7 +66,8 @@ def test_near_duplicates_stay_once(spark):
 def test_scores_are_a_katz_model(spark):
     r = np.random.default_rng(2)
     texts = [(i, " ".join(f"w{min(300, int(x))}" for x in r.zipf(1.4, 80))) for i in range(60)] + [(90, None), (91, "Never seen")]
-    found = {x.doc_id: x for x in score_texts(spark.createDataFrame(texts, "doc_id long, text string"), F.col("doc_id") < 40).collect()}
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    found = {x.doc_id: x for x in score_texts(docs, F.col("doc_id") < 40).collect()}
     split = lambda t: [*(t or "").lower().split(), ""]
     counts = collections.Counter(w for i, t in texts if i < 40 for w in split(t))
     total = sum(counts.values())
@@ -97,7 +98,13 @@ def test_scores_are_a_katz_model(spark):
     for context in [None, "w1", "w2"]:
         assert abs(sum(probability(context, w) for w in [*counts, "unseen"]) - 1) < 1e-9
     for i, t in texts:
-        assert abs(found[i].score - sum(math.log10(probability(a, b)) for a, b in zip([None, *split(t)], split(t)))) < 1e-3
+        assert abs(found[i].score - sum(math.log10(probability(a, b)) for a, b in zip([None, *split(t)], split(t)))) < 1e-6
+    # Small buckets split the frequent contexts; the model stays the same.
+    split_up = score_texts(docs, F.col("doc_id") < 40, bucket_bytes=500).collect()
+    assert len(split_up) == len(texts) and all(abs(x.score - found[x.doc_id].score) < 1e-6 for x in split_up)
+    untrained = score_texts(docs, F.lit(None).cast("boolean")).collect()
+    assert len(untrained) == len(texts) and all(x.n_known == x.train_tokens == 0 and x.score == 0 for x in untrained)
+    assert score_texts(docs.limit(0), F.lit(True)).count() == 0
 
 
 def test_products_equal_brute_force(spark):
