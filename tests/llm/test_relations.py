@@ -6,7 +6,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
-from tariffline.llm.ball_tree import largest_products, whole_numbers
+from tariffline.llm.ball_tree import build_tree, largest_products, levels, upper_bounds, whole_numbers
 from tariffline.llm.components import connected_components
 from tariffline.llm.katz import discounts, score_texts
 from tariffline.llm.set_join import find_links, keep_one_of_each_group, near_duplicate_groups
@@ -119,6 +119,24 @@ def test_products_equal_brute_force(spark):
         best = sorted((-int(exact[q] @ v), i) for i, v in exact.items() if i != q)[:5]
         expected |= {(q, k + 1, i, -s) for k, (s, i) in enumerate(best)}
     assert found == expected
+    split_up = largest_products(vectors, vectors.where("id % 10 = 0"), 5, shard_rows=90, block_rows=7)
+    assert {tuple(x) for x in split_up.collect()} == expected and split_up.count() == len(expected)
+    assert largest_products(vectors.limit(0), vectors, 5).count() == 0
+
+
+def test_balls_without_an_answer_stay_closed():
+    r = np.random.default_rng(6)
+    groups = r.integers(-900, 900, (16, 8))
+    vectors = groups[np.repeat(np.arange(16), 128)] + r.integers(-9, 10, (2048, 8))
+    order, centres, radii = build_tree(vectors)
+    vectors, queries = vectors[order], vectors[::100]
+    scores = queries @ vectors.T
+    best = np.sort(scores, axis=1)[:, -5]
+    upper = upper_bounds(queries, best, centres, radii)
+    assert np.isfinite(upper).mean() < 0.5
+    leaves = levels(2048)[-1]
+    for (low, high), bound in zip(leaves, upper[:, -len(leaves):].T):
+        assert (bound >= np.where(scores[:, low:high].max(axis=1) >= best, scores[:, low:high].max(axis=1), -np.inf)).all()
 
 
 def test_decisions_reach_aliases(spark):
