@@ -102,14 +102,16 @@ def matches_in(block: TextBlock, tests: TestSuffixes, width: int) -> tuple[np.nd
     origin[np.arange(len(keep)) + gap] = keep
     order = suffix_array(words, width)
     low, high = find_ranges(words, order, tests, width)
-    window = np.repeat(np.arange(len(low)), high - low)
-    at = origin[order[spans(low, high - low)]]
-    # Windows that follow each other in item and text are one longer match.
-    item, first = tests.item[window], tests.place[window]
-    sort = np.lexsort((at, at - first, item))
-    item, first, at, size = item[sort], first[sort], at[sort], tests.sizes[window[sort]]
-    begins = np.append(True, (item[1:] != item[:-1]) | (at[1:] != at[:-1] + 1) | (first[1:] != first[:-1] + 1)
-                       | (text[at[1:]] != text[at[:-1]]))[:len(at)]
+    # Equal windows of an item have the same range. The first stands for all, so repeated words don't multiply.
+    found = np.flatnonzero(high > low)
+    found = found[np.unique(tests.item[found] * (len(order) + 1) + low[found], return_index=True)[1]]
+    window = np.repeat(found, (high - low)[found])
+    at = origin[order[spans(low[found], (high - low)[found])]]
+    # Windows that follow each other in the text are one longer match.
+    sort = np.lexsort((at, tests.item[window]))
+    window, at = window[sort], at[sort]
+    item, first, size = tests.item[window], tests.place[window], tests.sizes[window]
+    begins = np.append(True, (item[1:] != item[:-1]) | (at[1:] != at[:-1] + 1) | (text[at[1:]] != text[at[:-1]]))[:len(at)]
     begin = np.flatnonzero(begins)
     end = np.append(begin[1:], len(at))[:len(begin)] - 1
     where = text[at[begin]]
@@ -121,7 +123,8 @@ def find_matches(docs: DataFrame, tests: DataFrame, width: int = WINDOW) -> Data
 
     ``tests`` has item_id and text. It is taken in blocks of about ``TEST_BLOCK_BYTES``; each is sent
     to all executors and met by one pass over the documents, so any number of items is handled
-    without a shuffle. A match has at least ``width`` words, or all words of a shorter item. Null
+    without a shuffle. A match is a longest stretch of a text in which every ``width`` words in a row, or
+    all words of a shorter item, occur in the item; ``item_start`` is where its first words first do. Null
     texts have no words, and items without words never match. Repeated items match each for itself.
     Earlier columns named n_words or matches are replaced.
     """

@@ -137,3 +137,10 @@ def test_benchmark_matches_equal_brute_force(spark):
                         hit.update(range(at, at + len(window)))
                         ids.add(item)
         assert (found[i].n_words, found[i].hit, {m.item_id for m in found[i].matches}) == (len(doc), len(hit), ids)
+
+
+def test_repeated_words_are_one_match():
+    tests = decontaminate.test_suffixes(pa.array(["again " * 400, "so it goes"]), 10)
+    block = TextBlock(pa.array(["again " * 20_000, "And so it goes. So it goes", "again"]))
+    found = decontaminate.matches_in(block, tests, 10)
+    assert sorted(zip(*(x.tolist() for x in found[:5]))) == [(0, 0, 0, 0, 20_000), (1, 1, 0, 1, 3), (1, 1, 0, 4, 3)]
