@@ -11,7 +11,7 @@ import numpy as np
 from tariffline.llm.blocks import EXACT, TextBlock, spans
 
 CACHED_PIECES = 2_000_000
-_CALL_BYTES = 1 << 20
+_CALL_BYTES = 1 << 16  # the library needs about a hundred times as much for its answer
 _ENDING_MARKS = ".,;:!?*$%&#)\"-=/_@"
 # First bytes of the non-ASCII white space characters in UTF-8; no cut is made beside such characters.
 _WIDE_SPACE_LEADS = np.zeros(256, bool)
@@ -92,27 +92,29 @@ class TextEncoder:
         known[known] = self._keys[places[known]] == keys[known]
         if not known.all():
             fresh = first[~known]
-            self._store(keys[~known], places[~known], self._encode_pieces(block, starts[fresh], ends[fresh]))
+            self._store(keys[~known], places[~known], *self._encode_pieces(block, starts[fresh], ends[fresh]))
             places = np.searchsorted(self._keys, keys)
         return places[which], np.searchsorted(starts, block.offsets)
 
-    def _encode_pieces(self, block: TextBlock, starts: np.ndarray, ends: np.ndarray) -> list[list[int]]:
-        """The ids of the given byte ranges, encoded in calls of equal bytes."""
-        sizes, ids, at = np.cumsum(ends - starts), [], 0
+    def _encode_pieces(self, block: TextBlock, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The number of ids of each given byte range, and all their ids, encoded in calls of equal bytes."""
+        sizes, at = np.cumsum(ends - starts), 0
+        lengths, ids = [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)]
         while at < len(starts):
             stop = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + _CALL_BYTES, "right")))
             texts = [block.data[s:e].tobytes().decode("utf-8", "replace")
                      for s, e in zip(starts[at:stop].tolist(), ends[at:stop].tolist())]
-            ids += [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            found = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            lengths.append(np.fromiter(map(len, found), np.int64, len(found)))
+            ids.append(np.fromiter((i for x in found for i in x), np.uint32, int(lengths[-1].sum())))
             at = stop
-        return ids
+        return np.concatenate(lengths), np.concatenate(ids)
 
-    def _store(self, keys: np.ndarray, places: np.ndarray, ids: list[list[int]]) -> None:
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        total = int(lengths.sum())
+    def _store(self, keys: np.ndarray, places: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> None:
+        total = len(ids)
         if self._used + total > len(self._pool):
             self._pool = np.concatenate([self._pool, np.zeros(len(self._pool) + total, np.uint32)])
-        self._pool[self._used:self._used + total] = np.fromiter((i for x in ids for i in x), np.uint32, total)
+        self._pool[self._used:self._used + total] = ids
         self._starts = np.insert(self._starts, places, self._used + np.cumsum(lengths) - lengths)
         self._lengths = np.insert(self._lengths, places, lengths)
         self._keys = np.insert(self._keys, places, keys)
