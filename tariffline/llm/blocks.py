@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 SLICE_BYTES = 4 << 20
+PORTIONED_BYTES = 1 << 30  # tables of fewer text bytes are handled in the smallest portions
 _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LONG = 200  # bytes from which on a polynomial hash could meet regular texts that it can't tell apart
 _SEGMENT = 1 << 17
@@ -74,6 +75,26 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_LIMIT, str(8 << 20))
 
 
+def small(numbers: np.ndarray) -> np.ndarray:
+    """The same whole numbers from 0 on in their smallest type; below 65,536 they are sorted digit by digit, which is quicker."""
+    return numbers.astype(np.min_scalar_type(int(numbers.max()))) if len(numbers) else numbers
+
+
+def sort_order(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Positions by ``groups`` (whole numbers from 0 on) and, within a group, by ``values``; equal ones in any order."""
+    order = np.argsort(values)
+    return order[np.argsort(small(groups)[order], kind="stable")]
+
+
+def portion(total: int, least: int, most: int) -> int:
+    """How many of ``total`` text bytes to handle at once: ``least``, but more in larger tables, up to ``most``.
+
+    Where every slice of texts sends a row to every bucket, portions of a fixed size would let the
+    number of rows grow with the square of the table.
+    """
+    return max(least, min(most, total * least // PORTIONED_BYTES))
+
+
 class TextBlock:
     """The bytes of a string column, with where each text begins; a null is an empty text."""
 

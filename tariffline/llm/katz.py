@@ -21,17 +21,17 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tariffline.llm.blocks import NOT_SPACE, TextBlock, byte_slices, mixed
+from tariffline.llm.blocks import NOT_SPACE, TextBlock, byte_slices, mixed, portion, small, sort_order
 from tariffline.session import new_run_dir
 
-BUCKET_BYTES = 6 << 20
+BUCKET_BYTES, MOST_BUCKET_BYTES = 6 << 20, 18 << 20
 PART_PAIRS = 400_000
 KNOWN_WORDS = 1 << 20
 DISCOUNTED = 5
 BEGIN, END = np.uint64(1), np.uint64(2)
 _ALL = np.uint64(0)  # stands for all contexts together
 _SUMMARY = DISCOUNTED + 3
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES, _MOST_SLICE_BYTES = 4 << 20, 16 << 20
 _ARRAYS = ("contexts", "runs", "words", "counts", "texts", "slices", "sums")
 
 
@@ -170,13 +170,13 @@ def _values(planes: bytes, kind: str) -> np.ndarray:
 
 def _groups(key: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each value of ``key`` with its positions."""
-    order = np.argsort(key, kind="stable")
+    order = np.argsort(small(key), kind="stable")
     starts = np.flatnonzero(np.append(True, np.diff(key[order]) != 0)[:len(key)])
     for a, b in zip(starts, np.append(starts[1:], len(key))):
         yield int(key[order[a]]), order[a:b]
 
 
-def score_texts(docs: DataFrame, trains: Column, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+def score_texts(docs: DataFrame, trains: Column, bucket_bytes: int | None = None) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) of every row's whole text.
 
     The model learns from the rows where ``trains`` holds (null: not). ``score`` is the sum of the
@@ -184,12 +184,15 @@ def score_texts(docs: DataFrame, trains: Column, bucket_bytes: int = BUCKET_BYTE
     followed by an end; ``base_score`` is that of add-half word frequencies, and ``n_known`` the
     number of tokens that occur in training. A null text is empty: one token. Repeated rows and null
     ids are scored like others. Without training rows all words are equally unseen. Scores don't depend
-    on how the rows are dealt to tasks or on ``bucket_bytes``, the text bytes a bucket stands for, but for rounding.
+    on how the rows are dealt to tasks or on ``bucket_bytes``, the text bytes a bucket stands for (by default
+    BUCKET_BYTES, and more in larger tables), but for rounding.
     """
     spark = docs.sparkSession
     rows = docs.select("doc_id", "text", F.coalesce(trains, F.lit(False)).alias("trains"))
     id_type, folder = docs.schema["doc_id"].dataType.simpleString(), new_run_dir(spark, "katz")
-    buckets = int(1 + (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // bucket_bytes)
+    text_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = int(1 + text_bytes // (bucket_bytes or portion(text_bytes, BUCKET_BYTES, MOST_BUCKET_BYTES)))
+    slice_bytes = portion(text_bytes, _SLICE_BYTES, _MOST_SLICE_BYTES)
     count_words(rows).write.parquet(f"{folder}/words")
     stats = word_statistics(spark.read.parquet(f"{folder}/words"), buckets)
     shared = spark.sparkContext.broadcast(stats)
@@ -198,7 +201,7 @@ def score_texts(docs: DataFrame, trains: Column, bucket_bytes: int = BUCKET_BYTE
     def occurrences(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         """Per slice: its number, rows, tokens, and for each token the text, the context and the place among frequent words."""
         number = TaskContext.get().partitionId() << 32
-        for part in byte_slices(batches, target=_SLICE_BYTES):
+        for part in byte_slices(batches, target=slice_bytes):
             part = part.sort_by([("trains", "descending")])  # training texts have the lower numbers
             words, offsets = tokens_of(TextBlock(part.column("text")))
             contexts = np.append(BEGIN, words[:-1])
@@ -225,7 +228,7 @@ def score_texts(docs: DataFrame, trains: Column, bucket_bytes: int = BUCKET_BYTE
             out = [_row(number, number % buckets, "texts", part.column("doc_id").to_pylist(), sums=sums, counts=learned)]
             order = np.flatnonzero(known)
             home = _home(contexts[order], words[order], stats, buckets)
-            order = order[sort := np.lexsort((contexts[order], home))]
+            order = order[sort := sort_order(home, contexts[order])]
             for bucket, own in _groups(home[sort]):
                 own = order[own]
                 begins = np.flatnonzero(np.append(True, np.diff(contexts[own]) != 0))
@@ -417,7 +420,8 @@ class _Occurrences:
     def _model(self, own: np.ndarray, stats: WordStatistics, bucket: int) -> tuple:
         """For some contexts: the row of their pairs, the contexts and their summaries; and for each occurrence its
         context's place, its score without discount or back-off weight, and how often its pair occurs (DISCOUNTED + 1: more)."""
-        order = own[np.lexsort((self.words[own], self.contexts[own]))]
+        order = own[np.argsort(self.words[own])]
+        order = order[np.argsort(self.contexts[order], kind="stable")]
         contexts, words = self.contexts[order], self.words[order]
         new_context = np.append(True, contexts[1:] != contexts[:-1])
         first = np.flatnonzero(new_context | np.append(True, words[1:] != words[:-1]))  # of each pair
