@@ -15,13 +15,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tariffline.llm.blocks import NOT_SPACE, TextBlock, byte_slices, mixed, ngrams, spans
+from tariffline.llm.blocks import NOT_SPACE, TextBlock, byte_slices, mixed, ngrams, portion, small, sort_order, spans
 from tariffline.llm.components import connected_components
 from tariffline.session import new_run_dir
 
 SHINGLE_WORDS = 5
 PERCENT = 75
-BUCKET_BYTES = 8 << 20
+BUCKET_BYTES, MOST_BUCKET_BYTES = 8 << 20, 32 << 20
 GROUP_SETS = 4_000
 _SLICE_BYTES = 4 << 20
 
@@ -43,7 +43,7 @@ def shingle_sets(block: TextBlock, n: int) -> tuple[np.ndarray, np.ndarray]:
             more = counts[short] > k
             joined[more] = mixed(joined[more] + words[offsets[short[more]] + k] + np.uint64(k))
         hashes, text = np.append(hashes, joined), np.append(text, short)
-    order = np.lexsort((hashes, text))
+    order = sort_order(text, hashes)
     hashes, text = hashes[order], text[order]
     new = np.append(True, (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1]))[:len(hashes)]
     return hashes[new], np.searchsorted(text[new], np.arange(len(counts) + 1))
@@ -57,7 +57,7 @@ def shared_shingles(docs: DataFrame, n: int) -> DataFrame:
     apart by 32 bits within a bucket, so a few may wrongly count as shared, but none as unshared.
     """
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = int(1 + text_bytes // BUCKET_BYTES)
+    buckets = int(1 + text_bytes // portion(text_bytes, BUCKET_BYTES, MOST_BUCKET_BYTES))
     kind = docs.schema["doc_id"].dataType.simpleString()
     header = f"ids array<{kind}>, sizes binary"
     schema = f"slice long, bucket long, {header}, counts binary, keys binary, rows binary, others binary"
@@ -67,23 +67,23 @@ def shared_shingles(docs: DataFrame, n: int) -> DataFrame:
         for part in byte_slices(batches, target=_SLICE_BYTES):
             hashes, offsets = shingle_sets(TextBlock(part.column("text")), n)
             text = np.repeat(np.arange(len(part), dtype=np.uint32), np.diff(offsets))
-            order = np.argsort(hashes, kind="stable")
+            order = np.argsort(hashes)
             hashes, text = hashes[order], text[order]
             twice = np.zeros(len(hashes) + 1, bool)
             twice[1:-1] = hashes[1:] == hashes[:-1]
             first, twice = ~twice[:-1], twice[:-1] | twice[1:]
             counts = np.bincount(text[twice], minlength=len(part)).astype(np.uint32)
-            bucket = (hashes >> np.uint64(32)) % np.uint64(buckets)
+            bucket = small((hashes >> np.uint64(32)) % np.uint64(buckets))
             rows = [(number, number % buckets, part.column("doc_id").to_pylist(),
                      np.diff(offsets).astype(np.uint32).tobytes(), counts.tobytes(), None, None, None)]
             sent = np.flatnonzero(first)
             sent = sent[np.argsort(bucket[sent], kind="stable")]
-            bounds = np.searchsorted(bucket[sent], np.arange(buckets + 1, dtype=np.uint64))
-            low, small = hashes.astype(np.uint32), np.min_scalar_type(len(part))
+            bounds = np.searchsorted(bucket[sent], np.arange(buckets + 1))
+            low, kind_of_text = hashes.astype(np.uint32), np.min_scalar_type(len(part))
             for b in np.flatnonzero(np.diff(bounds)).tolist():
                 own = sent[bounds[b]:bounds[b + 1]]
                 once = own[~twice[own]]
-                rows.append((number, b, None, None, None, low[once].tobytes(), text[once].astype(small).tobytes(),
+                rows.append((number, b, None, None, None, low[once].tobytes(), text[once].astype(kind_of_text).tobytes(),
                              low[own[twice[own]]].tobytes()))
             yield _batch(rows, schema, kind)
             number += 1
@@ -228,7 +228,8 @@ def _share_rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
     rare = (elements.join(common, "shingle").groupBy("id", "n")
             .agg(F.array_sort(F.collect_list(F.struct("times", "shingle"))).alias("found")))
     first = F.expr(f"greatest(0, n - ceil({percent} * n / 100) + 1 - (n - size(found)))").cast("int")
-    listed = rare.select("id", F.explode(F.slice("found", F.lit(1), first)).alias("f")).select("id", "f.shingle")
+    listed = _written(sets.sparkSession, rare.select("id", F.explode(F.slice("found", F.lit(1), first)).alias("f"))
+                      .select("id", "f.shingle"), "rare-shingles")  # read twice
     heads = listed.groupBy("shingle").agg(F.min("id").alias("head"))
     return listed.join(heads, "shingle").select(F.col("id").alias("a"), F.col("head").alias("b")).distinct()
 
