@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tariffline import rules
 from tariffline.functions.dates import months_before
 
+#: Equal rows are looked for by hash first. A list of hashes modulo this number is small enough for every task.
+SLOTS = 1 << 21
+
 
 def latest_date(df: DataFrame, date_col: str = "Date") -> Column:
     """The latest date of ``df`` as a scalar subquery (null for an empty table)."""
@@ -58,11 +61,34 @@ def merge_history(history: DataFrame, *batches: DataFrame) -> DataFrame:
     return merged.dropDuplicates()
 
 
+def _slots(hashes: DataFrame) -> DataFrame:
+    """The slots of the column ``_hash``, each once."""
+    return hashes.select(F.pmod("_hash", F.lit(SLOTS)).alias("_slot")).distinct()
+
+
+def _in_slots(hashed: DataFrame, slots: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows whose ``_hash`` falls in one of ``slots``, or with ``left_anti`` all others; no row is exchanged."""
+    return hashed.join(F.broadcast(slots), F.pmod("_hash", F.lit(SLOTS)) == F.col("_slot"), how)
+
+
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """One row of each group of whole-row duplicates, as ``merge_history`` keeps them.
+
+    Only hashes are exchanged, and the rows whose hash shares its slot with a repeated one. This suits large
+    tables with few duplicates that are cheap to read more than once.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*rows.columns))
+    repeated = _slots(hashed.groupBy("_hash").agg(F.count("*").alias("copies")).where("copies > 1"))
+    single = _in_slots(hashed, repeated, "left_anti")
+    return single.unionByName(_in_slots(hashed, repeated).dropDuplicates()).drop("_hash")
+
+
 def without_known(batch: DataFrame, history: DataFrame) -> DataFrame:
     """The rows of ``batch`` that no row of ``history`` equals in every column of ``batch``.
 
     ``''`` counts as null, since stored text may have lost the difference, and weight lines are compared
-    without their quantity, which is a median of the batch they came in.
+    without their quantity, which is a median of the batch they came in. Only rows with a hash in a slot
+    that both sides have are exchanged and compared; they are gathered by month again, the others stay in place.
     """
     def values(df: DataFrame) -> Column:
         weight = F.coalesce(F.col("Quantity_Units").isin(list(rules.WEIGHT_UNITS)), F.lit(False))
@@ -73,9 +99,12 @@ def without_known(batch: DataFrame, history: DataFrame) -> DataFrame:
     def keyed(df: DataFrame) -> DataFrame:
         return df.withColumn("_values", values(df)).withColumn("_hash", F.xxhash64("_values"))
 
-    stored = keyed(history).select(F.col("_hash").alias("_known_hash"), F.col("_values").alias("_known"))
+    rows, known = keyed(batch), keyed(history)
+    shared = _slots(rows.select("_hash").distinct().join(known.select("_hash").distinct(), "_hash"))
+    stored = _in_slots(known, shared).select(F.col("_hash").alias("_known_hash"), F.col("_values").alias("_known"))
     same = (F.col("_hash") == F.col("_known_hash")) & F.col("_values").eqNullSafe(F.col("_known"))
-    return keyed(batch).join(stored, same, "left_anti").drop("_values", "_hash")
+    compared = _in_slots(rows, shared).join(stored, same, "left_anti").hint("rebalance", "Year", "Month")
+    return _in_slots(rows, shared, "left_anti").unionByName(compared).drop("_values", "_hash")
 
 
 def add_year_month(df: DataFrame, date_col: str = "Date") -> DataFrame:

@@ -22,7 +22,7 @@ from tariffline import schemas
 from tariffline.functions.text import is_car_maker
 from tariffline.operators.drift import drift_between
 from tariffline.operators.filters import exclude_car_makers
-from tariffline.operators.incremental import add_year_month, merge_history, without_known
+from tariffline.operators.incremental import add_year_month, distinct_rows, without_known
 from tariffline.plans.enrich import NOTEBOOK, EnrichOptions, enrich_shipments
 from tariffline.sources.fx import read_fx_rates
 from tariffline.sources.history import read_history_valid
@@ -47,7 +47,7 @@ class RunResult:
 def store_history(spark: SparkSession, path: str, history: DataFrame) -> StoredHistory:
     """Publish an exported history, each validly dated row once, as a new snapshot under ``path``."""
     stored = StoredHistory(spark, path)
-    return stored.replace(stored.runs, merge_history(read_history_valid(history).select(*schemas.HISTORY_FIELDS)))
+    return stored.replace(stored.runs, distinct_rows(read_history_valid(history).select(*schemas.HISTORY_FIELDS)))
 
 
 def add_new_rows(stored: StoredHistory, shipments: DataFrame, tables: dict[str, DataFrame], folder: str,
@@ -100,10 +100,16 @@ def _take(shipments: DataFrame, wanted: Column, folder: str) -> tuple[DataFrame,
 
 def _publish(stored: StoredHistory, rows: DataFrame, tables: dict[str, DataFrame], folder: str, counts: dict[str, int],
              options: EnrichOptions, cut=None, skip_known: bool = False) -> RunResult:
-    """Enrich ``rows``, check them for drift and replace the months they touch; after ``cut`` nothing old stays."""
+    """Enrich ``rows``, check them for drift and replace the months they touch; after ``cut`` nothing old stays.
+
+    The stored rows and the added ones are distinct and differ by date or by ``without_known``, so they are put
+    together as they are. Missing rows can touch every month; their batch is gathered by month once, and the
+    history and its report are then written from files that are by month already.
+    """
     spark = stored.spark
     enriched = enrich_shipments(rows, tables["model_catalog"], read_fx_rates(tables["fx_rates"]), options)
-    merge_history(add_year_month(enriched).select(*schemas.HISTORY_FIELDS)).write.parquet(f"{folder}/batch")
+    distinct = distinct_rows(add_year_month(enriched).select(*schemas.HISTORY_FIELDS))
+    distinct.hint("rebalance", "Year", "Month").write.parquet(f"{folder}/batch")
     batch = spark.read.parquet(f"{folder}/batch")
     touched = {r[0] for r in batch.select(F.date_format("Date", "yyyy-MM")).distinct().collect()}  # one a month
     last = stored.latest_date(cut)
@@ -113,13 +119,13 @@ def _publish(stored: StoredHistory, rows: DataFrame, tables: dict[str, DataFrame
         recent, old = recent.where(F.col("Date") <= cut), stored.read(touched).where(F.col("Date") <= cut)
     old = stored.read(touched) if old is None else old
     write_outliers(drift_between(batch, recent, BASELINE_MONTHS), f"{folder}/outliers")
+    added = without_known(batch, old) if skip_known else batch
+    history = stored.replace(touched, old.unionByName(added), by_month=skip_known)
+    write_period_report(report_projection(history.read(touched)), f"{folder}/report", by_month=skip_known)
+    added_rows = history.read(touched).count() - old.count()
     if skip_known:
-        without_known(batch, old).write.parquet(f"{folder}/added")
-        known, batch = batch.count(), spark.read.parquet(f"{folder}/added")
-        counts = counts | {"known_rows": known - batch.count()}
-    history = stored.replace(touched, merge_history(old, batch))
-    write_period_report(report_projection(history.read(touched)), f"{folder}/report")
-    counts = counts | {"added_rows": batch.count()}
+        counts = counts | {"known_rows": batch.count() - added_rows}
+    counts = counts | {"added_rows": added_rows}
     write_counts(spark, f"{folder}/counts", counts)
     return RunResult(history, counts, folder)
 

@@ -16,15 +16,17 @@ def report_projection(df: DataFrame, columns: Sequence[str] = schemas.REPORT_FIE
 
 
 def write_period_report(report: DataFrame, path: str,
-                        sheet_rows: int = rules.SHEET_ROW_LIMIT) -> None:
+                        sheet_rows: int = rules.SHEET_ROW_LIMIT, by_month: bool = False) -> None:
     """Write the report as one CSV output per Year and Month.
 
     Each period folder holds files of at most ``sheet_rows - 1`` data rows, so
     every file fits one spreadsheet sheet with its header. The Year and Month
-    columns stay in the files; the folder names repeat them for pruning.
+    columns stay in the files; the folder names repeat them for pruning. With
+    ``by_month`` the rows come from files of one or a few months each and are
+    written without an exchange, a period perhaps in more files.
     """
-    (report.withColumns({"report_year": F.col("Year"), "report_month": F.col("Month")})
-     .hint("rebalance", "report_year", "report_month")
+    periods = report.withColumns({"report_year": F.col("Year"), "report_month": F.col("Month")})
+    ((periods if by_month else periods.hint("rebalance", "report_year", "report_month"))
      .write.mode("errorifexists").partitionBy("report_year", "report_month")
      .option("maxRecordsPerFile", sheet_rows - 1).option("header", True)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)

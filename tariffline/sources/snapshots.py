@@ -63,13 +63,16 @@ class StoredHistory:
                     return found
         return None
 
-    def replace(self, months: Iterable[str], rows: DataFrame) -> StoredHistory:
-        """The next snapshot: ``rows``, all of them dated, instead of everything in ``months``."""
+    def replace(self, months: Iterable[str], rows: DataFrame, by_month: bool = False) -> StoredHistory:
+        """The next snapshot: ``rows``, all of them dated, instead of everything in ``months``.
+
+        With ``by_month`` they come from files of one or a few months each and are written without an exchange.
+        """
         run = uuid.uuid4().hex[:12]
         folder = f"{self.path}/rows/run={run}"
         typed = rows.select(*(F.col(c).cast(schemas.HISTORY_TYPES.get(c, "string")).alias(c) for c in schemas.HISTORY_FIELDS))
-        (typed.withColumn("stored_month", F.date_format("Date", "yyyy-MM")).hint("rebalance", "stored_month")
-         .write.partitionBy("stored_month").parquet(folder))
+        dated = typed.withColumn("stored_month", F.date_format("Date", "yyyy-MM"))
+        (dated if by_month else dated.hint("rebalance", "stored_month")).write.partitionBy("stored_month").parquet(folder)
         written = self.spark.read.schema("stored_month string").parquet(folder).distinct().collect()  # one a month
         kept = {m: r for m, r in self.runs.items() if m not in set(months)}
         if clash := kept.keys() & {r.stored_month for r in written}:

@@ -68,6 +68,35 @@ def test_merge_is_idempotent_and_nulls_equal(spark, data_root):
     assert incremental.merge_history(pair).count() == 2
 
 
+def exchanged(df):
+    """The rows of ``df`` and the bytes that its exchanges moved."""
+    def size(node):
+        own = node.metrics().apply("dataSize").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(size(node.children().apply(i)) for i in range(node.children().size()))
+
+    adaptive = df.sparkSession.conf.get("spark.sql.adaptive.enabled")
+    df.sparkSession.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return df.collect(), size(df._jdf.queryExecution().executedPlan())
+    finally:
+        df.sparkSession.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
+def test_only_rows_that_may_be_equal_are_exchanged(spark):
+    text = F.repeat(F.format_string("line %d ", "id"), F.lit(40))
+    wide = lambda first, last: spark.range(first, last).select(
+        text.alias("text"), F.lit(None).cast("string").alias("Quantity_Units"), F.lit(0.0).alias("Quantity"),
+        F.lit(2024).alias("Year"), F.lit(1).alias("Month"))
+    rows = wide(0, 2000).union(wide(0, 5)).union(wide(0, 5).withColumn("Quantity", F.lit(-0.0)))
+    kept, moved = exchanged(incremental.distinct_rows(rows))
+    merged, all_bytes = exchanged(incremental.merge_history(rows))
+    assert sorted(kept) == sorted(merged) and len(kept) == 2000
+    assert moved < all_bytes / 4
+    new, moved = exchanged(incremental.without_known(wide(0, 2000), wide(1990, 4000)))
+    assert sorted(new) == sorted(wide(0, 1990).collect())
+    assert moved < all_bytes / 2
+
+
 def test_latest_period_takes_year_and_month_together(spark):
     df = spark.createDataFrame([(D(2024, 12, 5),), (D(2025, 1, 3),)], "Date date")
     assert tuple(incremental.latest_period(df).first()) == (2025, 1)
